@@ -19,6 +19,7 @@ from roadpulse.operators.star import (
     with_calendar,
 )
 from roadpulse.plans.marts import mart_roads_frame, mart_weather_frame, mart_week_profile_frame
+from roadpulse.plans.sqlparts import CALENDAR_CTE, EVENTS_CTE, mean_round, pct_round
 from roadpulse.rules import DAY_NAMES
 from roadpulse.sources import tables
 
@@ -279,3 +280,70 @@ def write_dashboard_json(spark: SparkSession, root: str, target: str) -> None:
     """Write one JSON-lines folder per endpoint under ``target``."""
     for name, df in endpoint_frames(spark, root).items():
         df.write.mode("overwrite").json(os.path.join(target, name), ignoreNullFields=False)
+
+
+# --- reference SQL (DuckDB), the expected result of each result set -----------
+
+GLOBAL_KPIS_SQL = f"""
+SELECT count(*) AS total_mesures, {mean_round('indice_congestion', 4, 3)} AS congestion_moyenne,
+       {mean_round('vitesse_moyenne_kmh', 2, 1)} AS vitesse_moyenne,
+       CAST(sum(volume_vehicules) AS BIGINT) AS volume_total,
+       count(*) FILTER (WHERE flag_incident) AS total_incidents,
+       count(*) FILTER (WHERE niveau_service = 'F') AS heures_bloquees
+FROM fait_embouteillage
+"""
+
+MONTHLY_TREND_SQL = f"""
+WITH {CALENDAR_CTE}
+SELECT c.annee, c.mois, c.nom_mois, {mean_round('f.indice_congestion', 4, 3)} AS congestion_moy,
+       {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moy,
+       CAST(sum(f.volume_vehicules) AS BIGINT) AS volume_total
+FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
+GROUP BY c.annee, c.mois, c.nom_mois ORDER BY c.annee, c.mois
+"""
+
+MAP_POINTS_SQL = f"""
+SELECT l.nom_segment, l.quartier, l.arrondissement, l.axe_principal, l.type_route,
+       CAST(round(l.latitude_centre, 6) AS DOUBLE) AS lat, CAST(round(l.longitude_centre, 6) AS DOUBLE) AS lon,
+       {mean_round('f.indice_congestion', 4, 3)} AS congestion_moy,
+       {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moy, count(*) AS nb_mesures
+FROM fait_embouteillage f JOIN dim_lieu l ON f.id_lieu = l.id_lieu
+WHERE l.latitude_centre IS NOT NULL AND l.longitude_centre IS NOT NULL
+GROUP BY l.nom_segment, l.quartier, l.arrondissement, l.axe_principal, l.type_route, l.latitude_centre,
+         l.longitude_centre
+ORDER BY congestion_moy DESC, l.nom_segment, l.quartier, l.arrondissement, l.axe_principal, l.type_route,
+         l.latitude_centre, l.longitude_centre
+"""
+
+WEATHER_IMPACT_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT ev.condition_meteo, ev.impact_trafic, {mean_round('f.indice_congestion', 4, 3)} AS indice_cong_moyen,
+       {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moy, count(*) AS nb_observations,
+       {mean_round('f.delai_supplementaire_min', 2, 2)} AS delai_moy_min
+FROM fait_embouteillage f JOIN ev ON f.id_evenement = ev.id_evenement
+WHERE f.id_evenement BETWEEN 2 AND 7
+GROUP BY ev.condition_meteo, ev.impact_trafic ORDER BY indice_cong_moyen DESC, ev.condition_meteo
+"""
+
+WEEK_PROFILE_SQL = f"""
+WITH {CALENDAR_CTE}
+SELECT c.nom_jour, c.jour_semaine, c.heure, {mean_round('f.indice_congestion', 4, 3)} AS indice_cong_moyen,
+       {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moy,
+       CAST(sum(f.volume_vehicules) AS BIGINT) AS volume_total
+FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
+GROUP BY c.nom_jour, c.jour_semaine, c.heure ORDER BY c.jour_semaine, c.heure
+"""
+
+TOP_ROADS_SQL = f"""
+SELECT l.axe_principal, l.quartier, l.arrondissement, {mean_round('f.indice_congestion', 4, 3)} AS indice_cong_moyen,
+       {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moyenne, count(*) AS nb_observations,
+       CAST(round(sum(f.delai_supplementaire_min), 0) AS DOUBLE) AS delai_total,
+       {pct_round("count(*) FILTER (WHERE f.niveau_service IN ('E', 'F'))", 'count(*)', 2)} AS pct_temps_sature
+FROM fait_embouteillage f JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif
+GROUP BY l.axe_principal, l.quartier, l.arrondissement
+ORDER BY indice_cong_moyen DESC, l.axe_principal, l.quartier, l.arrondissement LIMIT 10
+"""
+
+ACTIVE_DISTRICTS_SQL = """
+SELECT DISTINCT quartier FROM dim_lieu WHERE est_actif ORDER BY quartier
+"""

@@ -28,6 +28,7 @@ from roadpulse.operators.star import (
     place_join,
     with_calendar,
 )
+from roadpulse.plans.sqlparts import CALENDAR_CTE, EVENTS_CTE, mean_double, mean_round, pct_round
 from roadpulse.rules import WEATHER_EVENT_IDS
 from roadpulse.session import warehouse_dir
 from roadpulse.sources import tables
@@ -317,3 +318,86 @@ def mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     places = tables.dim_lieu(spark, root)
     return refresh_marts(spark, fact, places, os.path.join(warehouse_dir(spark), "marts"))
 
+
+
+# --- reference SQL (DuckDB), the expected result of each mart -----------------
+
+MART_ROADS_SQL = f"""
+SELECT l.axe_principal, l.quartier, l.arrondissement, count(*) AS nb_observations,
+       {mean_double('f.indice_congestion')} AS indice_cong_moyen,
+       {mean_double('f.vitesse_moyenne_kmh')} AS vitesse_moyenne,
+       CAST(sum(f.delai_supplementaire_min) AS DECIMAL(18,2)) AS delai_total_cumule_min,
+       {mean_double('f.longueur_bouchon_km')} AS longueur_bouchon_moy,
+       count(*) FILTER (WHERE f.niveau_service = 'F') AS heures_bloquees,
+       {pct_round("count(*) FILTER (WHERE f.niveau_service IN ('E', 'F'))", 'count(*)', 2)} AS pct_temps_sature
+FROM fait_embouteillage f JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif
+GROUP BY l.axe_principal, l.quartier, l.arrondissement
+"""
+
+MART_WEATHER_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT ev.condition_meteo, ev.impact_trafic, CAST(ev.coefficient_impact AS DECIMAL(4,2)) AS coefficient_impact,
+       count(*) AS nb_observations,
+       {mean_double('f.indice_congestion')} AS indice_cong_moyen,
+       {mean_double('f.vitesse_moyenne_kmh')} AS vitesse_moy,
+       {mean_double('f.delai_supplementaire_min')} AS delai_moy_min,
+       {mean_double('f.longueur_bouchon_km')} AS longueur_bouchon_moy
+FROM fait_embouteillage f JOIN ev ON f.id_evenement = ev.id_evenement
+WHERE f.id_evenement BETWEEN 2 AND 7
+GROUP BY ev.condition_meteo, ev.impact_trafic, ev.coefficient_impact
+"""
+
+MART_WEEK_PROFILE_SQL = f"""
+WITH {CALENDAR_CTE}
+SELECT c.nom_jour, c.jour_semaine, c.heure,
+       {mean_double('f.indice_congestion')} AS indice_cong_moyen,
+       {mean_double('f.vitesse_moyenne_kmh')} AS vitesse_moy,
+       CAST(sum(f.volume_vehicules) AS BIGINT) AS volume_total, count(*) AS nb_mesures
+FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
+GROUP BY c.nom_jour, c.jour_semaine, c.heure
+"""
+
+ROAD_SUMMARY_SQL = f"""
+SELECT l.axe_principal, l.quartier, l.arrondissement, l.type_route, count(*) AS nb_mesures,
+       {mean_round('f.indice_congestion', 4, 3)} AS congestion_moyenne,
+       CAST(round(max(f.indice_congestion), 3) AS DOUBLE) AS congestion_max,
+       {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moyenne,
+       {mean_round('f.delai_supplementaire_min', 2, 2)} AS delai_moyen_min,
+       CAST(sum(f.volume_vehicules) AS BIGINT) AS volume_total,
+       count(*) FILTER (WHERE f.flag_incident) AS nb_incidents,
+       {pct_round("count(*) FILTER (WHERE f.niveau_service IN ('E', 'F'))", 'count(*)', 2)} AS pct_temps_sature
+FROM fait_embouteillage f JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif
+GROUP BY l.axe_principal, l.quartier, l.arrondissement, l.type_route
+"""
+
+MART_HOURLY_SQL = f"""
+WITH {CALENDAR_CTE},
+j AS (
+  SELECT c.date_complete, c.annee, c.mois, c.nom_mois, c.jour_semaine, c.nom_jour, c.heure, c.tranche_horaire,
+         c.est_heure_pointe, c.est_weekend, l.quartier, l.axe_principal, l.arrondissement, l.est_axe_critique, f.*
+  FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
+  JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif
+),
+modes AS (
+  SELECT date_complete, heure, quartier, axe_principal, arrondissement, est_axe_critique, niveau_service,
+         row_number() OVER (PARTITION BY date_complete, heure, quartier, axe_principal, arrondissement,
+                            est_axe_critique ORDER BY count(*) DESC, niveau_service) AS r
+  FROM j WHERE niveau_service IS NOT NULL
+  GROUP BY date_complete, heure, quartier, axe_principal, arrondissement, est_axe_critique, niveau_service
+)
+SELECT j.date_complete, j.annee, j.mois, j.nom_mois, j.jour_semaine, j.nom_jour, j.heure, j.tranche_horaire,
+       j.est_heure_pointe, j.est_weekend, j.quartier, j.axe_principal, j.arrondissement, j.est_axe_critique,
+       count(*) AS nb_mesures,
+       {mean_double('j.vitesse_moyenne_kmh')} AS vitesse_moy_kmh,
+       {mean_double('j.indice_congestion')} AS indice_cong_moy,
+       max(j.indice_congestion) AS indice_cong_max,
+       CAST(sum(j.volume_vehicules) AS BIGINT) AS volume_total,
+       {mean_double('j.longueur_bouchon_km')} AS longueur_bouchon_moy,
+       {mean_double('j.delai_supplementaire_min')} AS delai_moy_min,
+       any_value(m.niveau_service) AS niveau_service_dominant,
+       count(*) FILTER (WHERE j.flag_incident) AS nb_incidents
+FROM j LEFT JOIN modes m ON m.r = 1 AND j.date_complete = m.date_complete AND j.heure = m.heure
+  AND j.quartier = m.quartier AND j.axe_principal = m.axe_principal AND j.arrondissement = m.arrondissement
+  AND j.est_axe_critique = m.est_axe_critique
+GROUP BY ALL
+"""

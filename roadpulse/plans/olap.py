@@ -21,6 +21,7 @@ from roadpulse.operators.star import (
     per_place,
     with_calendar,
 )
+from roadpulse.plans.sqlparts import CALENDAR_CTE, EVENTS_CTE, mean_round
 from roadpulse.rules import CITY, RAIN_EVENT_IDS
 from roadpulse.sources import tables
 
@@ -321,3 +322,66 @@ def monthly_rank(spark: SparkSession, root: str, limit: int | None = 50) -> Data
 def monthly_change(spark: SparkSession, root: str, limit: int | None = 50) -> DataFrame:
     return monthly_change_frame(tables.fait_embouteillage(spark, root), tables.dim_lieu(spark, root), limit)
 
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+
+ROLLUP_TIME_SQL = f"""
+WITH {CALENDAR_CTE}
+SELECT c.annee, c.mois, c.jour_mois, c.heure, c.minute,
+       CAST(grouping(c.annee, c.mois, c.jour_mois, c.heure, c.minute) AS INTEGER) AS niveau,
+       count(*) AS nb_mesures, {mean_round('f.indice_congestion', 4, 3)} AS congestion_moyenne,
+       CAST(round(min(f.vitesse_moyenne_kmh), 1) AS DOUBLE) AS vitesse_min_kmh,
+       {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moy_kmh,
+       CAST(round(max(f.indice_congestion), 3) AS DOUBLE) AS congestion_max,
+       CAST(sum(f.volume_vehicules) AS BIGINT) AS volume_total,
+       {mean_round('f.delai_supplementaire_min', 2, 2)} AS delai_moy_min
+FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
+GROUP BY ROLLUP (c.annee, c.mois, c.jour_mois, c.heure, c.minute)
+ORDER BY niveau DESC, c.annee, c.mois, c.jour_mois, c.heure, c.minute LIMIT 100
+"""
+
+SLICE_RAIN_SQL = f"""
+WITH {CALENDAR_CTE}, {EVENTS_CTE}
+SELECT ev.condition_meteo, ev.impact_trafic, c.tranche_horaire, c.est_weekend, count(*) AS nb_mesures,
+       {mean_round('f.indice_congestion', 4, 3)} AS congestion_moyenne,
+       {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moy_kmh,
+       {mean_round('f.delai_supplementaire_min', 2, 2)} AS delai_moy_min,
+       {mean_round('f.longueur_bouchon_km', 3, 3)} AS longueur_bouchon_moy,
+       CAST(sum(f.volume_vehicules) AS BIGINT) AS volume_total
+FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps JOIN ev ON f.id_evenement = ev.id_evenement
+WHERE f.id_evenement IN (4, 5, 6)
+GROUP BY ev.condition_meteo, ev.impact_trafic, c.tranche_horaire, c.est_weekend
+ORDER BY congestion_moyenne DESC, ev.condition_meteo, ev.impact_trafic, c.tranche_horaire, c.est_weekend
+"""
+
+MONTHLY_RANK_SQL = f"""
+WITH {CALENDAR_CTE},
+m AS (
+  SELECT c.annee, c.mois, c.nom_mois, l.quartier, l.axe_principal,
+         {mean_round('f.indice_congestion', 4, 3)} AS congestion_moy,
+         {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moy,
+         CAST(sum(f.volume_vehicules) AS BIGINT) AS volume_total
+  FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps JOIN dim_lieu l ON f.id_lieu = l.id_lieu
+  GROUP BY c.annee, c.mois, c.nom_mois, l.quartier, l.axe_principal
+)
+SELECT *, CAST(rank() OVER (PARTITION BY annee, mois ORDER BY congestion_moy DESC) AS INTEGER) AS rang_du_mois
+FROM m ORDER BY annee, mois, rang_du_mois, quartier, axe_principal LIMIT 50
+"""
+
+DRILLDOWN_GEO_SQL = f"""
+SELECT 'Douala' AS ville, l.arrondissement, l.quartier, l.axe_principal, l.nom_segment,
+       CASE WHEN grouping(l.arrondissement) = 1 THEN 'Niveau VILLE'
+            WHEN grouping(l.quartier) = 1 THEN 'Niveau ARRONDISSEMENT'
+            WHEN grouping(l.axe_principal) = 1 THEN 'Niveau QUARTIER'
+            WHEN grouping(l.nom_segment) = 1 THEN 'Niveau AXE' ELSE 'Niveau SEGMENT' END AS niveau_drill,
+       count(*) AS nb_mesures, {mean_round('f.indice_congestion', 4, 3)} AS congestion_moyenne,
+       {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moy_kmh,
+       {mean_round('f.delai_supplementaire_min', 2, 2)} AS delai_moy_min,
+       CAST(sum(f.volume_vehicules) AS BIGINT) AS volume_total,
+       count(*) FILTER (WHERE f.niveau_service IN ('E', 'F')) AS heures_saturees
+FROM fait_embouteillage f JOIN dim_lieu l ON f.id_lieu = l.id_lieu
+GROUP BY ROLLUP (l.arrondissement, l.quartier, l.axe_principal, l.nom_segment)
+ORDER BY l.arrondissement NULLS LAST, l.quartier NULLS LAST, l.axe_principal NULLS LAST,
+         congestion_moyenne DESC, l.nom_segment NULLS LAST LIMIT 50
+"""
