@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import literal_array, literal_map
 from roadpulse.rules import (
     DAY_BANDS,
     DAY_NAMES,
@@ -83,48 +84,54 @@ def season(month: Column) -> Column:
 
 
 def month_name(month: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), month.cast("int"))
+    return F.element_at(literal_array(MONTH_NAMES), month.cast("int"))
 
 
 def day_name(weekday: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), weekday.cast("int") + 1)
+    return F.element_at(literal_array(DAY_NAMES), weekday.cast("int") + 1)
 
 
 def holiday_name(ts: Column) -> Column:
-    mapping = F.create_map(*[F.lit(x) for kv in HOLIDAYS.items() for x in kv])
-    return F.try_element_at(mapping, F.date_format(ts, "MM-dd"))
-
-
-def calendar_columns(ts: Column) -> dict[str, Column]:
-    """All calendar attributes of a slot time, keyed by column name.
-
-    Integer parts are smallint, as the calendar dimension stores them.
-    """
-    hour = F.hour(ts)
-    month = F.month(ts)
-    weekday = F.weekday(ts)
-    holiday = holiday_name(ts)
-    return {
-        "id_temps": id_temps_of(ts),
-        "date_complete": F.to_date(ts),
-        "date_heure": ts,
-        "annee": F.year(ts).cast("smallint"),
-        "trimestre": F.quarter(ts).cast("smallint"),
-        "mois": month.cast("smallint"),
-        "nom_mois": month_name(month),
-        "semaine_annee": F.weekofyear(ts).cast("smallint"),
-        "jour_mois": F.dayofmonth(ts).cast("smallint"),
-        "jour_semaine": weekday.cast("smallint"),
-        "nom_jour": day_name(weekday),
-        "heure": hour.cast("smallint"),
-        "minute": F.minute(ts).cast("smallint"),
-        "est_weekend": weekday >= 5,
-        "est_jour_ferie_cm": holiday.isNotNull(),
-        "nom_jour_ferie": holiday,
-        "tranche_horaire": day_band(hour),
-        "est_heure_pointe": is_peak(hour),
-        "saison_cameroun": season(month),
+    return F.try_element_at(literal_map(HOLIDAYS), F.date_format(ts, "MM-dd"))
+
+
+def calendar_column(name: str, ts: Column) -> Column:
+    """One calendar attribute of a slot time (integer parts are smallint, as
+    the calendar dimension stores them)."""
+    if name == "id_temps":
+        return id_temps_of(ts)
+    if name == "date_complete":
+        return F.to_date(ts)
+    if name == "date_heure":
+        return ts
+    smallints = {
+        "annee": F.year, "trimestre": F.quarter, "mois": F.month, "semaine_annee": F.weekofyear,
+        "jour_mois": F.dayofmonth, "jour_semaine": F.weekday, "heure": F.hour, "minute": F.minute,
     }
+    if name in smallints:
+        return smallints[name](ts).cast("smallint")
+    if name == "nom_mois":
+        return month_name(F.month(ts))
+    if name == "nom_jour":
+        return day_name(F.weekday(ts))
+    if name == "est_weekend":
+        return F.weekday(ts) >= 5
+    if name == "est_jour_ferie_cm":
+        return holiday_name(ts).isNotNull()
+    if name == "nom_jour_ferie":
+        return holiday_name(ts)
+    if name == "tranche_horaire":
+        return day_band(F.hour(ts))
+    if name == "est_heure_pointe":
+        return is_peak(F.hour(ts))
+    if name == "saison_cameroun":
+        return season(F.month(ts))
+    raise KeyError(name)
+
+
+def calendar_columns(ts: Column, names=None) -> dict[str, Column]:
+    """Calendar attributes of a slot time, keyed by column name."""
+    return {n: calendar_column(n, ts) for n in (names or CALENDAR_COLUMNS)}
 
 
 CALENDAR_COLUMNS = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import literal_map
 from roadpulse.functions.numeric import round_half_even
 from roadpulse.rules import (
     CLOUDY_CODES,
@@ -59,8 +60,7 @@ def weather_condition(rain_mm: Column, wmo_code: Column) -> Column:
 
 
 def weather_coefficient(condition: Column) -> Column:
-    mapping = F.create_map(*[F.lit(x) for kv in WEATHER_COEFFICIENT.items() for x in kv])
-    return F.try_element_at(mapping, condition).cast("double")
+    return F.try_element_at(literal_map(WEATHER_COEFFICIENT), condition).cast("double")
 
 
 def reading_measures(index_in: Column, speed_in: Column, volume: Column, km: Column, free: Column) -> dict[str, Column]:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import literal_map
 from roadpulse.rules import DEFAULT_RULES, CityRules
 
 
 def _map(d: dict) -> Column:
-    return F.create_map(*[F.lit(x) for kv in d.items() for x in kv])
+    return literal_map(d)
 
 
 def first_tag(tags: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import id_temps_of
+from roadpulse.functions.literals import literal_map
 from roadpulse.operators.readings import measured, slot_of
 from roadpulse.rules import (
     DEFAULT_RULES,
@@ -28,8 +29,7 @@ FACT_LOAD_COLUMNS = (
 
 
 def event_id_of(condition) -> F.Column:
-    m = F.create_map(*[F.lit(x) for kv in EVENT_ID_OF_CONDITION.items() for x in kv])
-    return F.try_element_at(m, condition).cast("long")
+    return F.try_element_at(literal_map(EVENT_ID_OF_CONDITION), condition).cast("long")
 
 
 def candidate_facts(classified: DataFrame, weather: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.functions.calendar import calendar_columns, slot_of_id_temps
+from roadpulse.functions.literals import literal_map
 from roadpulse.functions.numeric import exact_mean, exact_mean_rounded
 from roadpulse.rules import DEFAULT_RULES, EVENT_SEEDS, SENSOR_SEEDS, VEHICLE_SEEDS, CityRules
 
@@ -33,9 +34,9 @@ def with_calendar(fact: DataFrame, columns: Iterable[str], id_col: str = "id_tem
     attributes added; the same rows as an inner join with the calendar
     dimension, computed in the same stage as the scan (no join, no shuffle)."""
     slot = slot_of_id_temps(F.col(id_col), rules)
-    cal = calendar_columns(F.col("__slot"))
+    cal = calendar_columns(F.col("__slot"), list(columns))
     out = fact.withColumn("__slot", slot).where(F.col("__slot").isNotNull())
-    return out.select("*", *[cal[c].alias(c) for c in columns]).drop("__slot")
+    return out.select("*", *[cal[c].alias(c) for c in cal]).drop("__slot")
 
 
 def place_join(fact: DataFrame, places: DataFrame, columns: Iterable[str], active_only: bool) -> DataFrame:
@@ -54,7 +55,7 @@ def place_join(fact: DataFrame, places: DataFrame, columns: Iterable[str], activ
 
 
 def _lit_map(pairs) -> Column:
-    return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+    return literal_map(list(pairs))
 
 
 def event_attribute(id_col: Column, attribute: str) -> Column:
