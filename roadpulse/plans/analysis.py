@@ -22,6 +22,8 @@ from roadpulse.operators.star import (
     vehicle_pce,
     with_calendar,
 )
+from roadpulse.operators.episodes import jam_episodes as episodes
+from roadpulse.operators.episodes import refresh_episodes
 from roadpulse.plans.marts import mart_hourly_frame
 from roadpulse.rules import DRY_EVENT_IDS, RAIN_EVENT_IDS
 from roadpulse.session import warehouse_dir
@@ -278,3 +280,19 @@ def pce_weighted_volume(spark: SparkSession, root: str) -> DataFrame:
 def stored_hourly_mart_path(spark: SparkSession) -> str:
     return os.path.join(warehouse_dir(spark), "marts_incrementales", "vm_trafic_horaire")
 
+
+
+# --- jam episodes ----------------------------------------------------------------
+
+def jam_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive saturated slots per place."""
+    return episodes(tables.fait_embouteillage(spark, root))
+
+
+def update_jam_snapshot(spark: SparkSession, snapshot_path: str, all_facts: DataFrame, new_facts: DataFrame,
+                        target_path: str) -> DataFrame:
+    """Write the episode snapshot after a load to ``target_path`` (a new
+    location; the snapshot being read is never overwritten in place)."""
+    stored = spark.read.parquet(snapshot_path)
+    refresh_episodes(stored, all_facts, new_facts).write.mode("overwrite").parquet(target_path)
+    return spark.read.parquet(target_path)
