@@ -183,7 +183,7 @@ def load_facts(spark: SparkSession, readings: DataFrame, warehouse: str, batch_i
         from roadpulse.sources.schemas import FAIT_EMBOUTEILLAGE
         stored = spark.createDataFrame([], FAIT_EMBOUTEILLAGE)
     new = FA.with_load_time(FA.new_facts(classified, weather, stored, places, batch_id, rules), loaded_at)
-    new = new.withColumn("bucket_debut", bucket_start(F.col("ts")))
+    new = new.withColumn("bucket_debut", F.to_date(bucket_start(F.col("ts"))))
     new_path = os.path.join(warehouse, "_staging", f"facts={batch_id}")
     new.write.mode("overwrite").parquet(new_path)
     staged = spark.read.parquet(new_path)
