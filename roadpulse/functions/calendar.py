@@ -40,11 +40,10 @@ def slot_of_id_temps(id_temps: Column, rules: CityRules = DEFAULT_RULES) -> Colu
     minute = k % 100
     ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
     in_range = k.between(_key_of(rules.calendar_start), _key_of(rules.calendar_end))
-    on_grid = (minute % rules.slot_minutes == 0) & (minute < 60) & (hour < 24)
-    # try_make_timestamp_ntz rolls nothing over, but check the round trip anyway
-    # so that a lenient parse can never invent a slot.
-    exact = F.date_format(ts, "yyyyMMddHHmm") == F.lpad(k.cast("string"), 12, "0")
-    return F.when(in_range & on_grid & exact, ts)
+    on_grid = minute % rules.slot_minutes == 0
+    # try_make_timestamp_ntz is strict: an impossible date or time (Feb 30,
+    # hour 24, minute 60) gives null instead of rolling over.
+    return F.when(in_range & on_grid, ts)
 
 
 def id_temps_of(ts: Column) -> Column:

@@ -107,13 +107,17 @@ def not_yet_stored(chosen: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidates whose (slot, place) has no stored fact of the load's vehicle
     class and sensor. Stored facts are read only within the batch's slot
     range, which prunes row groups and files of other periods."""
-    bounds = chosen.agg(F.min("id_temps").alias("lo"), F.max("id_temps").alias("hi")).first()
+    bounds = chosen.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     if bounds["lo"] is None:
         return chosen.limit(0)
-    s = stored.where(
-        (F.col("id_vehicule") == UNKNOWN_VEHICLE_ID) & (F.col("id_capteur") == SIMULATION_SENSOR_ID)
-        & F.col("id_temps").between(bounds["lo"], bounds["hi"])
-    ).select("id_temps", "id_lieu")
+    lo, hi = bounds["lo"], bounds["hi"]
+    cond = (F.col("id_vehicule") == UNKNOWN_VEHICLE_ID) & (F.col("id_capteur") == SIMULATION_SENSOR_ID) \
+        & F.col("id_temps").between(int(lo.strftime("%Y%m%d%H%M")), int(hi.strftime("%Y%m%d%H%M")))
+    if "bucket_debut" in stored.columns:
+        # A weekly-partitioned fact: only the buckets of the batch's period are listed and read.
+        first = (lo - dt.timedelta(days=7)).date()
+        cond = cond & (F.col("bucket_debut") > F.lit(first)) & (F.col("bucket_debut") <= F.lit(hi.date()))
+    s = stored.where(cond).select("id_temps", "id_lieu")
     return chosen.join(s, ["id_temps", "id_lieu"], "left_anti")
 
 

@@ -8,27 +8,17 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.operators.ordering import positions
 from roadpulse.operators.segments import place_rows
 from roadpulse.rules import DEFAULT_RULES, CityRules
 
 
 def numbered(df: DataFrame, order_col: str, base: int, id_col: str) -> DataFrame:
     """Number rows ``base + 1``, ``base + 2``, ... in ascending ``order_col``
-    (unique, code-point order).
-
-    The rank comes from ``zipWithIndex`` on the sorted keys: a distributed
-    two-pass count per range partition, deterministic for a given input, so
-    a re-run after a lost executor assigns the same ids.
-    """
-    spark = df.sparkSession
-    ordered = df.select(order_col).orderBy(order_col)
-    ranks = spark.createDataFrame(
-        ordered.rdd.zipWithIndex().map(lambda t: (t[0][0], int(t[1]) + 1)),
-        f"{order_col} string, rang long",
-    )
-    return (df.join(ranks, order_col)
-            .withColumn(id_col, F.lit(base).cast("long") + F.col("rang"))
-            .drop("rang"))
+    (unique, code-point order), with distributed positions: deterministic
+    for a given input, so a re-run after a lost executor assigns the same ids."""
+    ranked = positions(df, [], [F.col(order_col).asc()], name="__rang")
+    return ranked.withColumn(id_col, F.lit(base).cast("long") + F.col("__rang")).drop("__rang")
 
 
 def max_id(df: DataFrame, id_col: str) -> int:

@@ -15,6 +15,8 @@ from roadpulse.operators.star import (
     count_where,
     mean_parts,
     mean_rounded,
+    merge_parts,
+    per_place,
     place_join,
     with_calendar,
 )
@@ -69,12 +71,13 @@ MAP_KEYS = ("nom_segment", "quartier", "arrondissement", "axe_principal", "type_
 def map_points_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
     """One point per located place (any activity), most congested first."""
     located = places.where(F.col("latitude_centre").isNotNull() & F.col("longitude_centre").isNotNull())
-    f = place_join(fact.select("id_lieu", "indice_congestion", "vitesse_moyenne_kmh"), located,
-                   MAP_KEYS, active_only=False)
-    g = f.groupBy(*MAP_KEYS).agg(
-        *mean_parts("indice_congestion"),
-        *mean_parts("vitesse_moyenne_kmh"),
-        F.count(F.lit(1)).alias("nb_mesures"),
+    pre = per_place(fact, located, (), MAP_KEYS,
+                    [*mean_parts("indice_congestion"), *mean_parts("vitesse_moyenne_kmh"),
+                     F.count(F.lit(1)).alias("n")], active_only=False)
+    g = pre.groupBy(*MAP_KEYS).agg(
+        *merge_parts("indice_congestion"),
+        *merge_parts("vitesse_moyenne_kmh"),
+        F.sum("n").alias("nb_mesures"),
     )
     out = g.select(
         "nom_segment", "quartier", "arrondissement", "axe_principal", "type_route",
@@ -82,7 +85,7 @@ def map_points_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
         F.round("longitude_centre", 6).cast("double").alias("lon"),
         mean_rounded("indice_congestion", 3).alias("congestion_moy"),
         mean_rounded("vitesse_moyenne_kmh", 1).alias("vitesse_moy"),
-        "nb_mesures",
+        F.col("nb_mesures").cast("bigint").alias("nb_mesures"),
         "latitude_centre", "longitude_centre",
     )
     return out.orderBy(F.desc("congestion_moy"), *[F.asc(c) for c in MAP_KEYS]).drop(
@@ -168,15 +171,16 @@ def road_leaderboard_frame(top: DataFrame) -> DataFrame:
 
 def heatmap_pivot_frame(profile: DataFrame) -> DataFrame:
     """Seven-by-24 grid of the weekly profile's mean congestion; 1.0 fills
-    days and hours without data."""
+    days and hours without data. One aggregation with a conditional column
+    per hour (no pivot pass), then a join from the seven days."""
     spark = profile.sparkSession
     days = spark.createDataFrame(list(enumerate(DAY_NAMES)), "jour_semaine int, nom_jour string")
-    grid = (profile.select("jour_semaine", "heure", "indice_cong_moyen")
-            .groupBy("jour_semaine").pivot("heure", list(range(24))).agg(F.first("indice_cong_moyen")))
+    grid = profile.groupBy("jour_semaine").agg(
+        *[F.max(F.when(F.col("heure") == h, F.col("indice_cong_moyen"))).alias(f"c{h}") for h in range(24)])
     out = days.join(grid, "jour_semaine", "left")
     return out.select(
         "jour_semaine", "nom_jour",
-        *[F.coalesce(F.col(str(h)).cast("double"), F.lit(1.0)).alias(f"h{h}") for h in range(24)],
+        *[F.coalesce(F.col(f"c{h}").cast("double"), F.lit(1.0)).alias(f"h{h}") for h in range(24)],
     ).orderBy("jour_semaine")
 
 

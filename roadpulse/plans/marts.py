@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.calendar import calendar_columns, slot_of_id_temps
 from roadpulse.functions.numeric import percent_rounded
 from roadpulse.functions.measures import is_saturated
 from roadpulse.operators.star import (
@@ -42,42 +43,68 @@ HOURLY_PLACE = ("quartier", "axe_principal", "arrondissement", "est_axe_critique
 
 def mart_hourly_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
     """Hourly mart by calendar hour, district, road, borough and critical flag,
-    over facts of active places."""
-    f = fact.select("id_temps", "id_lieu", "vitesse_moyenne_kmh", "indice_congestion",
-                    "volume_vehicules", "longueur_bouchon_km", "delai_supplementaire_min",
-                    "niveau_service", "flag_incident")
-    f = with_calendar(f, HOURLY_CALENDAR)
-    f = place_join(f, places, HOURLY_PLACE, active_only=True)
-    keys = list(HOURLY_CALENDAR) + list(HOURLY_PLACE)
-    g = f.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("nb_mesures"),
-        *mean_parts("vitesse_moyenne_kmh"),
-        *mean_parts("indice_congestion"),
-        F.max("indice_congestion").alias("indice_cong_max"),
-        F.sum("volume_vehicules").alias("volume_total"),
-        *mean_parts("longueur_bouchon_km"),
-        *mean_parts("delai_supplementaire_min"),
-        F.mode("niveau_service", deterministic=True).alias("niveau_service_dominant"),
-        count_where(F.col("flag_incident")).alias("nb_incidents"),
+    over facts of active places.
+
+    Facts are first reduced per (place, hour, service level) -- the hour key
+    is plain integer arithmetic on ``id_temps`` -- so the place join and the
+    calendar attributes work on aggregates, and the dominant service level
+    is picked from per-level counts (ties to the smallest text).
+    """
+    slot = slot_of_id_temps(F.col("id_temps"))
+    f = fact.select("id_lieu", slot.alias("slot"), "vitesse_moyenne_kmh", "indice_congestion",
+                    "volume_vehicules", "longueur_bouchon_km", "delai_supplementaire_min", "niveau_service",
+                    "flag_incident").where(F.col("slot").isNotNull())
+    f = f.withColumn("h", F.date_trunc("hour", F.col("slot")).cast("timestamp_ntz"))
+    pre = per_place(
+        f, places, ("h", "niveau_service"), HOURLY_PLACE,
+        [
+            F.count(F.lit(1)).alias("n"),
+            *mean_parts("vitesse_moyenne_kmh"),
+            *mean_parts("indice_congestion"),
+            F.max("indice_congestion").alias("imax"),
+            F.sum("volume_vehicules").alias("vol"),
+            *mean_parts("longueur_bouchon_km"),
+            *mean_parts("delai_supplementaire_min"),
+            count_where(F.col("flag_incident")).alias("inc"),
+        ],
+        active_only=True,
+    )
+    keys = ["h", *HOURLY_PLACE]
+    per_level = pre.groupBy(*keys, "niveau_service").agg(
+        F.sum("n").alias("n"),
+        *merge_parts("vitesse_moyenne_kmh"), *merge_parts("indice_congestion"), F.max("imax").alias("imax"),
+        F.sum("vol").alias("vol"), *merge_parts("longueur_bouchon_km"),
+        *merge_parts("delai_supplementaire_min"), F.sum("inc").alias("inc"),
+    )
+    # The most frequent non-null level, ties to the smallest: the minimum of
+    # (-count, level) over the levels of the group.
+    level_rank = F.when(F.col("niveau_service").isNotNull(), F.struct((-F.col("n")).alias("c"), "niveau_service"))
+    g = per_level.groupBy(*keys).agg(
+        F.sum("n").alias("nb_mesures"),
+        *merge_parts("vitesse_moyenne_kmh"), *merge_parts("indice_congestion"),
+        F.max("imax").alias("indice_cong_max"), F.sum("vol").alias("volume_total"),
+        *merge_parts("longueur_bouchon_km"), *merge_parts("delai_supplementaire_min"),
+        F.sum("inc").alias("nb_incidents"),
+        F.min(level_rank).alias("dominant"),
     )
+    cal = calendar_columns(F.col("h"), HOURLY_CALENDAR)
     return g.select(
-        "date_complete",
-        *[F.col(c).cast("int").alias(c) for c in ("annee", "mois")],
-        "nom_mois",
-        F.col("jour_semaine").cast("int").alias("jour_semaine"),
-        "nom_jour",
-        F.col("heure").cast("int").alias("heure"),
-        "tranche_horaire", "est_heure_pointe", "est_weekend",
+        cal["date_complete"].alias("date_complete"),
+        cal["annee"].cast("int").alias("annee"), cal["mois"].cast("int").alias("mois"),
+        cal["nom_mois"].alias("nom_mois"),
+        cal["jour_semaine"].cast("int").alias("jour_semaine"), cal["nom_jour"].alias("nom_jour"),
+        cal["heure"].cast("int").alias("heure"), cal["tranche_horaire"].alias("tranche_horaire"),
+        cal["est_heure_pointe"].alias("est_heure_pointe"), cal["est_weekend"].alias("est_weekend"),
         *HOURLY_PLACE,
-        "nb_mesures",
+        F.col("nb_mesures").cast("bigint").alias("nb_mesures"),
         mean_unrounded("vitesse_moyenne_kmh").alias("vitesse_moy_kmh"),
         mean_unrounded("indice_congestion").alias("indice_cong_moy"),
         F.col("indice_cong_max").cast("decimal(8,4)").alias("indice_cong_max"),
         F.col("volume_total").cast("bigint").alias("volume_total"),
         mean_unrounded("longueur_bouchon_km").alias("longueur_bouchon_moy"),
         mean_unrounded("delai_supplementaire_min").alias("delai_moy_min"),
-        "niveau_service_dominant",
-        "nb_incidents",
+        F.col("dominant.niveau_service").alias("niveau_service_dominant"),
+        F.col("nb_incidents").cast("bigint").alias("nb_incidents"),
     )
 
 

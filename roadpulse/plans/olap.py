@@ -45,8 +45,7 @@ def rollup_time_frame(fact: DataFrame, limit: int | None = 100) -> DataFrame:
         F.sum("volume_vehicules").alias("vol"),
         *mean_parts("delai_supplementaire_min"),
     )
-    g = fine.rollup(*TIME_LEVELS).agg(
-        F.grouping_id().alias("niveau"),
+    merged = [
         F.sum("n").alias("nb_mesures"),
         *merge_parts("indice_congestion"),
         F.min("vmin").alias("vmin"),
@@ -54,11 +53,18 @@ def rollup_time_frame(fact: DataFrame, limit: int | None = 100) -> DataFrame:
         F.max("imax").alias("imax"),
         F.sum("vol").alias("volume_total"),
         *merge_parts("delai_supplementaire_min"),
-    )
+    ]
+    # The five non-empty levels of the roll-up, then the grand total as a
+    # global aggregate, which has its row (count 0) even with no facts.
+    sets = [list(TIME_LEVELS[:i]) for i in range(len(TIME_LEVELS), 0, -1)]
+    levels = fine.groupingSets(sets, *TIME_LEVELS).agg(F.grouping_id().alias("niveau"), *merged)
+    total = fine.agg(*merged).select(*[F.lit(None).cast("int").alias(c) for c in TIME_LEVELS],
+                                     F.lit(2 ** len(TIME_LEVELS) - 1).alias("niveau"), "*")
+    g = levels.unionByName(total.select(*levels.columns))
     out = g.select(
         *[_int(c) for c in TIME_LEVELS],
         F.col("niveau").cast("int").alias("niveau"),
-        F.col("nb_mesures").cast("bigint").alias("nb_mesures"),
+        F.coalesce(F.col("nb_mesures"), F.lit(0)).cast("bigint").alias("nb_mesures"),
         mean_rounded("indice_congestion", 3).alias("congestion_moyenne"),
         F.round("vmin", 1).cast("double").alias("vitesse_min_kmh"),
         mean_rounded("vitesse_moyenne_kmh", 1).alias("vitesse_moy_kmh"),
@@ -66,11 +72,6 @@ def rollup_time_frame(fact: DataFrame, limit: int | None = 100) -> DataFrame:
         F.col("volume_total").cast("bigint").alias("volume_total"),
         mean_rounded("delai_supplementaire_min", 2).alias("delai_moy_min"),
     )
-    # A roll-up of no facts still has its grand-total row.
-    spark = fact.sparkSession
-    empty_total = spark.createDataFrame(
-        [(None, None, None, None, None, 31, 0, None, None, None, None, None, None)], out.schema)
-    out = out.unionByName(empty_total.join(out.where(F.col("niveau") == 31).select("niveau"), "niveau", "left_anti"))
     out = out.orderBy(F.desc("niveau"), *[F.asc(c) for c in TIME_LEVELS])
     return out.limit(limit) if limit is not None else out
 
