@@ -103,14 +103,17 @@ def fact_rows(chosen: DataFrame, batch_id: str, id_base: int, place_bound: int,
     )
 
 
-def not_yet_stored(chosen: DataFrame, stored: DataFrame) -> DataFrame:
+def not_yet_stored(chosen: DataFrame, stored: DataFrame, slot_range: tuple | None = None) -> DataFrame:
     """Candidates whose (slot, place) has no stored fact of the load's vehicle
     class and sensor. Stored facts are read only within the batch's slot
-    range, which prunes row groups and files of other periods."""
-    bounds = chosen.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    if bounds["lo"] is None:
+    range (given, or measured on the candidates), which prunes row groups
+    and, for a weekly-partitioned fact, whole buckets."""
+    if slot_range is None:
+        b = chosen.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        slot_range = (b["lo"], b["hi"])
+    lo, hi = slot_range
+    if lo is None:
         return chosen.limit(0)
-    lo, hi = bounds["lo"], bounds["hi"]
     cond = (F.col("id_vehicule") == UNKNOWN_VEHICLE_ID) & (F.col("id_capteur") == SIMULATION_SENSOR_ID) \
         & F.col("id_temps").between(int(lo.strftime("%Y%m%d%H%M")), int(hi.strftime("%Y%m%d%H%M")))
     if "bucket_debut" in stored.columns:
@@ -121,13 +124,13 @@ def not_yet_stored(chosen: DataFrame, stored: DataFrame) -> DataFrame:
     return chosen.join(s, ["id_temps", "id_lieu"], "left_anti")
 
 
-def new_facts(classified: DataFrame, weather: DataFrame, stored: DataFrame, places: DataFrame,
-              batch_id: str, rules: CityRules = DEFAULT_RULES) -> DataFrame:
-    """New fact rows of a batch of classified readings."""
-    chosen = not_yet_stored(first_received(candidate_facts(classified, weather)), stored)
+def new_facts(classified: DataFrame, weather: DataFrame, stored: DataFrame, place_bound: int,
+              batch_id: str, slot_range: tuple | None = None, rules: CityRules = DEFAULT_RULES) -> DataFrame:
+    """New fact rows of a batch of classified readings; ``place_bound``
+    exceeds every place id (it spaces the fact ids of one slot)."""
+    chosen = not_yet_stored(first_received(candidate_facts(classified, weather)), stored, slot_range)
     ids = stored.agg(F.coalesce(F.max("id_fait"), F.lit(0)).alias("m")).first()["m"]
-    bound = places.agg(F.coalesce(F.max("id_lieu"), F.lit(0)).alias("m")).first()["m"] + 1
-    return fact_rows(chosen, batch_id, int(ids), int(bound), rules)
+    return fact_rows(chosen, batch_id, int(ids), int(place_bound), rules)
 
 
 def with_load_time(facts: DataFrame, loaded_at: dt.datetime) -> DataFrame:

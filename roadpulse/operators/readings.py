@@ -83,3 +83,12 @@ def classify(readings: DataFrame, places: DataFrame, rules: CityRules = DEFAULT_
 
 def rejects_frame(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("raison").isNotNull()).select("id_lecture", "code_segment", "date_heure", "raison")
+
+
+def slot_range(readings: DataFrame, rules: CityRules = DEFAULT_RULES) -> tuple:
+    """First and last calendar slot among the readings: one pass over one
+    column of the feed, used to prune stored facts before comparing keys."""
+    slot = slot_of(F.col("date_heure"))
+    r = readings.select(slot.alias("s")).where(is_calendar_slot(F.col("s"), rules)) \
+        .agg(F.min("s").alias("lo"), F.max("s").alias("hi")).first()
+    return r["lo"], r["hi"]

@@ -150,14 +150,23 @@ def reading_rejects(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
     return RD.rejects_frame(classified)
 
 
+def place_id_bound(spark: SparkSession, root: str) -> int:
+    """A number above every place id once new places are loaded: the stored
+    maximum plus the exported edges (at most one new place each). Both are
+    answered from parquet metadata."""
+    return PL.max_id(tables.dim_lieu(spark, root), "id_lieu") + tables.road_edges(spark, root).count() + 1
+
+
 def traffic_fact_load(spark: SparkSession, root: str, batch_id: str = DEFAULT_BATCH_ID,
                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """New facts the feed adds to the stored fact table."""
     places = _places_after_load(spark, root, as_of)
-    classified = RD.classify(tables.traffic_readings(spark, root), places)
+    readings = tables.traffic_readings(spark, root)
+    classified = RD.classify(readings, places)
     weather = weather_hours(tables.weather_payloads(spark, root))
-    return FA.new_facts(classified, weather, tables.fait_embouteillage(spark, root), places, batch_id) \
-        .select(*FA.FACT_LOAD_COLUMNS)
+    return FA.new_facts(classified, weather, tables.fait_embouteillage(spark, root), place_id_bound(spark, root),
+                        batch_id,
+                        RD.slot_range(readings)).select(*FA.FACT_LOAD_COLUMNS)
 
 
 def load_facts(spark: SparkSession, readings: DataFrame, warehouse: str, batch_id: str,
@@ -182,7 +191,10 @@ def load_facts(spark: SparkSession, readings: DataFrame, warehouse: str, batch_i
     if stored is None:
         from roadpulse.sources.schemas import FAIT_EMBOUTEILLAGE
         stored = spark.createDataFrame([], FAIT_EMBOUTEILLAGE)
-    new = FA.with_load_time(FA.new_facts(classified, weather, stored, places, batch_id, rules), loaded_at)
+    bound = PL.max_id(places, "id_lieu") + 1
+    new = FA.with_load_time(
+        FA.new_facts(classified, weather, stored, bound, batch_id, RD.slot_range(classified, rules), rules),
+        loaded_at)
     new = new.withColumn("bucket_debut", F.to_date(bucket_start(F.col("ts"))))
     new_path = os.path.join(warehouse, "_staging", f"facts={batch_id}")
     new.write.mode("overwrite").parquet(new_path)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import facts as FA
 from roadpulse.operators import readings as RD
 from roadpulse.operators.weather import weather_hours
-from roadpulse.plans.loads import DEFAULT_AS_OF, DEFAULT_BATCH_ID, _places_after_load
+from roadpulse.plans.loads import DEFAULT_AS_OF, DEFAULT_BATCH_ID, _places_after_load, place_id_bound
 from roadpulse.rules import SIMULATION_SENSOR_ID, UNKNOWN_VEHICLE_ID
 from roadpulse.session import warehouse_dir
 from roadpulse.sources import tables
@@ -39,8 +39,9 @@ class StreamFactLoad:
     """``foreachBatch`` handler of the continuous fact load."""
 
     def __init__(self, spark: SparkSession, workdir: str, places: DataFrame, weather: DataFrame,
-                 stored_facts: DataFrame, batch_label: str = DEFAULT_BATCH_ID):
+                 stored_facts: DataFrame, place_bound: int, batch_label: str = DEFAULT_BATCH_ID):
         self.spark = spark
+        self.place_bound = place_bound
         self.places = places
         self.weather = weather
         self.stored = stored_facts.where(
@@ -60,8 +61,7 @@ class StreamFactLoad:
             return row["id_base"], row["borne_lieu"], row["r"]
         # Fixed at the first batch so that ids stay the same across restarts.
         id_base = self._stored_facts.agg(F.coalesce(F.max("id_fait"), F.lit(0))).first()[0]
-        bound = self.places.agg(F.coalesce(F.max("id_lieu"), F.lit(0))).first()[0] + 1
-        return int(id_base), int(bound), None
+        return int(id_base), int(self.place_bound), None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -125,7 +125,8 @@ def readings_stream_load(spark: SparkSession, root: str) -> DataFrame:
     work = os.path.join(warehouse_dir(spark), "flux", "chargement", uuid.uuid4().hex)
     places = _places_after_load(spark, root, DEFAULT_AS_OF).cache()
     weather = weather_hours(tables.weather_payloads(spark, root)).cache()
-    job = StreamFactLoad(spark, work, places, weather, tables.fait_embouteillage(spark, root))
+    job = StreamFactLoad(spark, work, places, weather, tables.fait_embouteillage(spark, root),
+                         place_id_bound(spark, root))
     run_until_caught_up(feed_stream(spark, root, "traffic_readings.parquet"), job,
                         os.path.join(work, "checkpoint"))
     return job.result().select(*STREAM_FACT_COLUMNS)

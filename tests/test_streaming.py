@@ -133,7 +133,8 @@ def test_stream_fact_load_equals_batch_load(spark, sf0001, scratch_dir):
     places = loads._places_after_load(spark, sf0001, loads.DEFAULT_AS_OF)
     weather = weather_hours(tables.weather_payloads(spark, sf0001))
     work = os.path.join(scratch_dir, "work")
-    job = StreamFactLoad(spark, work, places, weather, tables.fait_embouteillage(spark, sf0001))
+    job = StreamFactLoad(spark, work, places, weather, tables.fait_embouteillage(spark, sf0001),
+                         loads.place_id_bound(spark, sf0001))
     run_until_caught_up(feed_stream(spark, feed_dir, max_files=1), job, os.path.join(work, "ckpt"))
     # A second run on the same input with the same checkpoint adds nothing.
     run_until_caught_up(feed_stream(spark, feed_dir, max_files=1), job, os.path.join(work, "ckpt"))
