@@ -25,6 +25,7 @@ from roadpulse.operators.star import (
 from roadpulse.operators.episodes import jam_episodes as episodes
 from roadpulse.operators.episodes import refresh_episodes
 from roadpulse.plans.marts import mart_hourly_frame
+from roadpulse.plans.sqlparts import CALENDAR_CTE, EVENTS_CTE, mean_double
 from roadpulse.rules import DRY_EVENT_IDS, RAIN_EVENT_IDS
 from roadpulse.session import warehouse_dir
 from roadpulse.sources import tables
@@ -296,3 +297,105 @@ def update_jam_snapshot(spark: SparkSession, snapshot_path: str, all_facts: Data
     stored = spark.read.parquet(snapshot_path)
     refresh_episodes(stored, all_facts, new_facts).write.mode("overwrite").parquet(target_path)
     return spark.read.parquet(target_path)
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+
+STAGED_FACTS_SQL = """
+SELECT id_fait, id_temps, id_lieu, id_vehicule, id_evenement, id_capteur, volume_vehicules, vitesse_moyenne_kmh,
+       vitesse_libre_kmh, indice_congestion, niveau_service, delai_supplementaire_min, longueur_bouchon_km,
+       flag_incident, ts
+FROM fait_embouteillage
+WHERE indice_congestion > 0 AND vitesse_moyenne_kmh >= 0 AND volume_vehicules >= 0
+"""
+
+ENRICHED_FACTS_SQL = f"""
+WITH {CALENDAR_CTE}, {EVENTS_CTE}
+SELECT f.id_fait, f.ts, c.date_complete, c.nom_jour, CAST(c.heure AS SMALLINT) AS heure, c.tranche_horaire,
+       c.est_heure_pointe, c.est_weekend, c.saison_cameroun, l.nom_segment, l.quartier, l.arrondissement,
+       l.axe_principal, l.type_route, l.est_axe_critique, ev.condition_meteo, ev.impact_trafic,
+       f.volume_vehicules, f.vitesse_moyenne_kmh, f.vitesse_libre_kmh, f.indice_congestion, f.niveau_service,
+       f.delai_supplementaire_min, f.longueur_bouchon_km, f.flag_incident,
+       CASE WHEN f.indice_congestion >= 4.0 THEN 'Bloqué' WHEN f.indice_congestion >= 2.5 THEN 'Saturé'
+            WHEN f.indice_congestion >= 2.0 THEN 'Instable' WHEN f.indice_congestion >= 1.43 THEN 'Chargé'
+            WHEN f.indice_congestion >= 1.11 THEN 'Bon' ELSE 'Fluide' END AS libelle_congestion
+FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
+JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif
+JOIN ev ON f.id_evenement = ev.id_evenement
+"""
+
+HOLIDAY_EFFECT_SQL = f"""
+WITH {CALENDAR_CTE}
+SELECT c.est_jour_ferie_cm, c.tranche_horaire, count(*) AS nb_mesures,
+       {mean_double('f.indice_congestion')} AS indice_moyen,
+       {mean_double('f.vitesse_moyenne_kmh')} AS vitesse_moyenne,
+       {mean_double('f.volume_vehicules')} AS volume_moyen
+FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
+WHERE NOT c.est_weekend
+GROUP BY c.est_jour_ferie_cm, c.tranche_horaire
+"""
+
+SEASON_BAND_PROFILE_SQL = f"""
+WITH {CALENDAR_CTE}
+SELECT c.saison_cameroun, c.tranche_horaire, count(*) AS nb_mesures,
+       {mean_double('f.indice_congestion')} AS indice_moyen,
+       {mean_double('f.vitesse_moyenne_kmh')} AS vitesse_moyenne,
+       100.0 * count(*) FILTER (WHERE f.niveau_service IN ('E', 'F')) / count(*) AS part_sature_pct
+FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
+GROUP BY c.saison_cameroun, c.tranche_horaire
+"""
+
+DISTRICT_PEAK_RATIO_SQL = f"""
+WITH {CALENDAR_CTE},
+g AS (
+  SELECT l.quartier,
+         count(f.indice_congestion) FILTER (WHERE c.est_heure_pointe) AS nb_pointe,
+         CAST(sum(f.indice_congestion) FILTER (WHERE c.est_heure_pointe) AS DOUBLE) AS s_pointe,
+         count(f.indice_congestion) FILTER (WHERE NOT c.est_heure_pointe) AS nb_creux,
+         CAST(sum(f.indice_congestion) FILTER (WHERE NOT c.est_heure_pointe) AS DOUBLE) AS s_creux
+  FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
+  JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif
+  WHERE NOT c.est_weekend GROUP BY l.quartier
+)
+SELECT quartier, nb_pointe, s_pointe / nb_pointe AS indice_pointe, nb_creux, s_creux / nb_creux AS indice_creux,
+       (s_pointe / nb_pointe) / (s_creux / nb_creux) AS ratio
+FROM g WHERE nb_pointe > 0 AND nb_creux > 0
+"""
+
+RAIN_UPLIFT_BY_ROAD_SQL = """
+WITH g AS (
+  SELECT l.axe_principal, l.quartier,
+         count(f.indice_congestion) FILTER (WHERE f.id_evenement IN (4, 5, 6)) AS nb_pluie,
+         CAST(sum(f.indice_congestion) FILTER (WHERE f.id_evenement IN (4, 5, 6)) AS DOUBLE) AS s_pluie,
+         count(f.indice_congestion) FILTER (WHERE f.id_evenement IN (2, 3)) AS nb_sec,
+         CAST(sum(f.indice_congestion) FILTER (WHERE f.id_evenement IN (2, 3)) AS DOUBLE) AS s_sec
+  FROM fait_embouteillage f JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif
+  GROUP BY l.axe_principal, l.quartier
+)
+SELECT axe_principal, quartier, nb_pluie, nb_sec, s_pluie / nb_pluie AS indice_pluie, s_sec / nb_sec AS indice_sec,
+       100.0 * ((s_pluie / nb_pluie) / (s_sec / nb_sec) - 1) AS hausse_pct
+FROM g WHERE nb_pluie > 0 AND nb_sec > 0
+"""
+
+INCIDENT_HOTSPOTS_MONTHLY_SQL = f"""
+WITH {CALENDAR_CTE},
+g AS (
+  SELECT c.annee, c.mois, l.axe_principal, l.quartier,
+         count(*) FILTER (WHERE f.flag_incident) AS nb_incidents, count(*) AS nb_mesures
+  FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps JOIN dim_lieu l ON f.id_lieu = l.id_lieu
+  GROUP BY c.annee, c.mois, l.axe_principal, l.quartier
+),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY annee, mois ORDER BY nb_incidents DESC) AS INTEGER) AS rang FROM g)
+SELECT * FROM r WHERE rang <= 10 AND nb_incidents > 0
+"""
+
+PCE_WEIGHTED_VOLUME_SQL = f"""
+WITH {CALENDAR_CTE},
+v AS (SELECT * FROM (VALUES (1, 0.50), (2, 0.50), (3, 1.00), (4, 1.00), (5, 1.00), (6, 2.00), (7, 2.50),
+                            (8, 2.00), (9, 3.50), (10, 1.00)) AS t(id_vehicule, pce))
+SELECT c.annee, c.mois, l.quartier, count(*) AS nb_mesures, CAST(sum(f.volume_vehicules) AS BIGINT) AS volume_total,
+       CAST(sum(f.volume_vehicules * CAST(v.pce AS DECIMAL(4,2))) AS DECIMAL(22,2)) AS volume_uvp
+FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
+JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif JOIN v ON f.id_vehicule = v.id_vehicule
+GROUP BY c.annee, c.mois, l.quartier
+"""

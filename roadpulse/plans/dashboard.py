@@ -351,3 +351,35 @@ ORDER BY indice_cong_moyen DESC, l.axe_principal, l.quartier, l.arrondissement L
 ACTIVE_DISTRICTS_SQL = """
 SELECT DISTINCT quartier FROM dim_lieu WHERE est_actif ORDER BY quartier
 """
+
+TOP_ROADS_IN_DISTRICT_SQL = f"""
+SELECT l.axe_principal, l.quartier, l.arrondissement, {mean_round('f.indice_congestion', 4, 3)} AS indice_cong_moyen,
+       {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moyenne, count(*) AS nb_observations,
+       CAST(round(sum(f.delai_supplementaire_min), 0) AS DOUBLE) AS delai_total
+FROM fait_embouteillage f JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif
+GROUP BY l.axe_principal, l.quartier, l.arrondissement
+ORDER BY indice_cong_moyen DESC, l.axe_principal, l.quartier, l.arrondissement LIMIT 10
+"""
+
+ROAD_LEADERBOARD_SQL = f"""
+WITH t AS ({TOP_ROADS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY indice_cong_moyen DESC, axe_principal, quartier, arrondissement)
+            AS INTEGER) AS position,
+       axe_principal, quartier, indice_cong_moyen,
+       CAST(floor(100.0 * CAST(indice_cong_moyen AS DECIMAL(18,3)) / max(CAST(indice_cong_moyen AS DECIMAL(18,3)))
+            OVER () + 0.5) AS INTEGER) AS pct_du_max,
+       CASE WHEN indice_cong_moyen < 1.11 THEN 'A' WHEN indice_cong_moyen < 1.43 THEN 'B'
+            WHEN indice_cong_moyen < 2.0 THEN 'C' WHEN indice_cong_moyen < 2.5 THEN 'D'
+            WHEN indice_cong_moyen < 4.0 THEN 'E' ELSE 'F' END AS niveau_service
+FROM t ORDER BY position
+"""
+
+HEATMAP_PIVOT_SQL = f"""
+WITH p AS ({WEEK_PROFILE_SQL}),
+d AS (SELECT * FROM (VALUES (0, 'Lundi'), (1, 'Mardi'), (2, 'Mercredi'), (3, 'Jeudi'), (4, 'Vendredi'),
+                            (5, 'Samedi'), (6, 'Dimanche')) AS t(jour_semaine, nom_jour))
+SELECT d.jour_semaine, d.nom_jour,
+       {", ".join(f"coalesce(max(p.indice_cong_moyen) FILTER (WHERE p.heure = {h}), 1.0) AS h{h}" for h in range(24))}
+FROM d LEFT JOIN p ON d.jour_semaine = p.jour_semaine
+GROUP BY d.jour_semaine, d.nom_jour ORDER BY d.jour_semaine
+"""

@@ -386,3 +386,65 @@ GROUP BY ROLLUP (l.arrondissement, l.quartier, l.axe_principal, l.nom_segment)
 ORDER BY l.arrondissement NULLS LAST, l.quartier NULLS LAST, l.axe_principal NULLS LAST,
          congestion_moyenne DESC, l.nom_segment NULLS LAST LIMIT 50
 """
+
+MONTHLY_CHANGE_SQL = f"""
+WITH {CALENDAR_CTE},
+m AS (
+  SELECT c.annee, c.mois, c.nom_mois, l.quartier, l.axe_principal,
+         {mean_round('f.indice_congestion', 4, 3)} AS congestion_moy,
+         {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moy,
+         CAST(sum(f.volume_vehicules) AS BIGINT) AS volume_total
+  FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps JOIN dim_lieu l ON f.id_lieu = l.id_lieu
+  GROUP BY c.annee, c.mois, c.nom_mois, l.quartier, l.axe_principal
+),
+r AS (
+  SELECT *, rank() OVER (PARTITION BY annee, mois ORDER BY congestion_moy DESC) AS rang_du_mois,
+         lag(congestion_moy) OVER (PARTITION BY quartier, axe_principal ORDER BY annee, mois)
+           AS congestion_mois_precedent
+  FROM m
+)
+SELECT annee, mois, nom_mois, quartier, axe_principal, congestion_moy, vitesse_moy, volume_total,
+       congestion_mois_precedent,
+       CAST(round(CAST(congestion_moy AS DECIMAL(18,3)) - CAST(congestion_mois_precedent AS DECIMAL(18,3)), 3)
+            AS DOUBLE) AS variation,
+       CASE WHEN congestion_moy > congestion_mois_precedent THEN 'DETERIORATION'
+            WHEN congestion_moy < congestion_mois_precedent THEN 'AMELIORATION' ELSE 'STABLE' END AS tendance
+FROM r ORDER BY annee, mois, rang_du_mois, quartier, axe_principal LIMIT 50
+"""
+
+DICE_RAIN_WEEKDAY_SQL = f"""
+WITH {CALENDAR_CTE}, {EVENTS_CTE}
+SELECT c.nom_jour, c.tranche_horaire, ev.condition_meteo, l.quartier, l.axe_principal, count(*) AS nb_mesures,
+       {mean_round('f.indice_congestion', 4, 3)} AS congestion_moyenne,
+       CAST(round(max(f.indice_congestion), 3) AS DOUBLE) AS congestion_max,
+       {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moy_kmh,
+       {mean_round('f.delai_supplementaire_min', 2, 2)} AS delai_moy_min,
+       CAST(sum(f.volume_vehicules) AS BIGINT) AS nb_vehicules_total,
+       count(*) FILTER (WHERE f.flag_incident) AS nb_incidents
+FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps JOIN ev ON f.id_evenement = ev.id_evenement
+JOIN dim_lieu l ON f.id_lieu = l.id_lieu
+WHERE c.jour_semaine = 4 AND f.id_evenement IN (4, 5, 6) AND l.est_axe_critique
+GROUP BY c.nom_jour, c.tranche_horaire, ev.condition_meteo, l.quartier, l.axe_principal
+ORDER BY congestion_moyenne DESC, c.nom_jour, c.tranche_horaire, ev.condition_meteo, l.quartier, l.axe_principal
+LIMIT 20
+"""
+
+CUBE_DAY_HOUR_WEATHER_SQL = f"""
+WITH {CALENDAR_CTE}, {EVENTS_CTE},
+g AS (
+  SELECT c.nom_jour, c.jour_semaine, c.heure, ev.condition_meteo,
+         CASE WHEN grouping(c.nom_jour) = 1 AND grouping(c.heure) = 1 AND grouping(ev.condition_meteo) = 1
+                THEN 'TOTAL GLOBAL'
+              WHEN grouping(c.heure) = 1 AND grouping(ev.condition_meteo) = 1 THEN 'Total par JOUR'
+              WHEN grouping(c.nom_jour) = 1 AND grouping(ev.condition_meteo) = 1 THEN 'Total par HEURE'
+              WHEN grouping(ev.condition_meteo) = 1 THEN 'Jour x Heure'
+              ELSE 'Jour x Heure x Meteo' END AS dimension_active,
+         count(*) AS nb_mesures, {mean_round('f.indice_congestion', 4, 3)} AS congestion_moyenne,
+         {mean_round('f.vitesse_moyenne_kmh', 2, 1)} AS vitesse_moy_kmh,
+         CAST(sum(f.volume_vehicules) AS BIGINT) AS volume_total
+  FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps JOIN ev ON f.id_evenement = ev.id_evenement
+  GROUP BY CUBE (c.nom_jour, c.jour_semaine, c.heure, ev.condition_meteo)
+)
+SELECT * FROM g WHERE dimension_active = 'Jour x Heure'
+ORDER BY jour_semaine NULLS LAST, heure NULLS LAST, nom_jour LIMIT 50
+"""

@@ -158,3 +158,44 @@ def readings_quality_report(spark: SparkSession, root: str) -> DataFrame:
                                for c in QUALITY_CHECKS]))
     return j.select(stack)
 
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+
+LATE_READINGS_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM traffic_readings)
+SELECT lot_id, count(*) AS nb_lectures,
+       count(*) FILTER (WHERE recu_le > date_heure + INTERVAL 1 HOUR) AS nb_retard,
+       CAST(trunc(max(epoch_us(recu_le) - epoch_us(date_heure)) / 60000000.0) AS BIGINT) AS retard_max_min,
+       min(date_heure) AS premiere_mesure, max(date_heure) AS derniere_mesure
+FROM r GROUP BY lot_id
+"""
+
+READING_COVERAGE_GAPS_SQL = """
+WITH s AS (
+  SELECT code_segment, date_trunc('minute', date_heure) AS slot FROM traffic_readings
+  WHERE minute(date_trunc('minute', date_heure)) % 5 = 0
+)
+SELECT code_segment, CAST(slot AS DATE) AS jour, count(DISTINCT slot) AS nb_creneaux_observes,
+       288 - count(DISTINCT slot) AS nb_creneaux_manquants, count(DISTINCT slot) / 288.0 AS taux_couverture
+FROM s GROUP BY code_segment, CAST(slot AS DATE)
+"""
+
+READINGS_QUALITY_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM traffic_readings),
+k AS (SELECT DISTINCT code_segment FROM dim_lieu),
+keys AS (SELECT code_segment, date_trunc('minute', date_heure) AS s, count(*) AS c FROM d GROUP BY ALL)
+SELECT 'ligne_repetee' AS controle, (SELECT count(*) FROM traffic_readings) - (SELECT count(*) FROM d) AS nb
+UNION ALL SELECT 'cle_repetee', coalesce((SELECT sum(c - 1) FROM keys), 0)
+UNION ALL SELECT 'code_inconnu', count(*) FROM d WHERE code_segment NOT IN (SELECT code_segment FROM k)
+UNION ALL SELECT 'hors_grille', count(*) FROM d WHERE second(date_heure) <> 0 OR minute(date_heure) % 5 <> 0
+UNION ALL SELECT 'hors_calendrier', count(*) FROM d
+  WHERE date_heure < TIMESTAMP '2022-01-01' OR date_heure >= TIMESTAMP '2027-01-01'
+UNION ALL SELECT 'volume_nul', count(*) FROM d WHERE volume_vehicules IS NULL
+UNION ALL SELECT 'volume_negatif', count(*) FROM d WHERE volume_vehicules < 0
+UNION ALL SELECT 'sans_mesure', count(*) FROM d
+  WHERE NOT coalesce(indice_congestion > 0 OR vitesse_moyenne_kmh > 0, FALSE)
+UNION ALL SELECT 'indice_zero', count(*) FROM d WHERE indice_congestion = 0
+UNION ALL SELECT 'vitesse_zero', count(*) FROM d WHERE vitesse_moyenne_kmh = 0
+UNION ALL SELECT 'retard_1h', count(*) FROM d WHERE recu_le > date_heure + INTERVAL 1 HOUR
+"""

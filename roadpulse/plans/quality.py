@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.calendar import slot_of_id_temps
 from roadpulse.operators import quality as Q
 from roadpulse.operators.star import is_seeded_event
+from roadpulse.plans.sqlparts import CALENDAR_CTE
 from roadpulse.rules import LOS_LETTERS, SENSOR_SEEDS, VEHICLE_SEEDS
 from roadpulse.session import warehouse_dir
 from roadpulse.sources import tables
@@ -154,3 +155,55 @@ def stored_quality_report(spark: SparkSession, root: str, run_at: dt.datetime) -
     raised, so the report itself can be inspected)."""
     return run_quality_report(tables.fait_embouteillage(spark, root), tables.dim_lieu(spark, root),
                               os.path.join(warehouse_dir(spark), "rapports_qualite"), run_at, fail_on_error=False)
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+
+FACT_DUPLICATE_KEYS_SQL = """
+SELECT id_temps, id_lieu, id_vehicule, id_capteur, count(*) AS nb, min(id_fait) AS id_fait_min,
+       max(id_fait) AS id_fait_max
+FROM fait_embouteillage
+WHERE id_temps IS NOT NULL AND id_lieu IS NOT NULL AND id_vehicule IS NOT NULL AND id_capteur IS NOT NULL
+GROUP BY id_temps, id_lieu, id_vehicule, id_capteur HAVING count(*) > 1
+"""
+
+FACT_INVALID_SERVICE_LEVELS_SQL = """
+SELECT id_fait, niveau_service FROM fait_embouteillage
+WHERE niveau_service IS NOT NULL AND niveau_service NOT IN ('A', 'B', 'C', 'D', 'E', 'F')
+"""
+
+FACT_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS colonne, count(*) FILTER (WHERE {f.name} IS NULL) AS nb_nuls, "
+    f"{'FALSE' if f.name in FACT_OPTIONAL_COLUMNS else 'TRUE'} AS obligatoire FROM fait_embouteillage"
+    for f in FAIT_EMBOUTEILLAGE.fields
+)
+
+_RULES_SQL = {
+    "volume_vehicules >= 0": "volume_vehicules >= 0",
+    "vitesse_moyenne_kmh >= 0": "vitesse_moyenne_kmh >= 0",
+    "vitesse_libre_kmh > 0": "vitesse_libre_kmh > 0",
+    "indice_congestion > 0": "indice_congestion > 0",
+    "delai_supplementaire_min >= 0": "delai_supplementaire_min >= 0",
+    "niveau_service in A-F": "niveau_service IN ('A', 'B', 'C', 'D', 'E', 'F')",
+    "minute of id_temps multiple of 5": "id_temps % 100 % 5 = 0",
+    "month of id_temps 1-12": "id_temps // 1000000 % 100 BETWEEN 1 AND 12",
+    "hour of id_temps 0-23": "id_temps // 100 % 100 BETWEEN 0 AND 23",
+}
+
+FACT_CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS regle, count(*) FILTER (WHERE NOT coalesce({cond}, TRUE)) AS nb_violations "
+    f"FROM fait_embouteillage"
+    for name, cond in _RULES_SQL.items()
+)
+
+FACT_ORPHAN_KEYS_SQL = f"""
+WITH {CALENDAR_CTE}
+SELECT 'id_temps' AS cle, count(*) AS nb_orphelins FROM fait_embouteillage f
+  WHERE f.id_temps IS NOT NULL AND f.id_temps NOT IN (SELECT id_temps FROM cal)
+UNION ALL SELECT 'id_lieu', count(*) FROM fait_embouteillage f
+  WHERE f.id_lieu IS NOT NULL AND f.id_lieu NOT IN (SELECT id_lieu FROM dim_lieu WHERE id_lieu IS NOT NULL)
+UNION ALL SELECT 'id_vehicule', count(*) FROM fait_embouteillage WHERE NOT (id_vehicule BETWEEN 1 AND 10)
+UNION ALL SELECT 'id_evenement', count(*) FROM fait_embouteillage WHERE NOT (id_evenement BETWEEN 1 AND 15)
+UNION ALL SELECT 'id_capteur', count(*) FROM fait_embouteillage WHERE NOT (id_capteur BETWEEN 1 AND 4)
+UNION ALL SELECT 'id_trajet', count(*) FROM fait_embouteillage WHERE id_trajet IS NOT NULL
+"""

@@ -129,3 +129,26 @@ def write_backfilled(spark: SparkSession, fact: DataFrame, target: str) -> DataF
     b = backfilled_ts(fact).drop("ts_avant", "modifie")
     b.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+
+FACT_PARTITION_RANGES_SQL = """
+WITH b AS (SELECT time_bucket(INTERVAL 7 DAY, ts, TIMESTAMP '1970-01-01') AS bucket_debut
+           FROM fait_embouteillage WHERE ts IS NOT NULL)
+SELECT 'bucket_' || strftime(bucket_debut, '%Y%m%d') AS nom, bucket_debut,
+       bucket_debut + INTERVAL 7 DAY AS bucket_fin, count(*) AS nb_faits
+FROM b GROUP BY bucket_debut ORDER BY bucket_debut
+"""
+
+FACT_TIMESTAMP_BACKFILL_SQL = """
+WITH k AS (
+  SELECT id_fait, ts AS ts_avant,
+         CASE WHEN id_temps BETWEEN 202201010000 AND 202612312355 AND id_temps % 5 = 0
+              THEN try_strptime(CAST(id_temps AS VARCHAR), '%Y%m%d%H%M') END AS slot
+  FROM fait_embouteillage
+)
+SELECT id_fait, ts_avant, coalesce(slot, ts_avant) AS ts,
+       coalesce(slot, ts_avant) IS DISTINCT FROM ts_avant AS modifie
+FROM k
+"""
