@@ -96,15 +96,31 @@ def frontier_state(batch: DataFrame, previous: tuple | None) -> tuple:
     return r_new, before, at_new
 
 
+def strictly_earlier_max(batch: DataFrame) -> DataFrame:
+    """(recu_le, avant): for each arrival instant of the batch, the largest
+    ``date_heure`` among the batch's readings received strictly earlier.
+
+    A prefix maximum in two levels, so no single task sees every arrival
+    instant: instants are grouped by arrival minute; a window over the
+    minutes (one row each) carries the maximum of earlier minutes, and a
+    window inside each minute carries the maximum of earlier instants.
+    """
+    per = batch.groupBy("recu_le").agg(F.max("date_heure").alias("mx")) \
+        .withColumn("minute_arrivee", F.date_trunc("minute", F.col("recu_le")))
+    minutes = per.groupBy("minute_arrivee").agg(F.max("mx").alias("mx_minute"))
+    earlier_minutes = Window.orderBy("minute_arrivee").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.withColumn("avant_minute", F.max("mx_minute").over(earlier_minutes)).drop("mx_minute")
+    within = Window.partitionBy("minute_arrivee").orderBy("recu_le").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.withColumn("avant_dans_minute", F.max("mx").over(within))
+    return per.join(minutes, "minute_arrivee").select(
+        "recu_le", F.greatest("avant_minute", "avant_dans_minute").alias("avant"))
+
+
 def with_watermark(batch: DataFrame, previous: tuple | None) -> DataFrame:
     """Each reading of the batch with its watermark (null when nothing was
-    received before it). Within the batch, a window over the batch's
-    distinct arrival times (one row per arrival instant, not per reading)
-    gives the largest slot time received strictly earlier."""
-    per = batch.groupBy("recu_le").agg(F.max("date_heure").alias("mx"))
-    w = Window.orderBy("recu_le").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("avant", F.max("mx").over(w)).drop("mx")
-    out = batch.join(per, "recu_le")
+    received before it): the larger of the batch's own strictly-earlier
+    maximum and what earlier batches carried over."""
+    out = batch.join(strictly_earlier_max(batch), "recu_le")
     if previous is None:
         return out.withColumnRenamed("avant", "filigrane")
     r_old, w_before_old, w_at_old = previous
