@@ -299,7 +299,7 @@ def update_jam_snapshot(spark: SparkSession, snapshot_path: str, all_facts: Data
     return spark.read.parquet(target_path)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- expected-result SQL (DuckDB) ----------------------------------------------
 
 STAGED_FACTS_SQL = """
 SELECT id_fait, id_temps, id_lieu, id_vehicule, id_evenement, id_capteur, volume_vehicules, vitesse_moyenne_kmh,

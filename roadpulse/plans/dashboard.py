@@ -286,7 +286,7 @@ def write_dashboard_json(spark: SparkSession, root: str, target: str) -> None:
         df.write.mode("overwrite").json(os.path.join(target, name), ignoreNullFields=False)
 
 
-# --- reference SQL (DuckDB), the expected result of each result set -----------
+# --- expected-result SQL (DuckDB) of each result set --------------------------
 
 GLOBAL_KPIS_SQL = f"""
 SELECT count(*) AS total_mesures, {mean_round('indice_congestion', 4, 3)} AS congestion_moyenne,

@@ -347,7 +347,7 @@ def mart_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB), the expected result of each mart -----------------
+# --- expected-result SQL (DuckDB) of each mart --------------------------------
 
 MART_ROADS_SQL = f"""
 SELECT l.axe_principal, l.quartier, l.arrondissement, count(*) AS nb_observations,

@@ -325,7 +325,7 @@ def monthly_change(spark: SparkSession, root: str, limit: int | None = 50) -> Da
 
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- expected-result SQL (DuckDB) ----------------------------------------------
 
 ROLLUP_TIME_SQL = f"""
 WITH {CALENDAR_CTE}

@@ -160,7 +160,7 @@ def readings_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- expected-result SQL (DuckDB) ----------------------------------------------
 
 LATE_READINGS_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT * FROM traffic_readings)

@@ -157,7 +157,7 @@ def stored_quality_report(spark: SparkSession, root: str, run_at: dt.datetime) -
                               os.path.join(warehouse_dir(spark), "rapports_qualite"), run_at, fail_on_error=False)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- expected-result SQL (DuckDB) ----------------------------------------------
 
 FACT_DUPLICATE_KEYS_SQL = """
 SELECT id_temps, id_lieu, id_vehicule, id_capteur, count(*) AS nb, min(id_fait) AS id_fait_min,

@@ -1,6 +1,6 @@
-"""Pieces of DuckDB SQL shared by the reference SQL of the queries.
+"""Pieces of DuckDB SQL shared by the expected-result SQL of the queries.
 
-The reference SQL states each query's expected result independently of the
+The expected-result SQL states each query's expected result independently of the
 Spark code (it joins a full generated calendar instead of deriving calendar
 attributes from slot keys, and rounds with integer arithmetic written out),
 so that the tests compare two separate formulations.

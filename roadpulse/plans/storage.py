@@ -131,7 +131,7 @@ def write_backfilled(spark: SparkSession, fact: DataFrame, target: str) -> DataF
     return spark.read.parquet(target)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- expected-result SQL (DuckDB) ----------------------------------------------
 
 FACT_PARTITION_RANGES_SQL = """
 WITH b AS (SELECT time_bucket(INTERVAL 7 DAY, ts, TIMESTAMP '1970-01-01') AS bucket_debut

@@ -22,7 +22,7 @@ LATE = dt.timedelta(hours=2)
 
 
 def _brute_hourly(rows):
-    """rows: readings as dicts; the contract's rules written out directly."""
+    """rows: readings as dicts; the feed's rules written out directly."""
     rows = [r for r in rows if r["date_heure"] <= r["recu_le"]]
     rows.sort(key=lambda r: r["recu_le"])
     kept, seen = [], set()
