@@ -49,6 +49,7 @@ def test_index_from_speed_and_missing_measures(spark):
 
 
 def test_lanes_names_and_districts(spark):
+    # Made-up street names and lane tags for the test.
     rows = [(["3", "2"], ["Ndokoti-Bassa"]), (["2.7"], ["Rue Joss"]), (["4;3"], ["Route Bonabéri"]),
             ([], ["Rue de l'Ambassade"]), (None, None), (["deux"], [])]
     df = spark.createDataFrame(rows, "lanes array<string>, name array<string>")
