@@ -50,18 +50,15 @@ def apply_session_config(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a shared file system; it is only
-    defaulted (to a fresh local folder) when unset, as in local tests.
+    On a cluster this names a shared file system. Only when it is unset is a
+    ``_checkpoints`` folder under the warehouse folder used instead, which is
+    shared wherever the warehouse is.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        import tempfile
-
-        configured = tempfile.mkdtemp(prefix="roadpulse-ckpt-")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(warehouse_dir(spark), "_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
