@@ -1,9 +1,12 @@
-"""Calendar attributes of a 5-minute slot, as Column expressions.
+"""Calendar attributes of a 5-minute slot.
 
 Every attribute of the calendar dimension is a pure function of the slot
 time, so queries derive them from ``id_temps`` instead of joining the
 calendar table: keeping only ids that are calendar slots gives exactly the
 rows an inner join with the calendar would keep, without the join.
+
+The expressions are written as Spark SQL text over a column name: one call
+to the JVM per attribute, which keeps plan construction cheap.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadpulse.functions.literals import literal_array, literal_map
+from roadpulse.functions.literals import sql_literal
 from roadpulse.rules import (
     DAY_BANDS,
     DAY_NAMES,
@@ -24,26 +27,36 @@ from roadpulse.rules import (
     CityRules,
 )
 
+CALENDAR_COLUMNS = (
+    "id_temps", "date_complete", "date_heure", "annee", "trimestre", "mois", "nom_mois",
+    "semaine_annee", "jour_mois", "jour_semaine", "nom_jour", "heure", "minute", "est_weekend",
+    "est_jour_ferie_cm", "nom_jour_ferie", "tranche_horaire", "est_heure_pointe", "saison_cameroun",
+)
+
 
 def _key_of(ts) -> int:
     return int(ts.strftime("%Y%m%d%H%M"))
 
 
-def slot_of_id_temps(id_temps: Column, rules: CityRules = DEFAULT_RULES) -> Column:
-    """Timestamp of an ``id_temps`` key (``yyyyMMddHHmm``), or null when the key
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def slot_sql(key: str, rules: CityRules = DEFAULT_RULES) -> str:
+    """SQL for the timestamp of an ``id_temps`` key column (``yyyyMMddHHmm``),
+    null when the key is not a calendar slot. ``try_make_timestamp_ntz`` is
+    strict: an impossible date or time (Feb 30, hour 24) gives null."""
+    k = f"CAST({_q(key)} AS BIGINT)"
+    lo, hi = _key_of(rules.calendar_start), _key_of(rules.calendar_end)
+    parts = ", ".join(f"CAST({k} div {d} % 100 AS INT)" for d in (1000000, 10000, 100))
+    return (f"CASE WHEN {k} BETWEEN {lo} AND {hi} AND {k} % 100 % {rules.slot_minutes} = 0 "
+            f"THEN try_make_timestamp_ntz(CAST({k} div 100000000 AS INT), {parts}, CAST({k} % 100 AS INT), 0) END")
+
+
+def slot_of_id_temps(key: str, rules: CityRules = DEFAULT_RULES) -> Column:
+    """Timestamp of the ``id_temps`` key column ``key``, or null when the key
     is not a slot of the calendar (bad date, off the 5-minute grid, out of range)."""
-    k = id_temps.cast("long")
-    year = F.call_function("div", k, F.lit(100000000))
-    month = F.call_function("div", k, F.lit(1000000)) % 100
-    day = F.call_function("div", k, F.lit(10000)) % 100
-    hour = F.call_function("div", k, F.lit(100)) % 100
-    minute = k % 100
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-    in_range = k.between(_key_of(rules.calendar_start), _key_of(rules.calendar_end))
-    on_grid = minute % rules.slot_minutes == 0
-    # try_make_timestamp_ntz is strict: an impossible date or time (Feb 30,
-    # hour 24, minute 60) gives null instead of rolling over.
-    return F.when(in_range & on_grid, ts)
+    return F.expr(slot_sql(key, rules))
 
 
 def id_temps_of(ts: Column) -> Column:
@@ -62,82 +75,59 @@ def is_calendar_slot(ts: Column, rules: CityRules = DEFAULT_RULES) -> Column:
     )
 
 
-def day_band(hour: Column) -> Column:
-    expr = None
-    for start, end, label in DAY_BANDS:
-        cond = (hour >= start) & (hour < end)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise(NIGHT_BAND)
-
+def _array(values) -> str:
+    return "array(" + ", ".join(sql_literal(v) for v in values) + ")"
 
-def is_peak(hour: Column) -> Column:
-    return day_band(hour).isin(*PEAK_BAND_LABELS)
 
+def _map(d: dict) -> str:
+    return "map(" + ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in d.items()) + ")"
 
-def season(month: Column) -> Column:
-    expr = None
-    for months, label in SEASONS:
-        cond = month.isin(*months)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
 
+def day_band_sql(hour: str) -> str:
+    whens = " ".join(f"WHEN {hour} >= {a} AND {hour} < {b} THEN {sql_literal(label)}" for a, b, label in DAY_BANDS)
+    return f"CASE {whens} ELSE {sql_literal(NIGHT_BAND)} END"
 
-def month_name(month: Column) -> Column:
-    return F.element_at(literal_array(MONTH_NAMES), month.cast("int"))
 
+def _peak_hours() -> list[int]:
+    return [h for a, b, label in DAY_BANDS if label in PEAK_BAND_LABELS for h in range(a, b)]
 
-def day_name(weekday: Column) -> Column:
-    return F.element_at(literal_array(DAY_NAMES), weekday.cast("int") + 1)
 
+def season_sql(month: str) -> str:
+    whens = " ".join(f"WHEN {month} IN ({', '.join(map(str, ms))}) THEN {sql_literal(label)}" for ms, label in SEASONS)
+    return f"CASE {whens} END"
 
-def holiday_name(ts: Column) -> Column:
-    return F.try_element_at(literal_map(HOLIDAYS), F.date_format(ts, "MM-dd"))
 
-
-def calendar_column(name: str, ts: Column) -> Column:
-    """One calendar attribute of a slot time (integer parts are smallint, as
-    the calendar dimension stores them)."""
-    if name == "id_temps":
-        return id_temps_of(ts)
-    if name == "date_complete":
-        return F.to_date(ts)
-    if name == "date_heure":
-        return ts
-    smallints = {
-        "annee": F.year, "trimestre": F.quarter, "mois": F.month, "semaine_annee": F.weekofyear,
-        "jour_mois": F.dayofmonth, "jour_semaine": F.weekday, "heure": F.hour, "minute": F.minute,
+def calendar_sql(name: str, ts: str) -> str:
+    """SQL of one calendar attribute of the slot-time column ``ts`` (integer
+    parts are smallint, as the calendar dimension stores them)."""
+    t = _q(ts)
+    exprs = {
+        "id_temps": f"CAST(date_format({t}, 'yyyyMMddHHmm') AS BIGINT)",
+        "date_complete": f"to_date({t})",
+        "date_heure": t,
+        "annee": f"CAST(year({t}) AS SMALLINT)",
+        "trimestre": f"CAST(quarter({t}) AS SMALLINT)",
+        "mois": f"CAST(month({t}) AS SMALLINT)",
+        "semaine_annee": f"CAST(weekofyear({t}) AS SMALLINT)",
+        "jour_mois": f"CAST(dayofmonth({t}) AS SMALLINT)",
+        "jour_semaine": f"CAST(weekday({t}) AS SMALLINT)",
+        "heure": f"CAST(hour({t}) AS SMALLINT)",
+        "minute": f"CAST(minute({t}) AS SMALLINT)",
+        "nom_mois": f"element_at({_array(MONTH_NAMES)}, month({t}))",
+        "nom_jour": f"element_at({_array(DAY_NAMES)}, weekday({t}) + 1)",
+        "est_weekend": f"weekday({t}) >= 5",
+        "est_jour_ferie_cm": f"try_element_at({_map(HOLIDAYS)}, date_format({t}, 'MM-dd')) IS NOT NULL",
+        "nom_jour_ferie": f"try_element_at({_map(HOLIDAYS)}, date_format({t}, 'MM-dd'))",
+        "tranche_horaire": day_band_sql(f"hour({t})"),
+        "est_heure_pointe": f"hour({t}) IN ({', '.join(map(str, _peak_hours()))})",
+        "saison_cameroun": season_sql(f"month({t})"),
     }
-    if name in smallints:
-        return smallints[name](ts).cast("smallint")
-    if name == "nom_mois":
-        return month_name(F.month(ts))
-    if name == "nom_jour":
-        return day_name(F.weekday(ts))
-    if name == "est_weekend":
-        return F.weekday(ts) >= 5
-    if name == "est_jour_ferie_cm":
-        return holiday_name(ts).isNotNull()
-    if name == "nom_jour_ferie":
-        return holiday_name(ts)
-    if name == "tranche_horaire":
-        return day_band(F.hour(ts))
-    if name == "est_heure_pointe":
-        return is_peak(F.hour(ts))
-    if name == "saison_cameroun":
-        return season(F.month(ts))
-    raise KeyError(name)
-
-
-def calendar_columns(ts: Column, names=None) -> dict[str, Column]:
-    """Calendar attributes of a slot time, keyed by column name."""
-    return {n: calendar_column(n, ts) for n in (names or CALENDAR_COLUMNS)}
+    return exprs[name]
 
 
-CALENDAR_COLUMNS = (
-    "id_temps", "date_complete", "date_heure", "annee", "trimestre", "mois", "nom_mois",
-    "semaine_annee", "jour_mois", "jour_semaine", "nom_jour", "heure", "minute", "est_weekend",
-    "est_jour_ferie_cm", "nom_jour_ferie", "tranche_horaire", "est_heure_pointe", "saison_cameroun",
-)
+def calendar_columns(ts: str, names=None) -> dict[str, Column]:
+    """Calendar attributes of the slot-time column ``ts``, keyed by name."""
+    return {n: F.expr(calendar_sql(n, ts)) for n in (names or CALENDAR_COLUMNS)}
 
 
 def time_category(is_peak_col: Column, is_weekend: Column) -> Column:

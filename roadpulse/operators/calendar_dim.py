@@ -18,6 +18,6 @@ def calendar_dimension(spark: SparkSession, rules: CityRules = DEFAULT_RULES,
     n = int((rules.calendar_end - rules.calendar_start).total_seconds() // step) + 1
     first = F.lit(rules.calendar_start)
     ts = F.timestamp_add("SECOND", F.col("id") * step, first).cast("timestamp_ntz")
-    cal = calendar_columns(F.col("slot"))
+    cal = calendar_columns("slot")
     out = spark.range(n).select(ts.alias("slot")).select(*[cal[c].alias(c) for c in CALENDAR_COLUMNS])
     return out.withColumn("date_creation", F.lit(created_at).cast("timestamp_ntz"))

@@ -41,7 +41,7 @@ def partition_ranges(fact: DataFrame, days: int = BUCKET_DAYS) -> DataFrame:
 def backfilled_ts(fact: DataFrame, rules: CityRules = DEFAULT_RULES) -> DataFrame:
     """Facts with ``ts`` set to the time of their ``id_temps`` slot where that
     is a calendar slot; ``ts_avant`` and ``modifie`` record the change."""
-    slot = slot_of_id_temps(F.col("id_temps"), rules)
+    slot = slot_of_id_temps("id_temps", rules)
     new_ts = F.coalesce(slot, F.col("ts"))
     return fact.withColumn("ts_avant", F.col("ts")).withColumn("ts", new_ts) \
         .withColumn("modifie", ~F.col("ts").eqNullSafe(F.col("ts_avant")))

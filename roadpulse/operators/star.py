@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 
 from roadpulse.functions.calendar import calendar_columns, slot_of_id_temps
 from roadpulse.functions.literals import literal_map
-from roadpulse.functions.numeric import exact_mean, exact_mean_rounded
 from roadpulse.rules import DEFAULT_RULES, EVENT_SEEDS, SENSOR_SEEDS, VEHICLE_SEEDS, CityRules
 
 # Decimal scale of each stored fact measure.
@@ -33,8 +32,8 @@ def with_calendar(fact: DataFrame, columns: Iterable[str], id_col: str = "id_tem
     """Facts whose ``id_temps`` is a calendar slot, with the named calendar
     attributes added; the same rows as an inner join with the calendar
     dimension, computed in the same stage as the scan (no join, no shuffle)."""
-    slot = slot_of_id_temps(F.col(id_col), rules)
-    cal = calendar_columns(F.col("__slot"), list(columns))
+    slot = slot_of_id_temps(id_col, rules)
+    cal = calendar_columns("__slot", list(columns))
     out = fact.withColumn("__slot", slot).where(F.col("__slot").isNotNull())
     return out.select("*", *[cal[c].alias(c) for c in cal]).drop("__slot")
 
@@ -111,18 +110,26 @@ def seed_sensors(spark: SparkSession) -> DataFrame:
 def mean_parts(column: str, alias: str | None = None) -> list[Column]:
     """Sum and non-null count of a column, to compute an exact mean later."""
     a = alias or column
-    return [F.sum(column).alias(f"{a}__s"), F.count(column).alias(f"{a}__n")]
+    return [F.expr(f"sum(`{column}`) AS `{a}__s`"), F.expr(f"count(`{column}`) AS `{a}__n`")]
 
 
 def mean_rounded(column: str, places: int, alias: str | None = None) -> Column:
-    """Exact mean of a decimal fact measure rounded half away from zero."""
+    """Exact mean of a decimal fact measure rounded half away from zero:
+    from the sum in units of the column's scale and the count, with integer
+    division, ``floor((2 |S| 10^p + N) / 2N)`` signed like ``S``."""
     a = alias or column
-    return exact_mean_rounded(F.col(f"{a}__s"), F.col(f"{a}__n"), MEASURE_SCALE[column], places)
+    scale = MEASURE_SCALE[column]
+    units = f"CAST(`{a}__s` * {10 ** scale} AS DECIMAL(38,0))"
+    den = f"(CAST(`{a}__n` AS DECIMAL(38,0)) * CAST({10 ** scale} AS DECIMAL(38,0)))"
+    q = f"((abs({units}) * CAST({2 * 10 ** places} AS DECIMAL(38,0)) + {den}) div ({den} * CAST(2 AS DECIMAL(38,0))))"
+    return F.expr(f"CASE WHEN `{a}__n` > 0 THEN CAST(CASE WHEN {units} < 0 THEN -{q} ELSE {q} END AS DOUBLE) "
+                  f"/ {float(10 ** places)} END")
 
 
 def mean_unrounded(column: str, alias: str | None = None) -> Column:
+    """Unrounded mean as a double: the exact sum divided by the count."""
     a = alias or column
-    return exact_mean(F.col(f"{a}__s"), F.col(f"{a}__n"))
+    return F.expr(f"CASE WHEN `{a}__n` > 0 THEN CAST(`{a}__s` AS DOUBLE) / CAST(`{a}__n` AS DOUBLE) END")
 
 
 def count_where(cond: Column) -> Column:
@@ -137,7 +144,7 @@ def round_decimal(column: str, places: int) -> Column:
 def merge_parts(column: str, alias: str | None = None) -> list[Column]:
     """Second-stage merge of :func:`mean_parts` sums and counts."""
     a = alias or column
-    return [F.sum(f"{a}__s").alias(f"{a}__s"), F.sum(f"{a}__n").alias(f"{a}__n")]
+    return [F.expr(f"sum(`{a}__s`) AS `{a}__s`"), F.expr(f"sum(`{a}__n`) AS `{a}__n`")]
 
 
 def per_place(fact: DataFrame, places: DataFrame, keys: Iterable[str], place_columns: Iterable[str],

@@ -50,7 +50,7 @@ def mart_hourly_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
     calendar attributes work on aggregates, and the dominant service level
     is picked from per-level counts (ties to the smallest text).
     """
-    slot = slot_of_id_temps(F.col("id_temps"))
+    slot = slot_of_id_temps("id_temps")
     f = fact.select("id_lieu", slot.alias("slot"), "vitesse_moyenne_kmh", "indice_congestion",
                     "volume_vehicules", "longueur_bouchon_km", "delai_supplementaire_min", "niveau_service",
                     "flag_incident").where(F.col("slot").isNotNull())
@@ -87,7 +87,7 @@ def mart_hourly_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
         F.sum("inc").alias("nb_incidents"),
         F.min(level_rank).alias("dominant"),
     )
-    cal = calendar_columns(F.col("h"), HOURLY_CALENDAR)
+    cal = calendar_columns("h", HOURLY_CALENDAR)
     return g.select(
         cal["date_complete"].alias("date_complete"),
         cal["annee"].cast("int").alias("annee"), cal["mois"].cast("int").alias("mois"),

@@ -66,7 +66,7 @@ def fact_orphan_keys_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
     f = fact.select("id_temps", "id_lieu", "id_vehicule", "id_evenement", "id_capteur", "id_trajet") \
         .join(known_place, "id_lieu", "left")
     row = f.agg(
-        F.count_if(F.col("id_temps").isNotNull() & slot_of_id_temps(F.col("id_temps")).isNull()).alias("id_temps"),
+        F.count_if(F.col("id_temps").isNotNull() & slot_of_id_temps("id_temps").isNull()).alias("id_temps"),
         F.count_if(F.col("id_lieu").isNotNull() & F.col("__p").isNull()).alias("id_lieu"),
         F.count_if(~F.col("id_vehicule").between(1, len(VEHICLE_SEEDS))).alias("id_vehicule"),
         F.count_if(~is_seeded_event(F.col("id_evenement"))).alias("id_evenement"),

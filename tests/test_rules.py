@@ -65,9 +65,9 @@ def test_lanes_names_and_districts(spark):
 def test_calendar_slot_keys(spark):
     keys = [(202401150730,), (202401150732,), (202402300000,), (202301010000,), (202112312355,), (None,)]
     df = spark.createDataFrame(keys, "k long")
-    slots = [r[0] for r in df.select(slot_of_id_temps(F.col("k"))).collect()]
+    slots = [r[0] for r in df.select(slot_of_id_temps("k")).collect()]
     assert slots == [dt.datetime(2024, 1, 15, 7, 30), None, None, dt.datetime(2023, 1, 1), None, None]
-    cal = calendar_columns(F.col("t"))
+    cal = calendar_columns("t")
     t = spark.createDataFrame([(dt.datetime(2024, 1, 15, 7, 30),), (dt.datetime(2023, 1, 1, 9, 0),),
                                (dt.datetime(2023, 1, 1, 20, 0),)], "t timestamp_ntz")
     r = t.select(*[cal[c].alias(c) for c in cal]).collect()
