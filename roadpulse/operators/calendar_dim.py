@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.calendar import CALENDAR_COLUMNS, calendar_columns
+from roadpulse.functions.calendar import CALENDAR_COLUMNS, calendar_columns, time_category
 from roadpulse.rules import DEFAULT_RULES, CityRules
 
 
@@ -21,3 +21,10 @@ def calendar_dimension(spark: SparkSession, rules: CityRules = DEFAULT_RULES,
     cal = calendar_columns("slot")
     out = spark.range(n).select(ts.alias("slot")).select(*[cal[c].alias(c) for c in CALENDAR_COLUMNS])
     return out.withColumn("date_creation", F.lit(created_at).cast("timestamp_ntz"))
+
+
+def calendar_enriched(calendar: DataFrame) -> DataFrame:
+    """The calendar for analysts: without week number and creation time,
+    with the peak/off-peak by weekday/weekend category of each slot."""
+    out = calendar.drop("semaine_annee", "date_creation")
+    return out.withColumn("categorie_temporelle", time_category(F.col("est_heure_pointe"), F.col("est_weekend")))
