@@ -67,9 +67,11 @@ def weather_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_profile(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Usable readings by service level, with the overall figures."""
-    readings = RD.distinct_readings(tables.traffic_readings(spark, root))
-    m = RD.reading_measures_frame(readings, _places_after_load(spark, root, as_of))
-    r = m.join(readings.select("id_lecture", "volume_vehicules"), "id_lecture")
+    # Measured readings keep their feed columns, so the volume comes along
+    # without joining the feed again.
+    readings = RD.distinct_readings(tables.traffic_readings(spark, root)).select(
+        "id_lecture", "code_segment", "volume_vehicules", "indice_congestion", "vitesse_moyenne_kmh")
+    r = RD.measured(RD.with_place(readings, _places_after_load(spark, root, as_of)))
     total = r.agg(
         F.count(F.lit(1)).alias("n_total"),
         F.count_distinct("id_lieu").alias("nb_segments"),
