@@ -67,9 +67,14 @@ class StreamFactLoad:
         spark = self.spark
         id_base, bound, r_old = self._meta(batch_id)
         classified = RD.classify(batch, self.places).persist()
+        # The batch's time span bounds every comparison with earlier output:
+        # a re-sent reading has the same date_heure, a fact the same slot, so
+        # earlier files outside the span are skipped by their min/max stats.
+        span = batch.agg(F.min("date_heure").alias("lo"), F.max("date_heure").alias("hi")).first()
         rejects = RD.rejects_frame(classified)
         earlier_rejects = self.quarantine.all(batch_id)
-        if earlier_rejects is not None:
+        if earlier_rejects is not None and span["lo"] is not None:
+            earlier_rejects = earlier_rejects.where(F.col("date_heure").between(span["lo"], span["hi"]))
             rejects = rejects.join(earlier_rejects.select("id_lecture"), "id_lecture", "left_anti")
         self.quarantine.write(rejects, batch_id)
 
@@ -82,6 +87,9 @@ class StreamFactLoad:
         emitted = self.facts.all(batch_id)
         if emitted is not None:
             done = done.unionByName(emitted.select("id_temps", "id_lieu"))
+        keys = chosen.agg(F.min("id_temps").alias("lo"), F.max("id_temps").alias("hi")).first()
+        if keys["lo"] is not None:
+            done = done.where(F.col("id_temps").between(keys["lo"], keys["hi"]))
         chosen = chosen.join(done, ["id_temps", "id_lieu"], "left_anti").persist()
 
         r_batch = batch.agg(F.max("recu_le")).first()[0]
