@@ -48,7 +48,7 @@ def lane_capacity(road_type_col: Column, rules: CityRules = DEFAULT_RULES) -> Co
 
 def road_capacity(road_type_col: Column, lanes_col: Column, rules: CityRules = DEFAULT_RULES) -> Column:
     """Vehicles per hour: per-lane capacity of the type times the lanes."""
-    return (lane_capacity(road_type_col, rules) * lanes_col).cast("int")
+    return (lane_capacity(road_type_col, rules).cast("long") * lanes_col.cast("long")).try_cast("int")
 
 
 def free_flow_speed(road_type_col: Column, rules: CityRules = DEFAULT_RULES) -> Column:
