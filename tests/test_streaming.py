@@ -21,8 +21,8 @@ from roadpulse.streaming.load import STREAM_FACT_COLUMNS, StreamFactLoad
 LATE = dt.timedelta(hours=2)
 
 
-def _brute_hourly(rows):
-    """rows: readings as dicts; the feed's rules written out directly."""
+def _brute_kept(rows):
+    """rows: readings as dicts; the feed's keep rules written out directly."""
     rows = [r for r in rows if r["date_heure"] <= r["recu_le"]]
     rows.sort(key=lambda r: r["recu_le"])
     kept, seen = [], set()
@@ -40,8 +40,12 @@ def _brute_hourly(rows):
         top = max(r["date_heure"] for r in rows[i:j])
         best_before = top if best_before is None else max(best_before, top)
         i = j
+    return kept
+
+
+def _brute_hourly(rows):
     out = defaultdict(lambda: [0, 0, 0, 0.0, 0, 0])
-    for r in kept:
+    for r in _brute_kept(rows):
         k = (r["code_segment"], r["date_heure"].replace(minute=0, second=0, microsecond=0))
         a = out[k]
         a[0] += 1
@@ -101,6 +105,22 @@ def test_hourly_monitor_matches_rules(spark, sf0001):
     _same(got, _brute_hourly(rows))
 
 
+def test_saturation_alerts_match_rules(spark, sf001):
+    got = {(r.code_segment, r.debut): (r.nb_lectures, r.indice_moyen)
+           for r in monitors.streaming_saturation_alerts(spark, sf001).collect()}
+    index = {r.id_lecture: r.indice_congestion for r in loads.reading_measures(spark, sf001).collect()}
+    windows = defaultdict(list)
+    for r in _brute_kept([r.asDict() for r in tables.traffic_readings(spark, sf001).collect()]):
+        if r["id_lecture"] in index:
+            t = r["date_heure"]
+            start = t.replace(minute=t.minute - t.minute % 15, second=0, microsecond=0)
+            windows[(r["code_segment"], start)].append(index[r["id_lecture"]])
+    exp = {k: (len(v), sum(v) / len(v)) for k, v in windows.items() if sum(v) / len(v) >= 2.5}
+    assert set(got) == set(exp)
+    for k in exp:
+        assert got[k][0] == exp[k][0] and abs(got[k][1] - exp[k][1]) < 1e-9
+
+
 def test_hourly_monitor_in_batches_with_restart(spark, sf0001, scratch_dir):
     parts = _split_feed(spark, sf0001, os.path.join(scratch_dir, "src"), 4)
     feed_dir = os.path.join(scratch_dir, "feed")
