@@ -20,8 +20,11 @@ MEASURE_COLUMNS = (
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per ``id_lecture``; re-sent readings repeat whole rows."""
-    return readings.dropDuplicates(["id_lecture"])
+    """One row per ``id_lecture``. Re-sent readings repeat whole rows, so a
+    whole-row distinct removes them: a hash aggregation on the row with
+    map-side de-duplication, where de-duplicating on the id alone would
+    keep an arbitrary row per id with a sort-based aggregation."""
+    return readings.distinct()
 
 
 def slot_of(date_heure) -> F.Column:
