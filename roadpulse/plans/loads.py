@@ -28,7 +28,6 @@ from roadpulse.operators.partitions import bucket_start
 from roadpulse.operators.segments import SEGMENT_COLUMNS, critical_segments, road_segments
 from roadpulse.operators.weather import WEATHER_HOUR_COLUMNS, error_responses, weather_hours
 from roadpulse.rules import DEFAULT_RULES, CityRules
-from roadpulse.session import warehouse_dir
 from roadpulse.sources import tables
 
 # Extraction and validity date used when a load is not given one, so that
