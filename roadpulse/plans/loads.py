@@ -27,6 +27,7 @@ from roadpulse.operators.calendar_dim import calendar_dimension
 from roadpulse.operators.partitions import bucket_start
 from roadpulse.operators.segments import SEGMENT_COLUMNS, critical_segments, road_segments
 from roadpulse.operators.weather import WEATHER_HOUR_COLUMNS, error_responses, weather_hours
+from roadpulse.plans.sqlparts import CURRENT_PLACES_CTE, SEGMENTS_CTE, critical_sql
 from roadpulse.rules import DEFAULT_RULES, CityRules
 from roadpulse.sources import tables
 
@@ -210,3 +211,44 @@ def load_facts(spark: SparkSession, readings: DataFrame, warehouse: str, batch_i
               "rejetees": counts["rejetees"], "faits_ajoutes": appended}
     spark.createDataFrame([report]).write.mode("append").parquet(os.path.join(warehouse, "rapports_chargement"))
     return report
+
+
+# --- expected-result SQL (DuckDB) ----------------------------------------------
+
+def _re(expr: str, places: int) -> str:
+    """Round half to even on the scaled double, as the measures are rounded."""
+    return f"(round_even(({expr}) * {10 ** places}, 0) / {10 ** places})"
+
+
+READING_MEASURES_SQL = f"""
+WITH {SEGMENTS_CTE}, {CURRENT_PLACES_CTE},
+r AS (
+  SELECT DISTINCT d.id_lecture, d.volume_vehicules, d.indice_congestion AS i_in, d.vitesse_moyenne_kmh AS s_in,
+         c.id_lieu, CAST(c.longueur_km AS DOUBLE) AS km,
+         CAST(CASE c.type_route WHEN 'Voie rapide' THEN 70 WHEN 'Avenue principale' THEN 50
+              WHEN 'Rue secondaire' THEN 30 WHEN 'Piste' THEN 20 ELSE 40 END AS DOUBLE) AS free
+  FROM traffic_readings d JOIN cur c ON d.code_segment = c.code_segment
+  WHERE coalesce(d.indice_congestion > 0 OR d.vitesse_moyenne_kmh > 0, FALSE)
+),
+a AS (SELECT *, {_re("CASE WHEN i_in > 0 THEN i_in ELSE free / s_in END", 4)} AS idx FROM r),
+b AS (SELECT *, {_re("greatest(2.0, free / idx)", 2)} AS spd, {_re("km / free * 60", 2)} AS ref FROM a),
+c2 AS (SELECT *, {_re("km / spd * 60", 2)} AS trav FROM b)
+SELECT id_lecture, id_lieu, free AS vitesse_libre_kmh, idx AS indice_congestion, spd AS vitesse_moyenne_kmh,
+       CASE WHEN volume_vehicules IS NOT NULL THEN {_re("volume_vehicules / greatest(km, 0.1)", 3)} END
+         AS densite_vehicules_km,
+       ref AS temps_reference_min, trav AS temps_parcours_min,
+       {_re("greatest(0.0, trav - ref)", 2)} AS delai_supplementaire_min,
+       {_re("greatest(0.0, idx - 2) / 2 * km", 3)} AS longueur_bouchon_km,
+       CASE WHEN idx < 1.11 THEN 'A' WHEN idx < 1.43 THEN 'B' WHEN idx < 2.0 THEN 'C' WHEN idx < 2.5 THEN 'D'
+            WHEN idx < 4.0 THEN 'E' ELSE 'F' END AS niveau_service
+FROM c2
+"""
+
+SEGMENT_ATTRIBUTES_SQL = f"""
+WITH {SEGMENTS_CTE}
+SELECT code_segment, nom_segment, type_route, longueur_km, nombre_voies,
+       CAST(nombre_voies * CASE type_route WHEN 'Voie rapide' THEN 2000 WHEN 'Avenue principale' THEN 1500
+            WHEN 'Rue secondaire' THEN 800 WHEN 'Piste' THEN 400 ELSE 800 END AS INTEGER) AS capacite_vehicules_h,
+       {critical_sql('nom_segment')} AS est_axe_critique
+FROM seg
+"""

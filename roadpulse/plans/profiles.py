@@ -14,6 +14,7 @@ from roadpulse.operators import readings as RD
 from roadpulse.operators.segments import road_segments
 from roadpulse.operators.weather import weather_hours
 from roadpulse.plans.loads import DEFAULT_AS_OF, _places_after_load
+from roadpulse.plans.sqlparts import SEGMENTS_CTE, critical_sql
 from roadpulse.rules import DEFAULT_RULES
 from roadpulse.sources import tables
 
@@ -201,3 +202,21 @@ UNION ALL SELECT 'indice_zero', count(*) FROM d WHERE indice_congestion = 0
 UNION ALL SELECT 'vitesse_zero', count(*) FROM d WHERE vitesse_moyenne_kmh = 0
 UNION ALL SELECT 'retard_1h', count(*) FROM d WHERE recu_le > date_heure + INTERVAL 1 HOUR
 """
+
+NETWORK_PROFILE_SQL = f"""
+WITH {SEGMENTS_CTE}
+SELECT count(*) AS nb_segments, count(*) FILTER (WHERE type_route = 'Voie rapide') AS nb_voie_rapide,
+       count(*) FILTER (WHERE type_route = 'Avenue principale') AS nb_avenue_principale,
+       count(*) FILTER (WHERE type_route = 'Rue secondaire') AS nb_rue_secondaire,
+       count(*) FILTER (WHERE {critical_sql('nom_segment')}) AS nb_critiques,
+       CAST(round(sum(CAST(longueur_km AS DECIMAL(38,9))), 1) AS DOUBLE) AS km_total
+FROM seg
+"""
+
+LONGEST_CRITICAL_SEGMENTS_SQL = f"""
+WITH {SEGMENTS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY longueur_km DESC, code_segment) AS INTEGER) AS rang, code_segment,
+       nom_segment, type_route, longueur_km
+FROM seg WHERE {critical_sql('nom_segment')}
+ORDER BY longueur_km DESC, code_segment LIMIT 20
+"""

@@ -8,7 +8,7 @@ so that the tests compare two separate formulations.
 
 from __future__ import annotations
 
-from roadpulse.rules import DAY_NAMES, HOLIDAYS, MONTH_NAMES
+from roadpulse.rules import CRITICAL_KEYWORDS, DAY_NAMES, HOLIDAYS, MONTH_NAMES
 
 _months = ", ".join(f"'{m}'" for m in MONTH_NAMES)
 _days = ", ".join(f"'{d}'" for d in DAY_NAMES)
@@ -64,3 +64,45 @@ def pct_round(part: str, whole: str, places: int) -> str:
 
 def mean_double(col: str) -> str:
     return f"CAST(sum({col}) AS DOUBLE) / count({col})"
+
+
+def _kw_test(col: str, words) -> str:
+    return " OR ".join(f"contains(lower({col}), '{w}')" for w in words)
+
+
+# One row per distinct exported edge with the segment attributes.
+SEGMENTS_CTE = f"""seg AS (
+  SELECT 'OSM_' || CAST(u AS VARCHAR) || '_' || CAST(v AS VARCHAR) || '_' || CAST(key AS VARCHAR) AS code_segment,
+         coalesce(name[1], 'Segment sans nom') AS nom_segment,
+         CASE highway[1] WHEN 'motorway' THEN 'Voie rapide' WHEN 'trunk' THEN 'Voie rapide'
+              WHEN 'primary' THEN 'Avenue principale' WHEN 'secondary' THEN 'Avenue principale'
+              WHEN 'service' THEN 'Piste' ELSE 'Rue secondaire' END AS type_route,
+         length / 1000 AS longueur_km,
+         coalesce(TRY_CAST(trunc(TRY_CAST(lanes[1] AS DOUBLE)) AS INTEGER), 2) AS nombre_voies,
+         u, v, key
+  FROM (SELECT DISTINCT ON (u, v, key) * FROM road_edges)
+)"""
+
+
+def critical_sql(col: str) -> str:
+    return f"coalesce({_kw_test(col, CRITICAL_KEYWORDS)}, FALSE)"
+
+
+# The place dimension after inserting the codes it lacks, then the current
+# place of each code (active row with the highest id).
+CURRENT_PLACES_CTE = """known AS (SELECT DISTINCT code_segment FROM dim_lieu),
+base AS (SELECT coalesce(max(id_lieu), 0) AS m FROM dim_lieu),
+added AS (
+  SELECT (SELECT m FROM base) + row_number() OVER (ORDER BY s.code_segment) AS id_lieu, s.code_segment,
+         s.type_route, CAST(round(s.longueur_km, 3) AS DECIMAL(8,3)) AS longueur_km, TRUE AS est_actif
+  FROM seg s WHERE s.code_segment NOT IN (SELECT code_segment FROM known)
+),
+allp AS (
+  SELECT id_lieu, code_segment, type_route, longueur_km, est_actif FROM dim_lieu
+  UNION ALL SELECT * FROM added
+),
+cur AS (
+  SELECT code_segment, arg_max(id_lieu, id_lieu) AS id_lieu, arg_max(type_route, id_lieu) AS type_route,
+         arg_max(longueur_km, id_lieu) AS longueur_km
+  FROM allp WHERE est_actif GROUP BY code_segment
+)"""
