@@ -252,3 +252,56 @@ SELECT code_segment, nom_segment, type_route, longueur_km, nombre_voies,
        {critical_sql('nom_segment')} AS est_axe_critique
 FROM seg
 """
+
+_HOURLY_JSON_TYPE = ('{"time":["VARCHAR"],"temperature_2m":["DOUBLE"],"precipitation":["DOUBLE"],"rain":["DOUBLE"],'
+                     '"relative_humidity_2m":["DOUBLE"],"windspeed_10m":["DOUBLE"],"weathercode":["DOUBLE"],'
+                     '"visibility":["DOUBLE"],"cloudcover":["DOUBLE"]}')
+
+WEATHER_HOURS_LOAD_SQL = f"""
+WITH p AS (
+  SELECT id_reponse, recu_le, from_json(json_extract(payload, '$.hourly'), '{_HOURLY_JSON_TYPE}') AS h
+  FROM weather_payloads WHERE json_extract(payload, '$.hourly') IS NOT NULL
+),
+e AS (
+  SELECT id_reponse, recu_le, unnest(h.time) AS t, unnest(h.temperature_2m) AS temperature_c,
+         unnest(h.precipitation) AS precipitation_mm, unnest(h.rain) AS pluie_mm,
+         unnest(h.relative_humidity_2m) AS humidite, unnest(h.windspeed_10m) AS vent_kmh,
+         unnest(h.weathercode) AS code, unnest(h.visibility) AS visibilite_m, unnest(h.cloudcover) AS nuages
+  FROM p
+),
+k AS (
+  SELECT *, strptime(t, '%Y-%m-%dT%H:%M') AS date_heure,
+         row_number() OVER (PARTITION BY strptime(t, '%Y-%m-%dT%H:%M') ORDER BY recu_le DESC, id_reponse DESC) AS r
+  FROM e WHERE t IS NOT NULL
+),
+w AS (
+  SELECT date_heure, temperature_c, precipitation_mm, pluie_mm, CAST(humidite AS INTEGER) AS humidite_pct, vent_kmh,
+         CAST(code AS INTEGER) AS code_meteo_wmo, visibilite_m, CAST(nuages AS INTEGER) AS couverture_nuages_pct,
+         CASE WHEN coalesce(pluie_mm, 0) > 10 OR coalesce(code, 0) >= 95 THEN 'Orage'
+              WHEN coalesce(pluie_mm, 0) > 2.5 THEN 'Pluie forte'
+              WHEN coalesce(pluie_mm, 0) > 0.1 THEN 'Pluie legere'
+              WHEN coalesce(code, 0) IN (1, 2, 3) THEN 'Nuageux' ELSE 'Ensoleille' END AS condition_meteo
+  FROM k WHERE r = 1
+)
+SELECT *, CASE condition_meteo WHEN 'Orage' THEN 2.0 WHEN 'Pluie forte' THEN 1.6 WHEN 'Pluie legere' THEN 1.2
+              ELSE 1.0 END AS coefficient_impact_trafic,
+       year(date_heure) AS annee, month(date_heure) AS mois, day(date_heure) AS jour, hour(date_heure) AS heure,
+       isodow(date_heure) - 1 AS jour_semaine
+FROM w
+"""
+
+READING_REJECTS_SQL = f"""
+WITH {SEGMENTS_CTE}, {CURRENT_PLACES_CTE},
+d AS (SELECT DISTINCT * FROM traffic_readings),
+k AS (
+  SELECT d.id_lecture, d.code_segment, d.date_heure,
+         CASE WHEN NOT (date_trunc('minute', d.date_heure) BETWEEN TIMESTAMP '2022-01-01 00:00:00'
+                                                               AND TIMESTAMP '2026-12-31 23:55:00'
+                        AND minute(d.date_heure) % 5 = 0) THEN 'temps'
+              WHEN c.id_lieu IS NULL THEN 'lieu'
+              WHEN NOT coalesce(d.indice_congestion > 0 OR d.vitesse_moyenne_kmh > 0, FALSE) THEN 'mesure'
+              WHEN d.volume_vehicules IS NULL OR d.volume_vehicules < 0 THEN 'volume' END AS raison
+  FROM d LEFT JOIN cur c ON d.code_segment = c.code_segment
+)
+SELECT * FROM k WHERE raison IS NOT NULL
+"""
