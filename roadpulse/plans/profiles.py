@@ -13,8 +13,8 @@ from roadpulse.functions.numeric import percent_rounded
 from roadpulse.operators import readings as RD
 from roadpulse.operators.segments import road_segments
 from roadpulse.operators.weather import weather_hours
-from roadpulse.plans.loads import DEFAULT_AS_OF, _places_after_load
-from roadpulse.plans.sqlparts import SEGMENTS_CTE, critical_sql
+from roadpulse.plans.loads import DEFAULT_AS_OF, READING_MEASURES_SQL, WEATHER_HOURS_LOAD_SQL, _places_after_load
+from roadpulse.plans.sqlparts import SEGMENTS_CTE, critical_sql, pct_round
 from roadpulse.rules import DEFAULT_RULES
 from roadpulse.sources import tables
 
@@ -220,3 +220,25 @@ SELECT CAST(row_number() OVER (ORDER BY longueur_km DESC, code_segment) AS INTEG
 FROM seg WHERE {critical_sql('nom_segment')}
 ORDER BY longueur_km DESC, code_segment LIMIT 20
 """
+
+TRAFFIC_PROFILE_SQL = f"""
+WITH m AS ({READING_MEASURES_SQL}),
+r AS (SELECT m.*, d.volume_vehicules FROM m JOIN (SELECT DISTINCT id_lecture, volume_vehicules FROM traffic_readings) d
+      ON m.id_lecture = d.id_lecture),
+t AS (SELECT count(*) AS n_total, count(DISTINCT id_lieu) AS nb_segments, round(avg(volume_vehicules), 1) AS volume_moy,
+             round(avg(vitesse_moyenne_kmh), 1) AS vitesse_moy, round(avg(indice_congestion), 2) AS indice_moy FROM r)
+SELECT r.niveau_service, count(*) AS nb, {pct_round('count(*)', 'any_value(t.n_total)', 1)} AS part_pct,
+       any_value(t.n_total) AS n_total, any_value(t.nb_segments) AS nb_segments, any_value(t.volume_moy) AS volume_moy,
+       any_value(t.vitesse_moy) AS vitesse_moy, any_value(t.indice_moy) AS indice_moy
+FROM r, t GROUP BY r.niveau_service
+"""
+
+WEATHER_PROFILE_SQL = f"""
+WITH h AS ({WEATHER_HOURS_LOAD_SQL}),
+t AS (SELECT count(*) AS n_total, round(avg(temperature_c), 1) AS temperature_moy,
+             round(sum(precipitation_mm), 0) AS precipitation_totale FROM h)
+SELECT h.condition_meteo, count(*) AS nb_heures, {pct_round('count(*)', 'any_value(t.n_total)', 1)} AS part_pct,
+       any_value(t.n_total) AS n_total, any_value(t.temperature_moy) AS temperature_moy,
+       any_value(t.precipitation_totale) AS precipitation_totale
+FROM h, t GROUP BY h.condition_meteo
+"""
