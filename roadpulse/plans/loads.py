@@ -27,7 +27,7 @@ from roadpulse.operators.calendar_dim import calendar_dimension
 from roadpulse.operators.partitions import bucket_start
 from roadpulse.operators.segments import SEGMENT_COLUMNS, critical_segments, road_segments
 from roadpulse.operators.weather import WEATHER_HOUR_COLUMNS, error_responses, weather_hours
-from roadpulse.plans.sqlparts import CURRENT_PLACES_CTE, SEGMENTS_CTE, critical_sql
+from roadpulse.plans.sqlparts import CURRENT_PLACES_CTE, SEGMENTS_CTE, borough_sql, critical_sql, district_sql
 from roadpulse.rules import DEFAULT_RULES, CityRules
 from roadpulse.sources import tables
 
@@ -305,3 +305,15 @@ k AS (
 )
 SELECT * FROM k WHERE raison IS NOT NULL
 """
+
+PLACE_DIMENSION_LOAD_SQL = f"""
+WITH {SEGMENTS_CTE},
+base AS (SELECT coalesce(max(id_lieu), 0) AS m FROM dim_lieu),
+n AS (SELECT * FROM seg WHERE code_segment NOT IN (SELECT code_segment FROM dim_lieu))
+SELECT (SELECT m FROM base) + row_number() OVER (ORDER BY code_segment) AS id_lieu, code_segment, nom_segment,
+       {district_sql('nom_segment')} AS quartier, {borough_sql(district_sql('nom_segment'))} AS arrondissement,
+       type_route, CAST(round(longueur_km, 3) AS DECIMAL(8,3)) AS longueur_km,
+       CAST(nombre_voies AS SMALLINT) AS nombre_voies, {critical_sql('nom_segment')} AS est_axe_critique,
+       TRUE AS est_actif, CAST(1 AS SMALLINT) AS version, DATE '2025-01-01' AS date_debut_validite
+FROM n
+"""

@@ -8,7 +8,16 @@ so that the tests compare two separate formulations.
 
 from __future__ import annotations
 
-from roadpulse.rules import CRITICAL_KEYWORDS, DAY_NAMES, HOLIDAYS, MONTH_NAMES
+from roadpulse.rules import (
+    BOROUGH_OF_DISTRICT,
+    CRITICAL_KEYWORDS,
+    DAY_NAMES,
+    DEFAULT_BOROUGH,
+    DEFAULT_DISTRICT,
+    DISTRICT_RULES,
+    HOLIDAYS,
+    MONTH_NAMES,
+)
 
 _months = ", ".join(f"'{m}'" for m in MONTH_NAMES)
 _days = ", ".join(f"'{d}'" for d in DAY_NAMES)
@@ -106,3 +115,14 @@ cur AS (
          arg_max(longueur_km, id_lieu) AS longueur_km
   FROM allp WHERE est_actif GROUP BY code_segment
 )"""
+
+
+def district_sql(col: str) -> str:
+    """The district rules as an ordered CASE over the lower-cased name."""
+    whens = " ".join(f"WHEN contains(lower({col}), '{w}') THEN '{d}'" for w, d in DISTRICT_RULES)
+    return f"CASE {whens} ELSE '{DEFAULT_DISTRICT}' END"
+
+
+def borough_sql(col: str) -> str:
+    whens = " ".join(f"WHEN {col} = '{d}' THEN '{b}'" for d, b in BOROUGH_OF_DISTRICT.items())
+    return f"CASE {whens} ELSE '{DEFAULT_BOROUGH}' END"
