@@ -399,3 +399,17 @@ FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
 JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif JOIN v ON f.id_vehicule = v.id_vehicule
 GROUP BY c.annee, c.mois, l.quartier
 """
+
+JAM_EPISODES_SQL = f"""
+WITH {CALENDAR_CTE},
+s AS (
+  SELECT f.id_lieu, c.date_heure AS slot, max(f.indice_congestion) AS imax,
+         count(*) FILTER (WHERE f.flag_incident) AS inc
+  FROM fait_embouteillage f JOIN cal c ON f.id_temps = c.id_temps
+  GROUP BY f.id_lieu, c.date_heure HAVING max(f.indice_congestion) >= 2.5
+),
+g AS (SELECT *, epoch_us(slot) // 300000000 - row_number() OVER (PARTITION BY id_lieu ORDER BY slot) AS island FROM s)
+SELECT id_lieu, min(slot) AS debut, max(slot) + INTERVAL 5 MINUTE AS fin, count(*) AS nb_creneaux,
+       max(imax) AS indice_max, CAST(sum(inc) AS BIGINT) AS nb_incidents
+FROM g GROUP BY id_lieu, island
+"""

@@ -317,3 +317,49 @@ SELECT (SELECT m FROM base) + row_number() OVER (ORDER BY code_segment) AS id_li
        TRUE AS est_actif, CAST(1 AS SMALLINT) AS version, DATE '2025-01-01' AS date_debut_validite
 FROM n
 """
+
+TRAFFIC_FACT_LOAD_SQL = f"""
+WITH m AS ({READING_MEASURES_SQL}),
+w AS ({WEATHER_HOURS_LOAD_SQL}),
+d AS (SELECT DISTINCT * FROM traffic_readings),
+ok AS (
+  SELECT m.*, d.recu_le, d.volume_vehicules, coalesce(d.flag_incident, FALSE) AS flag_incident,
+         date_trunc('minute', d.date_heure) AS ts, date_trunc('hour', d.date_heure) AS h
+  FROM m JOIN d ON m.id_lecture = d.id_lecture
+  WHERE date_trunc('minute', d.date_heure) BETWEEN TIMESTAMP '2022-01-01 00:00:00' AND TIMESTAMP '2026-12-31 23:55:00'
+    AND minute(d.date_heure) % 5 = 0 AND d.volume_vehicules >= 0
+),
+k AS (
+  SELECT ok.*, CAST(strftime(ts, '%Y%m%d%H%M') AS BIGINT) AS id_temps,
+         CASE coalesce(w.condition_meteo, 'Nuageux') WHEN 'Ensoleille' THEN 2 WHEN 'Nuageux' THEN 3
+              WHEN 'Pluie legere' THEN 4 WHEN 'Pluie forte' THEN 5 WHEN 'Orage' THEN 6 END AS id_evenement
+  FROM ok LEFT JOIN w ON ok.h = w.date_heure
+),
+first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_temps, id_lieu ORDER BY recu_le, id_lecture) AS r FROM k) WHERE r = 1
+),
+new AS (
+  SELECT * FROM first WHERE (id_temps, id_lieu) NOT IN (
+    SELECT (id_temps, id_lieu) FROM fait_embouteillage WHERE id_vehicule = 10 AND id_capteur = 3)
+),
+ids AS (
+  SELECT (SELECT coalesce(max(id_fait), 0) FROM fait_embouteillage) AS base,
+         (SELECT coalesce(max(id_lieu), 0) FROM dim_lieu) + (SELECT count(*) FROM road_edges) + 1 AS bound
+)
+SELECT CAST(ids.base + 1 + (epoch_us(ts) - epoch_us(TIMESTAMP '2022-01-01 00:00:00')) // 300000000 * ids.bound
+            + id_lieu AS BIGINT) AS id_fait,
+       id_temps, id_lieu, CAST(10 AS BIGINT) AS id_vehicule, CAST(id_evenement AS BIGINT) AS id_evenement,
+       CAST(NULL AS BIGINT) AS id_trajet, CAST(3 AS BIGINT) AS id_capteur, volume_vehicules,
+       CAST(volume_vehicules AS DECIMAL(10,2)) AS volume_pce,
+       CAST(densite_vehicules_km AS DECIMAL(10,3)) AS densite_vehicules_km,
+       CAST(vitesse_moyenne_kmh AS DECIMAL(8,2)) AS vitesse_moyenne_kmh,
+       CAST(vitesse_libre_kmh AS DECIMAL(8,2)) AS vitesse_libre_kmh,
+       CAST(indice_congestion AS DECIMAL(8,4)) AS indice_congestion, niveau_service,
+       CAST(longueur_bouchon_km AS DECIMAL(8,3)) AS longueur_bouchon_km,
+       CAST(temps_parcours_min AS DECIMAL(8,2)) AS temps_parcours_min,
+       CAST(temps_reference_min AS DECIMAL(8,2)) AS temps_reference_min,
+       CAST(delai_supplementaire_min AS DECIMAL(8,2)) AS delai_supplementaire_min,
+       flag_incident, FALSE AS flag_donnee_manquante, '{DEFAULT_BATCH_ID}' AS batch_id, ts
+FROM new, ids
+"""
