@@ -24,7 +24,7 @@ from roadpulse.operators.star import (
 )
 from roadpulse.operators.episodes import jam_episodes as episodes
 from roadpulse.operators.episodes import refresh_episodes
-from roadpulse.plans.marts import mart_hourly_frame
+from roadpulse.plans.marts import MART_HOURLY_SQL, mart_hourly_frame
 from roadpulse.plans.sqlparts import CALENDAR_CTE, EVENTS_CTE, mean_double
 from roadpulse.rules import DRY_EVENT_IDS, RAIN_EVENT_IDS
 from roadpulse.session import warehouse_dir
@@ -413,3 +413,16 @@ SELECT id_lieu, min(slot) AS debut, max(slot) + INTERVAL 5 MINUTE AS fin, count(
        max(imax) AS indice_max, CAST(sum(inc) AS BIGINT) AS nb_incidents
 FROM g GROUP BY id_lieu, island
 """
+
+INCREMENTAL_HOURLY_MART_UPDATE_SQL = f"""
+WITH x AS ({MART_HOURLY_SQL}),
+b AS (SELECT arg_max(batch_id, (date_chargement, batch_id)) AS batch FROM fait_embouteillage
+      WHERE batch_id IS NOT NULL),
+touched AS (
+  SELECT DISTINCT CAST(try_strptime(CAST(id_temps AS VARCHAR), '%Y%m%d%H%M') AS DATE) AS d
+  FROM fait_embouteillage
+  WHERE batch_id = (SELECT batch FROM b) AND id_temps BETWEEN 202201010000 AND 202612312355 AND id_temps % 5 = 0
+    AND try_strptime(CAST(id_temps AS VARCHAR), '%Y%m%d%H%M') IS NOT NULL
+)
+SELECT * FROM x WHERE date_complete IN (SELECT d FROM touched)
+"""

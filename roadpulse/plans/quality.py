@@ -207,3 +207,16 @@ UNION ALL SELECT 'id_evenement', count(*) FROM fait_embouteillage WHERE NOT (id_
 UNION ALL SELECT 'id_capteur', count(*) FROM fait_embouteillage WHERE NOT (id_capteur BETWEEN 1 AND 4)
 UNION ALL SELECT 'id_trajet', count(*) FROM fait_embouteillage WHERE id_trajet IS NOT NULL
 """
+
+WAREHOUSE_QUALITY_REPORT_SQL = f"""
+WITH t AS (
+  SELECT 'id_fait_unique' AS test, count(*) - count(DISTINCT id_fait) AS nb FROM fait_embouteillage
+  UNION ALL SELECT 'cle_naturelle_unique', coalesce(sum(nb - 1), 0) FROM ({FACT_DUPLICATE_KEYS_SQL})
+  UNION ALL SELECT 'id_lieu_unique', count(*) - count(DISTINCT id_lieu) FROM dim_lieu
+  UNION ALL SELECT 'non_nul:' || colonne, nb_nuls FROM ({FACT_NULL_COUNTS_SQL}) WHERE obligatoire
+  UNION ALL SELECT 'valeurs_acceptees:niveau_service', count(*) FROM ({FACT_INVALID_SERVICE_LEVELS_SQL})
+  UNION ALL SELECT 'regle:' || regle, nb_violations FROM ({FACT_CONSTRAINT_VIOLATIONS_SQL})
+  UNION ALL SELECT 'orphelin:' || cle, nb_orphelins FROM ({FACT_ORPHAN_KEYS_SQL})
+)
+SELECT test, CAST(nb AS BIGINT) AS nb, CASE WHEN nb = 0 THEN 'OK' ELSE 'ECHEC' END AS statut FROM t
+"""
