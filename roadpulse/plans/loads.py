@@ -363,3 +363,28 @@ SELECT CAST(ids.base + 1 + (epoch_us(ts) - epoch_us(TIMESTAMP '2022-01-01 00:00:
        flag_incident, FALSE AS flag_donnee_manquante, '{DEFAULT_BATCH_ID}' AS batch_id, ts
 FROM new, ids
 """
+
+PLACE_DIMENSION_SCD2_MERGE_SQL = f"""
+WITH {SEGMENTS_CTE},
+cur AS (
+  SELECT code_segment, arg_max(id_lieu, id_lieu) AS id_lieu, arg_max(version, id_lieu) AS version,
+         arg_max(nom_segment, id_lieu) AS nom, arg_max(type_route, id_lieu) AS typ,
+         arg_max(nombre_voies, id_lieu) AS voies
+  FROM dim_lieu WHERE est_actif GROUP BY code_segment
+),
+changed AS (
+  SELECT s.*, c.version AS cur_version FROM seg s JOIN cur c ON s.code_segment = c.code_segment
+  WHERE s.nom_segment IS DISTINCT FROM c.nom OR s.type_route IS DISTINCT FROM c.typ
+     OR CAST(s.nombre_voies AS SMALLINT) IS DISTINCT FROM c.voies
+),
+fresh AS (SELECT s.*, 0 AS cur_version FROM seg s WHERE s.code_segment NOT IN (SELECT code_segment FROM dim_lieu)),
+additions AS (SELECT * FROM changed UNION ALL SELECT * FROM fresh),
+base AS (SELECT coalesce(max(id_lieu), 0) AS m FROM dim_lieu)
+SELECT l.id_lieu, l.code_segment, l.nom_segment, l.type_route, l.nombre_voies, l.version, FALSE AS est_actif,
+       l.date_debut_validite, DATE '2024-12-31' AS date_fin_validite
+FROM dim_lieu l WHERE l.est_actif AND l.code_segment IN (SELECT code_segment FROM changed)
+UNION ALL
+SELECT (SELECT m FROM base) + row_number() OVER (ORDER BY code_segment), code_segment, nom_segment, type_route,
+       CAST(nombre_voies AS SMALLINT), CAST(cur_version + 1 AS SMALLINT), TRUE, DATE '2025-01-01', CAST(NULL AS DATE)
+FROM additions
+"""

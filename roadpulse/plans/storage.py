@@ -152,3 +152,15 @@ SELECT id_fait, ts_avant, coalesce(slot, ts_avant) AS ts,
        coalesce(slot, ts_avant) IS DISTINCT FROM ts_avant AS modifie
 FROM k
 """
+
+FACT_WEEKLY_PARTITION_WRITE_SQL = """
+SELECT id_fait, time_bucket(INTERVAL 7 DAY, ts, TIMESTAMP '1970-01-01') AS bucket_debut FROM fait_embouteillage
+"""
+
+AGED_PARTITION_COMPACTION_SQL = """
+WITH b AS (SELECT id_fait, id_lieu, ts, time_bucket(INTERVAL 7 DAY, ts, TIMESTAMP '1970-01-01') AS bucket_debut
+           FROM fait_embouteillage WHERE ts IS NOT NULL)
+SELECT id_fait, bucket_debut,
+       row_number() OVER (PARTITION BY bucket_debut ORDER BY id_lieu, ts DESC, id_fait) AS position
+FROM b WHERE bucket_debut + INTERVAL 7 DAY <= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 30 DAY
+"""
