@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from roadpulse.operators import facts as FA
 from roadpulse.operators import readings as RD
 from roadpulse.operators.weather import weather_hours
-from roadpulse.plans.loads import DEFAULT_AS_OF, DEFAULT_BATCH_ID, _places_after_load, place_id_bound
+from roadpulse.plans.loads import (
+    DEFAULT_AS_OF,
+    DEFAULT_BATCH_ID,
+    TRAFFIC_FACT_LOAD_SQL,
+    _places_after_load,
+    place_id_bound,
+)
 from roadpulse.rules import SIMULATION_SENSOR_ID, UNKNOWN_VEHICLE_ID
 from roadpulse.session import warehouse_dir
 from roadpulse.sources import tables
@@ -138,3 +144,7 @@ def readings_stream_load(spark: SparkSession, root: str) -> DataFrame:
     run_until_caught_up(feed_stream(spark, root, "traffic_readings.parquet"), job,
                         os.path.join(work, "checkpoint"))
     return job.result().select(*STREAM_FACT_COLUMNS)
+
+
+# The final facts equal those of the batch load over the whole feed.
+READINGS_STREAM_LOAD_SQL = "SELECT " + ", ".join(STREAM_FACT_COLUMNS) + f" FROM ({TRAFFIC_FACT_LOAD_SQL})"

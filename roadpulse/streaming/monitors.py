@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import readings as RD
-from roadpulse.plans.loads import DEFAULT_AS_OF, _places_after_load
+from roadpulse.plans.loads import DEFAULT_AS_OF, READING_MEASURES_SQL, _places_after_load
 from roadpulse.rules import SATURATION_INDEX
 from roadpulse.session import warehouse_dir
 from roadpulse.streaming.feed import WindowedFeedJob, feed_stream, run_until_caught_up
@@ -77,3 +77,32 @@ def streaming_saturation_alerts(spark: SparkSession, root: str) -> DataFrame:
     run_until_caught_up(feed_stream(spark, root, "traffic_readings.parquet"), job,
                         os.path.join(work, "checkpoint"))
     return alert_result(job)
+
+
+# --- expected-result SQL (DuckDB): the final result after the whole feed ------
+
+KEPT_READINGS_CTE = """kept AS (
+  SELECT DISTINCT ON (id_lecture) * FROM (
+    SELECT *, max(date_heure) OVER (ORDER BY recu_le RANGE BETWEEN UNBOUNDED PRECEDING
+                                    AND INTERVAL 1 MICROSECOND PRECEDING) AS filigrane
+    FROM traffic_readings WHERE date_heure <= recu_le)
+  WHERE filigrane IS NULL OR date_heure >= filigrane - INTERVAL 2 HOUR
+)"""
+
+STREAMING_SEGMENT_HOURLY_SQL = f"""
+WITH {KEPT_READINGS_CTE}
+SELECT code_segment, date_trunc('hour', date_heure) AS heure_debut, count(*) AS nb_lectures,
+       CAST(sum(volume_vehicules) AS BIGINT) AS volume_total,
+       avg(indice_congestion) FILTER (WHERE indice_congestion > 0) AS indice_moyen,
+       count(*) FILTER (WHERE flag_incident) AS nb_incidents
+FROM kept GROUP BY code_segment, date_trunc('hour', date_heure)
+"""
+
+STREAMING_SATURATION_ALERTS_SQL = f"""
+WITH {KEPT_READINGS_CTE}, m AS ({READING_MEASURES_SQL}),
+x AS (SELECT kept.code_segment, time_bucket(INTERVAL 15 MINUTE, kept.date_heure) AS debut, m.indice_congestion
+      FROM kept JOIN m ON kept.id_lecture = m.id_lecture)
+SELECT code_segment, debut, debut + INTERVAL 15 MINUTE AS fin, count(*) AS nb_lectures,
+       avg(indice_congestion) AS indice_moyen
+FROM x GROUP BY code_segment, debut HAVING avg(indice_congestion) >= 2.5
+"""
