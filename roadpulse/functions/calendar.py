@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadpulse.functions.literals import sql_literal
+from roadpulse.functions.literals import ntz, sql_literal
 from roadpulse.rules import (
     DAY_BANDS,
     DAY_NAMES,
@@ -70,8 +70,8 @@ def is_calendar_slot(ts: Column, rules: CityRules = DEFAULT_RULES) -> Column:
     return (
         (m % rules.slot_minutes == 0)
         & (F.second(ts) == 0)
-        & (ts >= F.lit(rules.calendar_start))
-        & (ts <= F.lit(rules.calendar_end))
+        & (ts >= ntz(rules.calendar_start))
+        & (ts <= ntz(rules.calendar_end))
     )
 
 

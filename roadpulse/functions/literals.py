@@ -30,3 +30,31 @@ def literal_map(pairs) -> Column:
 
 def literal_array(values) -> Column:
     return F.expr("array(" + ", ".join(sql_literal(v) for v in values) + ")")
+
+
+def ntz(value) -> Column:
+    """A wall-clock timestamp literal (``TIMESTAMP_NTZ``), independent of the
+    session and process time zones."""
+    return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'")
+
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, with no
+    time-zone conversion."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The wall-clock timestamp ``micros`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+
+
+def floor_time(ts: Column, seconds: int) -> Column:
+    """A wall-clock timestamp truncated to a multiple of ``seconds`` since the
+    epoch (minute, hour, quarter-hour, week buckets), with no time zone."""
+    width = seconds * 1_000_000
+    m = epoch_micros(ts)
+    return from_epoch_micros(m - F.pmod(m, F.lit(width)))

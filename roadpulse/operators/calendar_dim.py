@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import ntz
 from roadpulse.functions.calendar import CALENDAR_COLUMNS, calendar_columns, time_category
 from roadpulse.rules import DEFAULT_RULES, CityRules
 
@@ -16,11 +17,12 @@ def calendar_dimension(spark: SparkSession, rules: CityRules = DEFAULT_RULES,
     generated in parallel, never on the driver."""
     step = rules.slot_minutes * 60
     n = int((rules.calendar_end - rules.calendar_start).total_seconds() // step) + 1
-    first = F.lit(rules.calendar_start)
-    ts = F.timestamp_add("SECOND", F.col("id") * step, first).cast("timestamp_ntz")
+    first = ntz(rules.calendar_start)
+    ts = F.timestamp_add("SECOND", F.col("id") * step, first)
     cal = calendar_columns("slot")
     out = spark.range(n).select(ts.alias("slot")).select(*[cal[c].alias(c) for c in CALENDAR_COLUMNS])
-    return out.withColumn("date_creation", F.lit(created_at).cast("timestamp_ntz"))
+    stamp = ntz(created_at) if created_at is not None else F.lit(None).cast("timestamp_ntz")
+    return out.withColumn("date_creation", stamp)
 
 
 def calendar_enriched(calendar: DataFrame) -> DataFrame:

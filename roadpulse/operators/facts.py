@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import id_temps_of
-from roadpulse.functions.literals import literal_map
+from roadpulse.functions.literals import epoch_micros, floor_time, literal_map, ntz
 from roadpulse.operators.readings import measured, slot_of
 from roadpulse.rules import (
     DEFAULT_RULES,
@@ -39,7 +39,7 @@ def candidate_facts(classified: DataFrame, weather: DataFrame) -> DataFrame:
     """
     usable = measured(classified.where(F.col("raison").isNull()))
     usable = usable.withColumn("ts", slot_of(F.col("date_heure"))) \
-        .withColumn("heure_meteo", F.date_trunc("hour", F.col("date_heure")).cast("timestamp_ntz"))
+        .withColumn("heure_meteo", floor_time(F.col("date_heure"), 3600))
     w = weather.select(F.col("date_heure").alias("heure_meteo"), "condition_meteo")
     joined = usable.join(w, "heure_meteo", "left")
     cond = F.coalesce(F.col("condition_meteo"), F.lit(MISSING_WEATHER_CONDITION))
@@ -75,9 +75,8 @@ def fact_rows(chosen: DataFrame, batch_id: str, id_base: int, place_bound: int,
     unique per (slot, place), above every stored id, and a pure function of
     the row, so a recomputed partition yields the same ids.
     """
-    start = F.lit(rules.calendar_start)
-    slot_no = F.floor((F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(start.cast("timestamp")))
-                      / F.lit(rules.slot_minutes * 60 * 1_000_000)).cast("long")
+    since = epoch_micros(F.col("ts")) - epoch_micros(ntz(rules.calendar_start))
+    slot_no = F.floor(since / F.lit(rules.slot_minutes * 60 * 1_000_000)).cast("long")
     return chosen.select(
         (F.lit(id_base + 1) + slot_no * F.lit(place_bound) + F.col("id_lieu")).cast("long").alias("id_fait"),
         "id_temps", "id_lieu",
@@ -134,4 +133,4 @@ def new_facts(classified: DataFrame, weather: DataFrame, stored: DataFrame, plac
 
 
 def with_load_time(facts: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    return facts.withColumn("date_chargement", F.lit(loaded_at).cast("timestamp_ntz"))
+    return facts.withColumn("date_chargement", ntz(loaded_at))

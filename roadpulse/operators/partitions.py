@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import slot_of_id_temps
+from roadpulse.functions.literals import floor_time
 from roadpulse.rules import DEFAULT_RULES, CityRules
 
 BUCKET_DAYS = 7
@@ -16,10 +17,7 @@ _BUCKET_MICROS = BUCKET_DAYS * 86_400 * 1_000_000
 
 def bucket_start(ts: Column, days: int = BUCKET_DAYS) -> Column:
     """Start of the epoch-aligned bucket holding ``ts`` (null for null)."""
-    width = days * 86_400 * 1_000_000
-    micros = F.unix_micros(ts.cast("timestamp"))
-    start = micros - F.pmod(micros, F.lit(width))
-    return F.timestamp_micros(start).cast("timestamp_ntz")
+    return floor_time(ts, days * 86_400)
 
 
 def bucket_name(start: Column) -> Column:

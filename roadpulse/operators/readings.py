@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import is_calendar_slot
+from roadpulse.functions.literals import floor_time
 from roadpulse.functions.measures import reading_measures
 from roadpulse.functions.roads import free_flow_speed
 from roadpulse.operators.places import current_places
@@ -29,7 +30,7 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
 
 def slot_of(date_heure) -> F.Column:
     """The reading's slot: its time truncated to the minute."""
-    return F.date_trunc("minute", date_heure).cast("timestamp_ntz")
+    return floor_time(date_heure, 60)
 
 
 def has_measure():

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import calendar_columns, slot_of_id_temps
+from roadpulse.functions.literals import floor_time
 from roadpulse.functions.numeric import percent_rounded
 from roadpulse.functions.measures import is_saturated
 from roadpulse.operators.star import (
@@ -54,7 +55,7 @@ def mart_hourly_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
     f = fact.select("id_lieu", slot.alias("slot"), "vitesse_moyenne_kmh", "indice_congestion",
                     "volume_vehicules", "longueur_bouchon_km", "delai_supplementaire_min", "niveau_service",
                     "flag_incident").where(F.col("slot").isNotNull())
-    f = f.withColumn("h", F.date_trunc("hour", F.col("slot")).cast("timestamp_ntz"))
+    f = f.withColumn("h", floor_time(F.col("slot"), 3600))
     pre = per_place(
         f, places, ("h", "niveau_service"), HOURLY_PLACE,
         [

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import epoch_micros, ntz
 from roadpulse.functions.numeric import percent_rounded
 from roadpulse.operators import readings as RD
 from roadpulse.operators.segments import road_segments
@@ -93,7 +94,7 @@ def late_readings_report(spark: SparkSession, root: str) -> DataFrame:
     g = r.groupBy("lot_id").agg(
         F.count(F.lit(1)).alias("nb_lectures"),
         F.count_if(late).alias("nb_retard"),
-        F.max(F.unix_micros(F.col("recu_le").cast("timestamp")) - F.unix_micros(F.col("date_heure").cast("timestamp")))
+        F.max(epoch_micros(F.col("recu_le")) - epoch_micros(F.col("date_heure")))
         .alias("retard_us"),
         F.min("date_heure").alias("premiere_mesure"),
         F.max("date_heure").alias("derniere_mesure"),
@@ -143,8 +144,8 @@ def readings_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_n"),
         F.count_if(F.col("__known").isNull()).alias("code_inconnu"),
         F.count_if((F.second("date_heure") != 0) | (F.minute("date_heure") % 5 != 0)).alias("hors_grille"),
-        F.count_if((F.col("date_heure") < F.lit(dt.datetime(2022, 1, 1)))
-                   | (F.col("date_heure") >= F.lit(dt.datetime(2027, 1, 1)))).alias("hors_calendrier"),
+        F.count_if((F.col("date_heure") < ntz(dt.datetime(2022, 1, 1)))
+                   | (F.col("date_heure") >= ntz(dt.datetime(2027, 1, 1)))).alias("hors_calendrier"),
         F.count_if(F.col("volume_vehicules").isNull()).alias("volume_nul"),
         F.count_if(F.col("volume_vehicules") < 0).alias("volume_negatif"),
         F.count_if(~RD.has_measure()).alias("sans_mesure"),

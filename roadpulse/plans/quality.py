@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import slot_of_id_temps
+from roadpulse.functions.literals import ntz
 from roadpulse.operators import quality as Q
 from roadpulse.operators.star import is_seeded_event
 from roadpulse.plans.sqlparts import CALENDAR_CTE
@@ -113,7 +114,7 @@ def run_quality_report(fact: DataFrame, places: DataFrame, target: str, run_at:
     when a uniqueness or not-null test fails."""
     spark = fact.sparkSession
     report = warehouse_quality_report_frame(fact, places).withColumn(
-        "execute_le", F.lit(run_at).cast("timestamp_ntz"))
+        "execute_le", ntz(run_at))
     path = os.path.join(target, f"run={run_at.strftime('%Y%m%d%H%M%S')}")
     report.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)

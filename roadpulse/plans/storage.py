@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadpulse.functions.literals import ntz
 from roadpulse.operators.ordering import positions
 from roadpulse.operators.partitions import BUCKET_DAYS, backfilled_ts, bucket_start, partition_ranges
 from roadpulse.session import warehouse_dir
@@ -51,10 +52,10 @@ def read_weekly(spark: SparkSession, path: str, start: dt.datetime | None = None
     df = spark.read.schema(STORED_FACT_SCHEMA).parquet(path)
     if start is not None:
         first = (start - dt.timedelta(days=BUCKET_DAYS)).date()
-        df = df.where((F.col(PARTITION_COLUMN) > F.lit(first)) & (F.col("ts") >= F.lit(start)))
+        df = df.where((F.col(PARTITION_COLUMN) > F.lit(first)) & (F.col("ts") >= ntz(start)))
     if end is not None:
         df = df.where((F.col(PARTITION_COLUMN) < F.lit(end.date() + dt.timedelta(days=1)))
-                      & (F.col("ts") < F.lit(end)))
+                      & (F.col("ts") < ntz(end)))
     return df
 
 
@@ -73,7 +74,7 @@ def fact_partition_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def is_aged(bucket: F.Column, as_of: dt.datetime, days: int = 30) -> F.Column:
     """A bucket is aged when it ends at or before ``as_of`` minus ``days``."""
-    return F.timestamp_add("DAY", F.lit(BUCKET_DAYS), bucket.cast("timestamp_ntz")) <= F.lit(
+    return F.timestamp_add("DAY", F.lit(BUCKET_DAYS), bucket.cast("timestamp_ntz")) <= ntz(
         as_of - dt.timedelta(days=days))
 
 

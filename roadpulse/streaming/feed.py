@@ -29,6 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import floor_time, ntz
 from roadpulse.sources.schemas import TRAFFIC_READINGS
 
 LATENESS = dt.timedelta(hours=2)
@@ -106,7 +107,7 @@ def strictly_earlier_max(batch: DataFrame) -> DataFrame:
     window inside each minute carries the maximum of earlier instants.
     """
     per = batch.groupBy("recu_le").agg(F.max("date_heure").alias("mx")) \
-        .withColumn("minute_arrivee", F.date_trunc("minute", F.col("recu_le")))
+        .withColumn("minute_arrivee", floor_time(F.col("recu_le"), 60))
     minutes = per.groupBy("minute_arrivee").agg(F.max("mx").alias("mx_minute"))
     earlier_minutes = Window.orderBy("minute_arrivee").rowsBetween(Window.unboundedPreceding, -1)
     minutes = minutes.withColumn("avant_minute", F.max("mx_minute").over(earlier_minutes)).drop("mx_minute")
@@ -126,7 +127,7 @@ def with_watermark(batch: DataFrame, previous: tuple | None) -> DataFrame:
     r_old, w_before_old, w_at_old = previous
 
     def ts(v):
-        return F.lit(v).cast("timestamp_ntz")
+        return ntz(v) if v is not None else F.lit(None).cast("timestamp_ntz")
 
     carried = F.when(F.col("recu_le") > ts(r_old), F.greatest(ts(w_before_old), ts(w_at_old))) \
         .otherwise(ts(w_before_old))
@@ -186,10 +187,9 @@ class WindowedFeedJob:
         if seen is not None:
             new_seen = seen.select("id_lecture", "date_heure").unionByName(new_seen)
         if floor is not None:
-            new_seen = new_seen.where(F.col("date_heure") >= F.lit(floor))
+            new_seen = new_seen.where(F.col("date_heure") >= ntz(floor))
         rows = self.prepare(kept)
-        width = f"{self.window} minutes"
-        agg = rows.groupBy("code_segment", F.window("date_heure", width).start.cast("timestamp_ntz").alias("debut")) \
+        agg = rows.groupBy("code_segment", floor_time(F.col("date_heure"), self.window * 60).alias("debut")) \
             .agg(F.count(F.lit(1)).alias("nb_lectures"),
                  F.sum("volume").alias("vol_s"), F.count("volume").alias("vol_n"),
                  F.sum("indice").alias("idx_s"), F.count("indice").alias("idx_n"),
@@ -199,7 +199,7 @@ class WindowedFeedJob:
             agg = previous_open.unionByName(agg).groupBy("code_segment", "debut").agg(
                 *[F.sum(c).alias(c) for c in WINDOW_AGGREGATES])
         end = F.timestamp_add("MINUTE", F.lit(self.window), F.col("debut"))
-        closed = end <= F.lit(floor) if floor is not None else F.lit(False)
+        closed = end <= ntz(floor) if floor is not None else F.lit(False)
         agg = agg.cache()
         self.emitted.write(agg.where(closed), batch_id)
         self.open.write(agg.where(~closed), batch_id)

@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import ntz
 from roadpulse.operators import facts as FA
 from roadpulse.operators import readings as RD
 from roadpulse.operators.weather import weather_hours
@@ -103,8 +104,8 @@ class StreamFactLoad:
         if r_new is None:
             final, still = chosen.limit(0), chosen.limit(0)
         else:
-            final = chosen.where(F.col("recu_le") < F.lit(r_new))
-            still = chosen.where(F.col("recu_le") >= F.lit(r_new))
+            final = chosen.where(F.col("recu_le") < ntz(r_new))
+            still = chosen.where(F.col("recu_le") >= ntz(r_new))
         self.facts.write(FA.fact_rows(final, self.label, id_base, bound), batch_id)
         self.pending.write(still, batch_id)
         self.meta.write(spark.createDataFrame([(id_base, bound, r_new)],
