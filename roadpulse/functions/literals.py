@@ -7,6 +7,8 @@ rule tables (road classes, names, holidays, events).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,9 +44,13 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, with no
-    time-zone conversion."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, from its
+    date and time-of-day parts, so that no time-zone rule (and no daylight
+    saving gap of the session zone) can shift it."""
+    days = F.datediff(F.to_date(ts), F.lit(_dt.date(1970, 1, 1))).cast("long")
+    return (days * F.lit(86_400_000_000) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000)
+            + (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long"))
 
 
 def from_epoch_micros(micros: Column) -> Column:
