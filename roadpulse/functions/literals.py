@@ -46,11 +46,13 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 def epoch_micros(ts: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, from its
     date and time-of-day parts, so that no time-zone rule (and no daylight
-    saving gap of the session zone) can shift it."""
+    saving gap of the session zone) can shift it. The sub-second part is the
+    same in every zone (offsets are whole seconds)."""
     days = F.datediff(F.to_date(ts), F.lit(_dt.date(1970, 1, 1))).cast("long")
-    return (days * F.lit(86_400_000_000) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
-            + F.minute(ts).cast("long") * F.lit(60_000_000)
-            + (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long"))
+    seconds = days * F.lit(86_400) + F.hour(ts).cast("long") * F.lit(3_600) \
+        + F.minute(ts).cast("long") * F.lit(60) + F.second(ts).cast("long")
+    fraction = F.pmod(F.unix_micros(ts.cast("timestamp")), F.lit(1_000_000))
+    return seconds * F.lit(1_000_000) + fraction
 
 
 def from_epoch_micros(micros: Column) -> Column:

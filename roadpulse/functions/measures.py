@@ -91,3 +91,34 @@ def reading_measures(index_in: Column, speed_in: Column, volume: Column, km: Col
         "longueur_bouchon_km": F.when(idx.isNotNull(), queue),
         "niveau_service": service_level(idx),
     }
+
+
+def with_reading_measures(df, index_in: str, speed_in: str, volume: str, km: str, free: str):
+    """``df`` with the derived measure columns of :func:`reading_measures`,
+    each computed in its own projection from the rounded columns before it,
+    so that no expression repeats the ones it depends on (the expression of
+    the delay would otherwise embed the speed and index several times)."""
+    k = F.col(km).cast("double")
+    fr = F.col(free)
+    out = df.withColumn("indice_congestion__m", round_half_even(
+        F.when(F.col(index_in) > 0, F.col(index_in).cast("double"))
+        .when(F.col(speed_in) > 0, fr / F.col(speed_in).cast("double")), 4))
+    idx = F.col("indice_congestion__m")
+    out = out.withColumn("vitesse_moyenne_kmh__m", round_half_even(F.greatest(F.lit(2.0), fr / idx), 2)) \
+        .withColumn("temps_reference_min__m", round_half_even(k / fr * 60, 2))
+    spd = F.col("vitesse_moyenne_kmh__m")
+    out = out.withColumn("temps_parcours_min__m", F.when(idx.isNotNull(), round_half_even(k / spd * 60, 2)))
+    trav, ref = F.col("temps_parcours_min__m"), F.col("temps_reference_min__m")
+    return out.select(
+        *[c for c in df.columns if c not in (index_in, speed_in)],
+        fr.alias("vitesse_libre_kmh") if free != "vitesse_libre_kmh" else fr,
+        idx.alias("indice_congestion"),
+        F.when(idx.isNotNull(), spd).alias("vitesse_moyenne_kmh"),
+        F.when(F.col(volume).isNotNull(),
+               round_half_even(F.col(volume).cast("double") / F.greatest(k, F.lit(0.1)), 3)).alias("densite_vehicules_km"),
+        ref.alias("temps_reference_min"),
+        trav.alias("temps_parcours_min"),
+        F.when(idx.isNotNull(), round_half_even(F.greatest(F.lit(0.0), trav - ref), 2)).alias("delai_supplementaire_min"),
+        F.when(idx.isNotNull(), round_half_even(F.greatest(F.lit(0.0), idx - 2) / 2 * k, 3)).alias("longueur_bouchon_km"),
+        service_level(idx).alias("niveau_service"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import is_calendar_slot
 from roadpulse.functions.literals import floor_time
-from roadpulse.functions.measures import reading_measures
+from roadpulse.functions.measures import with_reading_measures
 from roadpulse.functions.roads import free_flow_speed
 from roadpulse.operators.places import current_places
 from roadpulse.rules import DEFAULT_RULES, CityRules
@@ -55,10 +55,7 @@ def with_place(readings: DataFrame, places: DataFrame) -> DataFrame:
 def measured(readings_with_place: DataFrame) -> DataFrame:
     """Readings that have a place and a usable index or speed, with measures."""
     r = readings_with_place.where(F.col("id_lieu").isNotNull() & has_measure())
-    m = reading_measures(F.col("indice_congestion"), F.col("vitesse_moyenne_kmh"),
-                         F.col("volume_vehicules"), F.col("km"), F.col("free"))
-    keep = [c for c in r.columns if c not in ("indice_congestion", "vitesse_moyenne_kmh")]
-    return r.select(*keep, *[m[c].alias(c) for c in MEASURE_COLUMNS])
+    return with_reading_measures(r, "indice_congestion", "vitesse_moyenne_kmh", "volume_vehicules", "km", "free")
 
 
 def reading_measures_frame(readings: DataFrame, places: DataFrame) -> DataFrame:
