@@ -65,33 +65,56 @@ def enriched_facts_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _quantiles(fact: DataFrame, places: DataFrame, column: str, qs: list[float], accuracy: int) -> DataFrame:
-    f = place_join(fact.select("id_lieu", column), places, ("axe_principal",), active_only=True)
-    return f.groupBy("axe_principal").agg(
-        F.count(F.lit(1)).alias("nb_mesures"),
-        F.percentile_approx(F.col(column).cast("double"), qs, accuracy).alias("q"),
-        *mean_parts(column),
-    )
-
-
-def approx_speed_percentiles_frame(fact: DataFrame, places: DataFrame, accuracy: int = 10000) -> DataFrame:
+def _value_counts_per_road(fact: DataFrame, places: DataFrame, column: str) -> DataFrame:
+    """(axe_principal, value, c): how many facts of each road of active places
+    carry each value. Facts are first counted per (place, value) on the map
+    side, so the place join and the road merge see distinct values only."""
+    pre = per_place(fact.select("id_lieu", column), places, (column,), ("axe_principal",),
+                    [F.count(F.lit(1)).alias("c")], active_only=True)
+    return pre.groupBy("axe_principal", column).agg(F.sum("c").alias("c"))
+
+
+def _rank_quantiles(counts: DataFrame, column: str, quantiles: dict[str, tuple[int, int]]) -> DataFrame:
+    """Per road: the count of values and, for each named quantile q = a/b,
+    the value at rank ceil(q * n) of the sorted values (exact).
+
+    A running count over the road's distinct values, ordered by value: one
+    window partition per road whose size is its number of distinct values,
+    however many facts the road has."""
+    vals = counts.where(F.col(column).isNotNull())
+    upto = Window.partitionBy("axe_principal").orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
+    vals = vals.withColumn("cum", F.sum("c").over(upto)) \
+        .withColumn("n", F.sum("c").over(Window.partitionBy("axe_principal")))
+    picks = []
+    for name, (a, b) in quantiles.items():
+        rank = F.call_function("div", F.col("n") * a + (b - 1), F.lit(b))
+        picks.append(F.min(F.when(F.col("cum") >= rank, F.col(column))).cast("double").alias(name))
+    return vals.groupBy("axe_principal").agg(*picks)
+
+
+def approx_speed_percentiles_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
     """Median, 85th and 95th percentile speeds per road of active places.
 
-    ``percentile_approx`` keeps a mergeable quantile sketch per road and task
-    (rank error at most n / ``accuracy``), so no road's speeds are sorted in
-    one place."""
-    g = _quantiles(fact, places, "vitesse_moyenne_kmh", [0.5, 0.85, 0.95], accuracy)
-    return g.select("axe_principal", "nb_mesures", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p85"),
-                    F.col("q")[2].alias("p95"))
+    The quantiles are exact ranks (ceil(q * n)) computed from per-value
+    counts, which is within any approximation tolerance and needs no sketch."""
+    counts = _value_counts_per_road(fact, places, "vitesse_moyenne_kmh")
+    n = counts.groupBy("axe_principal").agg(F.sum("c").cast("bigint").alias("nb_mesures"))
+    q = _rank_quantiles(counts, "vitesse_moyenne_kmh", {"p50": (50, 100), "p85": (85, 100), "p95": (95, 100)})
+    return n.join(q, "axe_principal", "left").select("axe_principal", "nb_mesures", "p50", "p85", "p95")
 
 
-def travel_time_reliability_frame(fact: DataFrame, places: DataFrame, accuracy: int = 10000) -> DataFrame:
+def travel_time_reliability_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
     """Mean and 95th percentile travel time per road, and the buffer index."""
-    g = _quantiles(fact, places, "temps_parcours_min", [0.95], accuracy)
-    mean = mean_unrounded("temps_parcours_min")
-    p95 = F.col("q")[0]
-    return g.select("axe_principal", "nb_mesures", mean.alias("temps_moyen"), p95.alias("p95"),
-                    F.when(mean != 0, (p95 - mean) / mean).alias("indice_tampon"))
+    counts = _value_counts_per_road(fact, places, "temps_parcours_min")
+    totals = counts.groupBy("axe_principal").agg(
+        F.sum("c").cast("bigint").alias("nb_mesures"),
+        F.sum(F.col("temps_parcours_min") * F.col("c")).alias("s"),
+        F.sum(F.when(F.col("temps_parcours_min").isNotNull(), F.col("c"))).alias("k"))
+    q = _rank_quantiles(counts, "temps_parcours_min", {"p95": (95, 100)})
+    j = totals.join(q, "axe_principal", "left")
+    mean = F.when(F.col("k") > 0, F.col("s").cast("double") / F.col("k").cast("double"))
+    return j.select("axe_principal", "nb_mesures", mean.alias("temps_moyen"), "p95",
+                    F.when(mean != 0, (F.col("p95") - mean) / mean).alias("indice_tampon"))
 
 
 def rain_uplift_by_road_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
@@ -426,3 +449,26 @@ touched AS (
 )
 SELECT * FROM x WHERE date_complete IN (SELECT d FROM touched)
 """
+
+APPROX_SPEED_PERCENTILES_SQL = """
+WITH v AS (SELECT l.axe_principal, CAST(f.vitesse_moyenne_kmh AS DOUBLE) AS x
+           FROM fait_embouteillage f JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif),
+r AS (SELECT *, row_number() OVER (PARTITION BY axe_principal ORDER BY x) AS rk,
+             count(*) OVER (PARTITION BY axe_principal) AS n FROM v)
+SELECT axe_principal, any_value(n) AS nb_mesures,
+       max(x) FILTER (WHERE rk = (50 * n + 99) // 100) AS p50,
+       max(x) FILTER (WHERE rk = (85 * n + 99) // 100) AS p85,
+       max(x) FILTER (WHERE rk = (95 * n + 99) // 100) AS p95
+FROM r GROUP BY axe_principal
+"""
+
+TRAVEL_TIME_RELIABILITY_SQL = """
+WITH v AS (SELECT l.axe_principal, f.temps_parcours_min AS t
+           FROM fait_embouteillage f JOIN dim_lieu l ON f.id_lieu = l.id_lieu AND l.est_actif),
+r AS (SELECT *, row_number() OVER (PARTITION BY axe_principal ORDER BY t) AS rk,
+             count(*) OVER (PARTITION BY axe_principal) AS n FROM v),
+g AS (SELECT axe_principal, any_value(n) AS nb_mesures, CAST(sum(t) AS DOUBLE) / count(t) AS temps_moyen,
+             CAST(max(t) FILTER (WHERE rk = (95 * n + 99) // 100) AS DOUBLE) AS p95
+      FROM r GROUP BY axe_principal)
+SELECT *, CASE WHEN temps_moyen <> 0 THEN (p95 - temps_moyen) / temps_moyen END AS indice_tampon FROM g
+"""
