@@ -20,6 +20,7 @@ from roadpulse.operators.star import (
     place_join,
     with_calendar,
 )
+from roadpulse.operators.ordering import positions
 from roadpulse.plans.marts import mart_roads_frame, mart_weather_frame, mart_week_profile_frame
 from roadpulse.plans.sqlparts import CALENDAR_CTE, EVENTS_CTE, mean_round, pct_round
 from roadpulse.rules import DAY_NAMES
@@ -68,8 +69,9 @@ MAP_KEYS = ("nom_segment", "quartier", "arrondissement", "axe_principal", "type_
             "latitude_centre", "longitude_centre")
 
 
-def map_points_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
-    """One point per located place (any activity), most congested first."""
+def map_points_frame(fact: DataFrame, places: DataFrame, keep_coordinates: bool = False) -> DataFrame:
+    """One point per located place (any activity), most congested first
+    (``keep_coordinates`` keeps the unrounded centre used in the order)."""
     located = places.where(F.col("latitude_centre").isNotNull() & F.col("longitude_centre").isNotNull())
     pre = per_place(fact, located, (), MAP_KEYS,
                     [*mean_parts("indice_congestion"), *mean_parts("vitesse_moyenne_kmh"),
@@ -88,8 +90,8 @@ def map_points_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
         F.col("nb_mesures").cast("bigint").alias("nb_mesures"),
         "latitude_centre", "longitude_centre",
     )
-    return out.orderBy(F.desc("congestion_moy"), *[F.asc(c) for c in MAP_KEYS]).drop(
-        "latitude_centre", "longitude_centre")
+    out = out.orderBy(F.desc("congestion_moy"), *[F.asc(c) for c in MAP_KEYS])
+    return out if keep_coordinates else out.drop("latitude_centre", "longitude_centre")
 
 
 def weather_impact_frame(fact: DataFrame) -> DataFrame:
@@ -254,23 +256,39 @@ def endpoint_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def json_records(name: str, ordered: DataFrame) -> DataFrame:
-    """Rows of an ordered result as JSON objects with their 1-based position.
+def _endpoint_orders(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, list, list[str]]]:
+    """Each endpoint's rows with the total order they are served in and the
+    columns that only serve that order."""
+    fact = tables.fait_embouteillage(spark, root)
+    places = tables.dim_lieu(spark, root)
+    roads = ["axe_principal", "quartier", "arrondissement"]
+    return {
+        "global_kpis": (global_kpis_frame(fact), [F.col("total_mesures")], []),
+        "top_roads": (top_roads_frame(fact, places), [F.desc("indice_cong_moyen"), *roads], []),
+        "weather_impact": (weather_impact_frame(fact), [F.desc("indice_cong_moyen"), F.col("condition_meteo")], []),
+        "week_profile": (week_profile_frame(fact), [F.col("jour_semaine"), F.col("heure")], []),
+        "monthly_trend": (monthly_trend_frame(fact), [F.col("annee"), F.col("mois")], []),
+        "map_points": (map_points_frame(fact, places, keep_coordinates=True),
+                       [F.desc("congestion_moy"), *[F.col(c) for c in MAP_KEYS]],
+                       ["latitude_centre", "longitude_centre"]),
+        "active_districts": (active_districts_frame(places), [F.col("quartier")], []),
+    }
 
-    The position comes from the result's own sort (``zipWithIndex`` keeps the
-    order of a sorted DataFrame across partitions, without a global window).
-    """
-    cols = ordered.columns
-    record = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
-    recs = ordered.select(record.alias("record"))
-    indexed = recs.rdd.zipWithIndex().map(lambda t: (name, int(t[1]) + 1, t[0][0]))
-    return ordered.sparkSession.createDataFrame(indexed, "endpoint string, position int, record string")
+
+def json_records(name: str, rows: DataFrame, order: list, hidden: list[str]) -> DataFrame:
+    """Rows of a result as JSON objects with their 1-based position in the
+    result's total order (distributed numbering, no single-task sort)."""
+    ranked = positions(rows, [], order)
+    shown = [c for c in rows.columns if c not in hidden]
+    record = F.to_json(F.struct(*[F.col(c) for c in shown]), {"ignoreNullFields": "false"})
+    return ranked.select(F.lit(name).alias("endpoint"), F.col("position").cast("int").alias("position"),
+                         record.alias("record"))
 
 
 def dashboard_json_export_frames(spark: SparkSession, root: str) -> DataFrame:
     out = None
-    for name, df in endpoint_frames(spark, root).items():
-        part = json_records(name, df)
+    for name, (rows, order, hidden) in _endpoint_orders(spark, root).items():
+        part = json_records(name, rows, order, hidden)
         out = part if out is None else out.unionByName(part)
     return out
 

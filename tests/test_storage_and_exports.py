@@ -97,5 +97,7 @@ def test_json_export_round_trips(spark, sf001):
     assert [r.position for r in recs] == list(range(1, len(top) + 1))
     for rec, row in zip(recs, top):
         assert json.loads(rec.record) == row.asDict()
+    points = [json.loads(r.record) for r in out.where(F.col("endpoint") == "map_points").orderBy("position").collect()]
+    assert points == [r.asDict() for r in dashboard.map_points(spark, sf001).collect()]
     kpi = json.loads(out.where(F.col("endpoint") == "global_kpis").first().record)
     assert kpi["total_mesures"] == tables.fait_embouteillage(spark, sf001).count()
