@@ -254,3 +254,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near copies among all documents of a folder of tables."""
     return near_duplicate_groups(read(spark, root, "documents"))
+
+
+def first_copies(documents: DataFrame) -> DataFrame:
+    """One document of each group of near copies, with all columns. Rows
+    without a ``doc_id`` stay."""
+    others = near_duplicate_groups(documents).where("not kept").select("doc_id").distinct()
+    return documents.join(others, "doc_id", "left_anti").select(documents.columns)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.session import checkpoint_dir
@@ -62,3 +62,27 @@ def passes(filter_bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def utf8_size(text: str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
+BLOCK_ROWS = 50_000
+
+
+def sum_before(df: DataFrame, groups: list[str], value: str | int, name: str, order: list[str], rows: int) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows before this one in its
+    group; with the value 1, gapless positions from 0.
+
+    Rows are ordered by a hash block of the first order column, then by
+    ``order``. Only the blocks' sums meet, so no task holds a whole group.
+    ``rows``: about how many rows there are. ``df`` is read twice: store it
+    first if it is costly.
+    """
+    amount = F.col(value) if isinstance(value, str) else F.lit(value)
+    blocks = rows // BLOCK_ROWS + 1
+    df = df.withColumn("_block", F.pmod(F.xxhash64(order[0]), F.lit(blocks)).cast("int"))
+    before = Window.partitionBy(*groups, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sums = df.groupBy(*groups, "_block").agg(F.sum(amount).alias("_sum"))
+    earlier = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
+    return df.withColumn("_own", F.coalesce(F.sum(amount).over(before), F.lit(0))) \
+        .join(sums, [*groups, "_block"]) \
+        .withColumn(name, (F.col("_before") + F.col("_own")).cast("long")).drop("_block", "_own", "_before")
