@@ -12,13 +12,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.llm import credentials, decontamination, near_duplicates, packing, quality
+from roadpulse.llm import credentials, decontamination, near_duplicates, packing, text_quality
 from roadpulse.llm.tables import read, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop what the quality classifier rejects."""
-    return quality.accepted_documents(docs, read(spark, root, "labels"))
+    return text_quality.accepted_documents(docs, read(spark, root, "labels"))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
