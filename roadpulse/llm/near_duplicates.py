@@ -5,18 +5,21 @@ a shorter text is one shingle). Two documents are linked when the Jaccard
 similarity of their sets is at least 0.75, and the links' connected pieces are
 the groups of near copies.
 
-1. Each set gets a signature of 128 MinHash values, 16 bits of each. Documents
+1. Each set gets a signature of 48 MinHash values, 16 bits of each. Documents
    with equal sets form one class, and one of them stands for the class.
-2. The first 48 values are split into 12 chunks of 4. Signatures that differ in
-   at most 23 of the 48 have a chunk with at most one error (pigeonhole), so
-   they meet in a bucket if each chunk is entered once without each of its
-   values. At similarity 0.75 about 12 values differ; more than 23 do in about
-   one pair in ten thousand, and far fewer above that.
+2. The values are split into 12 chunks of 4. Signatures that differ in at most
+   23 values have a chunk with at most one error (pigeonhole), so they meet in a
+   bucket if each chunk is entered once without each of its values. At
+   similarity 0.75 about 12 values differ; more than 23 do in about one pair in
+   ten thousand, and far fewer above that.
 3. Each document is compared with the first of the buckets' documents it meets
-   most often. That joins large groups with one comparison a document.
-4. Buckets that still hold more than one group are compared in full, in blocks,
-   by the distance of the whole signatures. What passes is confirmed on the
-   full shingle sets, so every link is exact.
+   most often, then with its nearest neighbour outside its group for as long as
+   that joins groups. Large groups form with a few comparisons a document.
+4. Buckets that still hold more than one group are searched in full, in blocks.
+
+Before sets are compared, a bit map of 1024 parities sorts pairs out: each
+shingle flips one bit, so two maps never differ in more bits than the sets in
+shingles. What passes is confirmed on the full shingle sets: every link is exact.
 """
 
 from __future__ import annotations
@@ -36,13 +39,12 @@ from roadpulse.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-VALUES, INDEXED, CHUNK = 128, 48, 4
-# At similarity 0.75, 32 of 128 values differ on average, with a standard
-# deviation of 4.9: 57 leaves out one pair in a million or fewer.
-MAX_DISTANCE = 57
+VALUES, CHUNK, MAX_DISTANCE = 48, 4, 23
+PARITY_BITS = 1024
 BLOCK_ROWS = 4096  # buckets are compared in blocks of about so many documents
+FEW_LINKS = 1000  # nearest neighbours are tried until only one document in so many finds one
 _MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
-_MASKS = [(c, keep) for c in range(INDEXED // CHUNK) for keep in combinations(range(CHUNK), CHUNK - 1)]
+_MASKS = [(c, keep) for c in range(VALUES // CHUNK) for keep in combinations(range(CHUNK), CHUNK - 1)]
 
 
 def shingle_sets(slice_: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -68,27 +70,34 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return (mix(least) & np.uint64(0xFFFF)).astype(np.uint16)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    bits = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(bits, minlength=PARITY_BITS) & 1).astype(np.uint8))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
-            sizes, first, second, signatures = [], [], [], []
+            sizes, first, second, signatures, parities = [], [], [], [], []
             for s in shingle_sets(part):
                 sizes.append(len(s))
                 first.append(int(mix(s).sum(dtype=np.uint64)) if len(s) else 0)
                 second.append(int(np.bitwise_xor.reduce(mix(s + np.uint64(1)))) if len(s) else 0)
                 signatures.append(_signature(s).tobytes())
+                parities.append(_parities(s).tobytes())
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array(sizes, pa.int64()),
                 pa.array(np.array(first, np.uint64).view(np.int64)),
                 pa.array(np.array(second, np.uint64).view(np.int64)), pa.array(signatures, pa.binary()),
-            ], ["doc_id", "n_shingles", "set_sum", "set_xor", "signature"])
+                pa.array(parities, pa.binary()),
+            ], ["doc_id", "n_shingles", "set_sum", "set_xor", "signature", "parities"])
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_sum, set_xor, signature) of every document;
-    equal sets have equal (n_shingles, set_sum, set_xor)."""
+    """(doc_id, n_shingles, set_sum, set_xor, signature, parities) of every
+    document; equal sets have equal (n_shingles, set_sum, set_xor)."""
     return texts(documents).mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_sum long, set_xor long, signature binary")
+        _sketch, "doc_id long, n_shingles long, set_sum long, set_xor long, signature binary, parities binary")
 
 
 def _enter_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,19 +157,23 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         .mapInArrow(_compare, "a long, b long")
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within each run of equal (bucket, low, high) whose groups differ
-    and whose signatures are close. Rows arrive sorted by run."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        run = _run_keys(table)
-        last = int(np.searchsorted(np.cumsum(np.concatenate([[0], run[1:] != run[:-1]])),
-                                   np.count_nonzero(run[1:] != run[:-1])))
-        held = table.slice(last)
-        yield from _pairs_in_runs(table.slice(0, last), run[:last])
-    if held is not None:
-        yield from _pairs_in_runs(held, _run_keys(held))
+def _close_pairs(nearest: bool) -> callable:
+    """Pairs of close documents of different groups within each run of equal
+    (bucket, low, high); ``nearest`` keeps the closest partner of each row only.
+    Rows arrive sorted by run; a run cut by the end of a batch is carried on."""
+    def run(batches):
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            keys = _run_keys(table)
+            breaks = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            last = int(breaks[-1]) if len(breaks) else 0
+            held = table.slice(last)
+            yield from _pairs_in_runs(table.slice(0, last), keys[:last], nearest)
+        if held is not None:
+            yield from _pairs_in_runs(held, _run_keys(held), nearest)
+    return run
 
 
 def _run_keys(table: pa.Table) -> np.ndarray:
@@ -168,55 +181,64 @@ def _run_keys(table: pa.Table) -> np.ndarray:
     return mix(bucket.view(np.uint64) + mix(low.astype(np.uint64) << np.uint64(32) | high.astype(np.uint64)))
 
 
-def _pairs_in_runs(table: pa.Table, run: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _pairs_in_runs(table: pa.Table, run: np.ndarray, nearest: bool) -> Iterator[pa.RecordBatch]:
     n = table.num_rows
     if n < 2:
         return
-    signature = unragged(table["signature"].combine_chunks(), np.uint8)[0].reshape(n, VALUES)
+    values = unragged(table["signature"].combine_chunks(), np.uint16)[0].reshape(n, VALUES)
+    parities = unragged(table["parities"].combine_chunks(), np.uint64)[0].reshape(n, PARITY_BITS // 64)
     ids, group, size, side, low, high = (table[c].to_numpy() for c in ("id", "grp", "n_shingles", "side", "low", "high"))
     breaks = np.flatnonzero(np.concatenate([run[1:] != run[:-1], [True]])) + 1
     end = np.repeat(breaks, np.diff(np.concatenate([[0], breaks])))
+    best = np.full(n, 2**62, np.int64)  # distance and row of the nearest partner
     at, step = np.arange(n), 1
     while True:
         at = at[at + step < end[at]]
         if not len(at):
-            return
+            break
         to = at + step
         fit = (group[at] != group[to]) & ((low[at] == high[at]) | (side[at] != side[to]))
         fit &= 100 * np.minimum(size[at], size[to]) >= SIMILARITY_PERCENT * np.maximum(size[at], size[to])
         i, j = at[fit], to[fit]
         for k in range(0, len(i), 100_000):
             p, q = i[k:k + 100_000], j[k:k + 100_000]
-            near = (signature[p] != signature[q]).sum(axis=1) <= MAX_DISTANCE
-            p, q = ids[p[near]], ids[q[near]]
-            if len(p):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(p, q)), pa.array(np.maximum(p, q))], ["a", "b"])
+            apart = np.bitwise_count(parities[p] ^ parities[q]).sum(axis=1, dtype=np.int64)
+            near = (100 + SIMILARITY_PERCENT) * apart <= (100 - SIMILARITY_PERCENT) * (size[p] + size[q])
+            p, q, apart = p[near], q[near], apart[near]
+            near = (values[p] != values[q]).sum(axis=1) <= MAX_DISTANCE
+            p, q, apart = p[near], q[near], apart[near]
+            if nearest:
+                np.minimum.at(best, p, apart << 32 | q)
+                np.minimum.at(best, q, apart << 32 | p)
+            elif len(p):
+                yield _pair_rows(ids[p], ids[q], apart)
         step += 1
+    found = np.flatnonzero(best < 2**62)
+    if len(found):
+        yield _pair_rows(ids[found], ids[best[found] & 0xFFFFFFFF], best[found] >> 32)
 
 
-def _low_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values = unragged(batch.column("signature"), np.uint16)[0].astype(np.uint8)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("n_shingles"), ragged(values, np.arange(batch.num_rows + 1) * VALUES)],
-            ["id", "n_shingles", "signature"])
+def _pair_rows(a: np.ndarray, b: np.ndarray, apart: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(apart)], ["a", "b", "apart"])
 
 
-def _remaining_pairs(classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """All close pairs of documents that meet in a bucket and are in different
-    groups. ``groups``: (id, grp) of documents not alone in their group."""
+def _pairs_between(classes: DataFrame, groups: DataFrame, nearest: bool) -> DataFrame:
+    """Close pairs (a, b) of documents that meet in a bucket and are in
+    different groups: all, or each document's nearest only. ``groups``:
+    (id, grp) of documents not alone in their group."""
     entries = bucket_entries(classes).join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
     mixed = entries.groupBy("bucket").agg(F.min("grp").alias("x"), F.max("grp").alias("y"), F.count("*").alias("n")) \
         .where("x < y").select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-    short = classes.select("id", "n_shingles", "signature").mapInArrow(
-        _low_bytes, "id long, n_shingles long, signature binary")
     rows = entries.join(mixed, "bucket") \
         .withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("bucket", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
-                "side", "id", "grp").join(short, "id")
-    return rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high") \
-        .mapInArrow(_close_pairs, "a long, b long").distinct()
+                "side", "id", "grp").join(classes.select("id", "n_shingles", "signature", "parities"), "id")
+    pairs = rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high") \
+        .mapInArrow(_close_pairs(nearest), "a long, b long, apart long")
+    if nearest:
+        pairs = pairs.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("m")).select("a", F.col("m.b").alias("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -225,6 +247,17 @@ def _groups(links: DataFrame) -> DataFrame:
     return found.select(F.col("noeud").alias("id"), F.col("composante").alias("grp"))
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after joining those that the links (a, b) connect."""
+    grouped = lambda side: groups.select(F.col("id").alias(side), F.col("grp").alias(f"grp_{side}"))
+    between = links.join(grouped("a"), "a", "left").join(grouped("b"), "b", "left")
+    ends = between.select(F.coalesce("grp_a", "a").alias("a"), F.coalesce("grp_b", "b").alias("b"))
+    whole = stored(_groups(ends).select(F.col("id").alias("grp"), F.col("grp").alias("whole")), "groups")
+    known = groups.unionByName(whole.select(F.col("grp").alias("id"), "grp")).distinct()
+    return stored(known.join(whole, "grp", "left").groupBy("id")
+                  .agg(F.min(F.coalesce("whole", "grp")).alias("grp")), "groups")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
@@ -234,19 +267,22 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     sketch = stored(sketches(documents), "sketches")
-    classes = stored(sketch.where("n_shingles > 0").groupBy("n_shingles", "set_sum", "set_xor")
-                     .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
-    first = stored(confirmed(stored(_first_partners(bucket_entries(classes)), "partners"), documents), "links")
-    groups = stored(_groups(first), "groups")
-    rest = stored(confirmed(stored(_remaining_pairs(classes, groups), "pairs"), documents), "links")
-    grouped = lambda side: groups.select(F.col("id").alias(side), F.col("grp").alias(f"grp_{side}"))
-    between = rest.join(grouped("a"), "a", "left").join(grouped("b"), "b", "left") \
-        .select(F.coalesce("grp_a", "a").alias("a"), F.coalesce("grp_b", "b").alias("b"))
-    merged = _groups(between).select(F.col("id").alias("grp"), F.col("grp").alias("whole"))
-    named = classes.drop("signature").join(groups, "id", "left") \
-        .withColumn("grp", F.coalesce("grp", "id")).join(merged, "grp", "left") \
-        .select("n_shingles", "set_sum", "set_xor", F.coalesce("whole", "grp").alias("component_id"))
-    return sketch.drop("signature").join(named, ["n_shingles", "set_sum", "set_xor"], "left") \
+    classes = stored(
+        sketch.where("n_shingles > 0").groupBy("n_shingles", "set_sum", "set_xor")
+        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"),
+             F.first("parities").alias("parities")), "classes")
+    links = stored(confirmed(stored(_first_partners(bucket_entries(classes)), "pairs"), documents), "links")
+    groups = stored(_groups(links), "groups")
+    few = classes.count() // FEW_LINKS
+    while links.count() > few:
+        pairs = stored(_pairs_between(classes, groups, nearest=True), "pairs")
+        links = stored(confirmed(pairs, documents), "links")
+        groups = _merged(groups, links)
+    pairs = stored(_pairs_between(classes, groups, nearest=False), "pairs")
+    groups = _merged(groups, stored(confirmed(pairs, documents), "links"))
+    named = classes.join(groups, "id", "left") \
+        .select("n_shingles", "set_sum", "set_xor", F.coalesce("grp", "id").alias("component_id"))
+    return sketch.drop("signature", "parities").join(named, ["n_shingles", "set_sum", "set_xor"], "left") \
         .withColumn("component_id", F.coalesce("component_id", "doc_id")) \
         .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
