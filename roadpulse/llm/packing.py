@@ -24,7 +24,7 @@ from roadpulse.llm.words import long_ids, text_slices
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-_CACHED_UNITS = 500_000
+_CACHED_UNITS = 800_000
 # The tokenizer never joins a space followed by a visible character to what
 # stands before it, so texts can be tokenised in units that begin there.
 _UNIT = re.compile(r"(?= \S)")
@@ -35,9 +35,11 @@ def _pieces(tokenizer_json, length: int, end_id: int, keep_ids: bool) -> callabl
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        tokenizer.encode_special_tokens = True
-        ids_of: dict[str, bytes] = {}
+        shared = tokenizer_json.value  # one dict in each Python worker, whichever tasks it runs
+        if "tokenizer" not in shared:
+            shared["tokenizer"], shared["ids_of"] = Tokenizer.from_str(shared["json"]), {}
+            shared["tokenizer"].encode_special_tokens = True
+        tokenizer, ids_of = shared["tokenizer"], shared["ids_of"]
         end = np.uint32(end_id).tobytes()
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -73,7 +75,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = SEQUEN
     ``keep_ids``.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        vocabulary = documents.sparkSession.sparkContext.broadcast(f.read())
+        vocabulary = documents.sparkSession.sparkContext.broadcast({"json": f.read()})
     return texts(documents).mapInArrow(
         _pieces(vocabulary, length, end_id, keep_ids),
         "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")

@@ -87,16 +87,17 @@ def record_headers(spark: SparkSession, archive: Archive) -> DataFrame:
 
 
 def original_records(spark: SparkSession, archive: Archive) -> DataFrame:
-    """(page_id, record): the bytes of every record as in a WARC file."""
+    """(page_id, record): every record as in a WARC file, up to the two line
+    ends that close it."""
     body = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
     return record_headers(spark, archive).join(verified_payloads(spark, archive), "digest") \
-        .select("page_id", F.concat("header", body, F.lit(b"\r\n\r\n")).alias("record"))
+        .select("page_id", F.concat("header", body).alias("record"))
 
 
 def export_warc(spark: SparkSession, archive: Archive, path: str) -> None:
     """Write the records as WARC files (one gzip stream a file)."""
     original_records(spark, archive).select(F.decode("record", "UTF-8").alias("value")) \
-        .write.option("lineSep", "").option("compression", "gzip").text(path)
+        .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
