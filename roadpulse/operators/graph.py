@@ -51,7 +51,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return roots_as_leaves == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(noeud, composante, taille) for every node of the (src, dst) edge list,
     direction ignored; ``composante`` is the smallest node id of the component."""
     spark = edges.sparkSession
@@ -59,12 +59,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     nodes = edges.select(F.col("src").alias("noeud")).unionByName(edges.select(F.col("dst").alias("noeud"))) \
         .distinct()
     e = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
-    else:
-        raise RuntimeError("connected components did not converge")
     parent = e.select(F.col("b").alias("noeud"), F.col("a").alias("composante"))
     labelled = nodes.join(parent, "noeud", "left") \
         .withColumn("composante", F.coalesce("composante", "noeud"))
@@ -72,21 +68,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     return labelled.join(sizes, "composante").select("noeud", "composante", "taille")
 
 
-def shortest_paths(arcs: DataFrame, sources: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def shortest_paths(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     """Least-cost paths from labelled source nodes.
 
     ``arcs``: (src, dst, cost, km); ``sources``: (label, node). Returns
     (label, node, cost, km, arcs) with the least total cost from the label's
     sources and, among least-cost paths, the fewest arcs. Each round relaxes
-    only the arcs leaving nodes improved in the previous round.
+    only the arcs leaving nodes improved in the previous round, until none
+    improves. Arcs are stored once; costs must not be negative.
     """
     spark = arcs.sparkSession
     checkpoint_dir(spark)
-    arcs = arcs.select("src", "dst", "cost", "km")
+    arcs = arcs.select("src", "dst", "cost", "km").repartition("src").checkpoint()
     best = sources.select("label", "node", F.lit(0.0).alias("cost"), F.lit(0.0).alias("km"),
                           F.lit(0).cast("long").alias("arcs")).distinct().checkpoint()
     frontier = best
-    for _ in range(max_rounds):
+    while True:
         cand = frontier.join(arcs, frontier["node"] == arcs["src"]).select(
             "label", F.col("dst").alias("node"),
             (frontier["cost"] + arcs["cost"]).alias("cost"), (frontier["km"] + arcs["km"]).alias("km"),

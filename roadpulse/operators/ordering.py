@@ -6,6 +6,10 @@ one task, which fails when a group (a week of facts, a busy place) is large.
 Here the rows are range-partitioned on (group, order), numbered inside each
 physical partition, and shifted by the row counts of the partitions before
 them; only one small count per (partition, group) is exchanged.
+
+Range bounds come from a sample that Spark draws anew each time it runs the
+step, so the partitioned rows are stored once, and both numbers and counts are
+taken from that copy.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.session import checkpoint_dir
+
 
 def positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str = "position",
               partitions: int | None = None) -> DataFrame:
@@ -24,6 +30,8 @@ def positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols]
     ranged = df.repartitionByRange(n, *keys, *order).withColumn("__pid", F.spark_partition_id())
+    checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     local = ranged.withColumn(
         "__rn", F.row_number().over(Window.partitionBy("__pid", *group_cols).orderBy(*order)))
     counts = local.groupBy("__pid", *group_cols).agg(F.count(F.lit(1)).alias("__c"))

@@ -28,13 +28,16 @@ MEASURE_SCALE = {
 
 
 def with_calendar(fact: DataFrame, columns: Iterable[str], id_col: str = "id_temps",
-                  rules: CityRules = DEFAULT_RULES) -> DataFrame:
+                  rules: CityRules = DEFAULT_RULES, keep_unknown: bool = False) -> DataFrame:
     """Facts whose ``id_temps`` is a calendar slot, with the named calendar
     attributes added; the same rows as an inner join with the calendar
-    dimension, computed in the same stage as the scan (no join, no shuffle)."""
+    dimension, computed in the same stage as the scan (no join, no shuffle).
+    ``keep_unknown`` keeps the other facts too, with null attributes."""
     slot = slot_of_id_temps(id_col, rules)
     cal = calendar_columns("__slot", list(columns))
-    out = fact.withColumn("__slot", slot).where(F.col("__slot").isNotNull())
+    out = fact.withColumn("__slot", slot)
+    if not keep_unknown:
+        out = out.where(F.col("__slot").isNotNull())
     return out.select("*", *[cal[c].alias(c) for c in cal]).drop("__slot")
 
 

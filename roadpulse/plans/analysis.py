@@ -243,8 +243,7 @@ def update_hourly_mart(spark: SparkSession, fact: DataFrame, places: DataFrame,
     ``date_complete``) with their recomputation; other dates keep their
     files (dynamic partition overwrite). Returns the recomputed rows."""
     rows = hourly_mart_for_dates(fact, places, touched_dates(fact, batch_id))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy("date_complete").parquet(mart_path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_complete").parquet(mart_path)
     return rows
 
 

@@ -42,7 +42,7 @@ def write_weekly(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     b = fact.withColumn(PARTITION_COLUMN, F.to_date(bucket_start(F.col("ts"))))
     b = b.repartitionByRange(n, F.col(PARTITION_COLUMN), F.col("id_lieu"), F.col("ts"))
-    b.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
+    b.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_weekly(spark: SparkSession, path: str, start: dt.datetime | None = None,
@@ -99,10 +99,13 @@ def compact_aged(spark: SparkSession, path: str, as_of: dt.datetime, target: str
 
 def replace_buckets(spark: SparkSession, compacted: str, path: str) -> None:
     """Swap compacted buckets into the live table with dynamic partition
-    overwrite: only the buckets present in ``compacted`` are replaced."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df = read_weekly(spark, compacted)
-    df.write.mode("overwrite").option("compression", "zstd").partitionBy(PARTITION_COLUMN).parquet(path)
+    overwrite: only the buckets present in ``compacted`` are replaced. Rows
+    are sorted again, as a reader may take staged files in any order."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(PARTITION_COLUMN), *compaction_order()]
+    df = read_weekly(spark, compacted).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd") \
+        .partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def aged_partition_compaction(spark: SparkSession, root: str,

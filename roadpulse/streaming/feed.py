@@ -37,11 +37,13 @@ LATENESS = dt.timedelta(hours=2)
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "traffic_readings*.parquet",
                 max_files: int | None = None) -> DataFrame:
-    """The reading feed of a folder as a stream of parquet files."""
-    reader = spark.readStream.schema(TRAFFIC_READINGS).option("pathGlobFilter", pattern)
+    """The reading feed of a folder as a stream of parquet files. What the
+    pattern matches can be files or folders of part files."""
+    reader = spark.readStream.schema(TRAFFIC_READINGS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # Braces make any name a pattern, for which Spark asks for no base folder.
+    return reader.parquet(os.path.join(folder, "{" + pattern + "}"))
 
 
 class VersionedTable:
@@ -54,26 +56,26 @@ class VersionedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    def versions(self) -> list[int]:
+        """Batch ids written so far, from the folders' names: a version
+        without rows counts as well."""
+        sc = self.spark.sparkContext
+        p = sc._jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
 
     def all(self, before: int | None = None) -> DataFrame | None:
-        if not self._exists():
+        if not self.versions():
             return None
         df = self.spark.read.parquet(self.path)
         return df.where(F.col("batch") < before) if before is not None else df
 
-    def latest(self, before: int) -> DataFrame | None:
-        """Rows of the latest version written by a batch before ``before``."""
-        df = self.all(before)
-        if df is None:
-            return None
-        last = df.agg(F.max("batch")).first()[0]
-        if last is None:
-            return None
-        return df.where(F.col("batch") == last).drop("batch")
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        """Rows of the latest version, or of the latest one that a batch
+        before ``before`` wrote."""
+        found = [v for v in self.versions() if before is None or v < before]
+        return self.spark.read.parquet(os.path.join(self.path, f"batch={found[-1]}")) if found else None
 
 
 def frontier_state(batch: DataFrame, previous: tuple | None) -> tuple:
@@ -214,13 +216,12 @@ class WindowedFeedJob:
     def result(self) -> DataFrame:
         """All emitted windows plus the windows still open at the end."""
         emitted = self.emitted.all()
-        last = self.open.all()
+        last = self.open.latest()
         parts = []
         if emitted is not None:
             parts.append(emitted.drop("batch"))
         if last is not None:
-            top = last.agg(F.max("batch")).first()[0]
-            parts.append(last.where(F.col("batch") == top).drop("batch"))
+            parts.append(last)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -119,11 +119,10 @@ class StreamFactLoad:
         facts = self.facts.all()
         out = facts.drop("batch") if facts is not None else None
         if final:
-            meta = self.meta.all()
+            meta = self.meta.latest()
             if meta is not None:
-                last = meta.agg(F.max("batch")).first()[0]
-                row = meta.where(F.col("batch") == last).first()
-                pending = self.pending.latest(last + 1)
+                row = meta.first()
+                pending = self.pending.latest()
                 if pending is not None:
                     rows = FA.fact_rows(pending, self.label, row["id_base"], row["borne_lieu"])
                     out = rows if out is None else out.unionByName(rows)

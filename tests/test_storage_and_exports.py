@@ -90,6 +90,23 @@ def test_positions_match_row_number(spark):
     assert got.exceptAll(exp).count() == 0 and got.count() == exp.count()
 
 
+def test_positions_are_gapless_on_rows_beyond_the_range_sample(spark):
+    df = spark.range(200_000).select("id", F.xxhash64("id").alias("v"), F.repeat(F.lit("x"), 50).alias("more"))
+    got = positions(df, [], [F.col("v")], partitions=8)
+    r = got.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
+    assert tuple(r) == (1, 200_000, 200_000)
+
+
+def test_full_overwrite_leaves_no_old_bucket(spark, sf001, scratch_dir):
+    fact = tables.fait_embouteillage(spark, sf001)
+    path = os.path.join(scratch_dir, "weekly")
+    storage.write_weekly(fact.limit(1000), path)
+    some = fact.where("id_temps < 202302010000").limit(45)
+    n = some.count()
+    storage.write_weekly(some, path)
+    assert storage.read_weekly(spark, path).count() == n
+
+
 def test_json_export_round_trips(spark, sf001):
     out = dashboard.dashboard_json_export(spark, sf001)
     recs = out.where(F.col("endpoint") == "top_roads").orderBy("position").collect()

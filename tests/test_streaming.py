@@ -14,7 +14,7 @@ from roadpulse.operators.weather import weather_hours
 from roadpulse.plans import loads
 from roadpulse.sources import tables
 from roadpulse.sources.schemas import TRAFFIC_READINGS
-from roadpulse.streaming import monitors
+from roadpulse.streaming import feed, monitors
 from roadpulse.streaming.feed import feed_stream, run_until_caught_up
 from roadpulse.streaming.load import STREAM_FACT_COLUMNS, StreamFactLoad
 
@@ -167,5 +167,22 @@ def test_stream_fact_load_equals_batch_load(spark, sf0001, scratch_dir):
     assert rej.count() == loads.reading_rejects(spark, sf0001).count()
 
 
+def test_feed_reads_a_folder_of_part_files(spark, sf0001, scratch_dir):
+    readings = tables.traffic_readings(spark, sf0001)
+    readings.repartition(3).write.parquet(os.path.join(scratch_dir, "traffic_readings.parquet"))
+    query = feed.feed_stream(spark, scratch_dir, "traffic_readings.parquet").writeStream.format("memory") \
+        .queryName("parts").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("parts").count() == readings.count()
+
+
+def test_latest_state_can_be_empty(spark, scratch_dir):
+    table = feed.VersionedTable(spark, os.path.join(scratch_dir, "state"))
+    assert table.latest() is None
+    table.write(spark.range(3), 0)
+    table.write(spark.range(0), 1)
+    assert table.latest().count() == 0 and table.latest(1).count() == 3
+
+
 def test_feed_schema_is_explicit():
     assert [f.name for f in TRAFFIC_READINGS.fields][0] == "id_lecture"
