@@ -100,3 +100,23 @@ def shortest_paths(arcs: DataFrame, sources: DataFrame) -> DataFrame:
             .unionByName(improved).checkpoint()
         frontier = improved
     return best
+
+
+def follow_links(links: DataFrame) -> DataFrame:
+    """Where chains of links end: (node, end, steps) from (node, next), with
+    ``next`` null at an end. Nodes are distinct and chains have no cycle.
+
+    Each round doubles the distance looked ahead, so a chain of n links takes
+    about log2(n) rounds.
+    """
+    checkpoint_dir(links.sparkSession)
+    found = links.select("node", F.coalesce("next", "node").alias("end"), F.col("next").isNotNull().cast("long").alias("steps")) \
+        .checkpoint()
+    while True:
+        ahead = found.where("steps > 0").select(F.col("node").alias("end"), F.col("end").alias("further"), F.col("steps").alias("more"))
+        longer = found.join(ahead, "end", "left").select(
+            "node", F.coalesce("further", "end").alias("end"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.col("more").isNotNull().alias("moved")).checkpoint()
+        if longer.where("moved").isEmpty():
+            return found
+        found = longer.drop("moved")

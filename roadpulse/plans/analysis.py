@@ -35,12 +35,12 @@ STAGED_COLUMNS = (
     "vitesse_moyenne_kmh", "vitesse_libre_kmh", "indice_congestion", "niveau_service",
     "delai_supplementaire_min", "longueur_bouchon_km", "flag_incident", "ts",
 )
+STAGED_FILTER = "indice_congestion > 0 AND vitesse_moyenne_kmh >= 0 AND volume_vehicules >= 0"
 
 
 def staged_facts_frame(fact: DataFrame) -> DataFrame:
     """Facts passing the basic sanity filters (a null fails), 15 columns."""
-    ok = (F.col("indice_congestion") > 0) & (F.col("vitesse_moyenne_kmh") >= 0) & (F.col("volume_vehicules") >= 0)
-    return fact.where(F.coalesce(ok, F.lit(False))).select(*STAGED_COLUMNS)
+    return fact.where(STAGED_FILTER).select(*STAGED_COLUMNS)
 
 
 ENRICHED_CALENDAR = ("date_complete", "nom_jour", "heure", "tranche_horaire", "est_heure_pointe", "est_weekend",

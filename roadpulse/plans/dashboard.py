@@ -244,23 +244,9 @@ DASHBOARD_ENDPOINTS = ("global_kpis", "top_roads", "weather_impact", "week_profi
                        "map_points", "active_districts")
 
 
-def endpoint_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {
-        "global_kpis": global_kpis(spark, root),
-        "top_roads": top_roads(spark, root),
-        "weather_impact": weather_impact(spark, root),
-        "week_profile": week_profile(spark, root),
-        "monthly_trend": monthly_trend(spark, root),
-        "map_points": map_points(spark, root),
-        "active_districts": active_districts(spark, root),
-    }
-
-
-def _endpoint_orders(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, list, list[str]]]:
+def _endpoint_orders(fact: DataFrame, places: DataFrame) -> dict[str, tuple[DataFrame, list, list[str]]]:
     """Each endpoint's rows with the total order they are served in and the
     columns that only serve that order."""
-    fact = tables.fait_embouteillage(spark, root)
-    places = tables.dim_lieu(spark, root)
     roads = ["axe_principal", "quartier", "arrondissement"]
     return {
         "global_kpis": (global_kpis_frame(fact), [F.col("total_mesures")], []),
@@ -287,7 +273,8 @@ def json_records(name: str, rows: DataFrame, order: list, hidden: list[str]) ->
 
 def dashboard_json_export_frames(spark: SparkSession, root: str) -> DataFrame:
     out = None
-    for name, (rows, order, hidden) in _endpoint_orders(spark, root).items():
+    endpoints = _endpoint_orders(tables.fait_embouteillage(spark, root), tables.dim_lieu(spark, root))
+    for name, (rows, order, hidden) in endpoints.items():
         part = json_records(name, rows, order, hidden)
         out = part if out is None else out.unionByName(part)
     return out
@@ -298,10 +285,11 @@ def dashboard_json_export(spark: SparkSession, root: str) -> DataFrame:
     return dashboard_json_export_frames(spark, root)
 
 
-def write_dashboard_json(spark: SparkSession, root: str, target: str) -> None:
-    """Write one JSON-lines folder per endpoint under ``target``."""
-    for name, df in endpoint_frames(spark, root).items():
-        df.write.mode("overwrite").json(os.path.join(target, name), ignoreNullFields=False)
+def write_dashboard_json(fact: DataFrame, places: DataFrame, target: str) -> None:
+    """Write one folder of JSON lines per endpoint under ``target``, in the
+    order they are served in."""
+    for name, (rows, order, hidden) in _endpoint_orders(fact, places).items():
+        rows.orderBy(*order).drop(*hidden).write.mode("overwrite").json(os.path.join(target, name), ignoreNullFields=False)
 
 
 # --- expected-result SQL (DuckDB) of each result set --------------------------

@@ -30,6 +30,7 @@ from roadpulse.operators.weather import WEATHER_HOUR_COLUMNS, error_responses, w
 from roadpulse.plans.sqlparts import CURRENT_PLACES_CTE, SEGMENTS_CTE, borough_sql, critical_sql, district_sql
 from roadpulse.rules import DEFAULT_RULES, CityRules
 from roadpulse.sources import tables
+from roadpulse.sources.files import path_exists
 
 # Extraction and validity date used when a load is not given one, so that
 # results repeat from run to run.
@@ -38,13 +39,6 @@ DEFAULT_BATCH_ID = "LOAD-20250101"
 DEFAULT_LOAD_TIME = dt.datetime(2025, 1, 1, 5, 0)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 # --- segments ------------------------------------------------------------------
 
 def road_segments_load(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -187,7 +181,7 @@ def load_facts(spark: SparkSession, readings: DataFrame, warehouse: str, batch_i
     classified = spark.read.parquet(staging)
     RD.rejects_frame(classified).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
         .parquet(os.path.join(warehouse, "quarantaine", f"batch_id={batch_id}"))
-    stored = spark.read.parquet(fact_path) if _exists(spark, fact_path) else None
+    stored = spark.read.parquet(fact_path) if path_exists(spark, fact_path) else None
     if stored is None:
         from roadpulse.sources.schemas import FAIT_EMBOUTEILLAGE
         stored = spark.createDataFrame([], FAIT_EMBOUTEILLAGE)

@@ -9,7 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from roadpulse.operators.episodes import jam_episodes, refresh_episodes
-from roadpulse.operators.graph import connected_components
+from roadpulse.operators.graph import connected_components, follow_links
 from roadpulse.plans import network
 from roadpulse.sources import tables
 
@@ -83,6 +83,35 @@ def test_travel_times_match_dijkstra(spark, sf001):
     assert network.travel_time_from_node(spark, sf001, -1).count() == 0
 
 
+def test_trip_times_by_band_match_dijkstra(spark, sf0001):
+    edges, band = tables.road_edges(spark, sf0001), "Nuit (20h-6h)"
+    speeds = {r.code_segment: r.vitesse for r in network.band_speeds(
+        tables.fait_embouteillage(spark, sf0001), tables.dim_lieu(spark, sf0001)).where(F.col("tranche_horaire") == band).collect()}
+    free, night = [], []
+    for r in network.network_arcs(edges).collect():
+        speed = speeds.get(f"OSM_{r.u}_{r.v}_{r.key}")
+        free.append((r.src, r.dst, r.cost))
+        night.append((r.src, r.dst, r.km / speed * 60 if speed else r.cost))
+    nodes = {r.label: r.node for r in network.district_nodes(network.located_segments(spark, sf0001)).collect()}
+    expected = {}
+    for a, start in nodes.items():
+        slow, fast = _dijkstra(night, start), _dijkstra(free, start)
+        expected |= {(a, b): (slow[end][0], round(fast[end][0], 2)) for b, end in nodes.items() if a != b and end in slow}
+    rows = network.trip_time_by_band(spark, sf0001).collect()
+    got = {(r.quartier_origine, r.quartier_destination): (r.duree_min, r.duree_reference_min)
+           for r in rows if r.tranche_horaire == band}
+    assert len(rows) == 4 * len(got) and set(got) == set(expected) and got
+    for pair, (slow, fast) in expected.items():
+        assert abs(got[pair][0] - slow) < 1e-9 and abs(got[pair][1] - fast) < 0.011
+
+
+def test_causes_are_followed_to_their_start(spark):
+    # Made-up links: a chain of 40 nodes and one node alone.
+    rows = [(i, i + 1 if i < 39 else None) for i in range(40)] + [(100, None)]
+    got = {r.node: (r.end, r.steps) for r in follow_links(spark.createDataFrame(rows, "node long, next long")).collect()}
+    assert got == {i: (39, 39 - i) for i in range(40)} | {100: (100, 0)}
+
+
 def _episodes_brute(rows):
     """rows: (id_lieu, slot datetime, index float, incident bool)."""
     by = defaultdict(lambda: defaultdict(list))

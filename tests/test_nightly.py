@@ -18,3 +18,7 @@ def test_second_night_adds_nothing(spark, sf0001, scratch_dir):
     for name in ("vm_trafic_horaire", "vm_axes_critiques", "vm_impact_meteo", "vm_profil_semaine",
                  "agg_axes_critiques"):
         assert first[f"mart:{name}"] == second[f"mart:{name}"] > 0
+    assert first["modele:fait_trafic_enrichi"] == second["modele:fait_trafic_enrichi"] > 0
+    assert first["controles_en_echec"] == second["controles_en_echec"]
+    kpis = spark.read.json(os.path.join(wh, "tableau_de_bord", "global_kpis")).collect()
+    assert [r.total_mesures for r in kpis] == [second["faits_stockes"]]
