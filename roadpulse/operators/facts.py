@@ -74,6 +74,9 @@ def fact_rows(chosen: DataFrame, batch_id: str, id_base: int, place_bound: int,
     ``id_fait`` = ``id_base`` + 1 + slot number x ``place_bound`` + ``id_lieu``:
     unique per (slot, place), above every stored id, and a pure function of
     the row, so a recomputed partition yields the same ids.
+
+    A measure too large for its column fails the load, as a database would,
+    and is never stored as a null.
     """
     since = epoch_micros(F.col("ts")) - epoch_micros(ntz(rules.calendar_start))
     slot_no = F.floor(since / F.lit(rules.slot_minutes * 60 * 1_000_000)).cast("long")
@@ -85,16 +88,16 @@ def fact_rows(chosen: DataFrame, batch_id: str, id_base: int, place_bound: int,
         F.lit(None).cast("long").alias("id_trajet"),
         F.lit(SIMULATION_SENSOR_ID).cast("long").alias("id_capteur"),
         F.col("volume_vehicules").cast("int").alias("volume_vehicules"),
-        F.col("volume_vehicules").try_cast("decimal(10,2)").alias("volume_pce"),
-        F.col("densite_vehicules_km").try_cast("decimal(10,3)").alias("densite_vehicules_km"),
-        F.col("vitesse_moyenne_kmh").try_cast("decimal(8,2)").alias("vitesse_moyenne_kmh"),
-        F.col("vitesse_libre_kmh").try_cast("decimal(8,2)").alias("vitesse_libre_kmh"),
-        F.col("indice_congestion").try_cast("decimal(8,4)").alias("indice_congestion"),
+        F.col("volume_vehicules").cast("decimal(10,2)").alias("volume_pce"),
+        F.col("densite_vehicules_km").cast("decimal(10,3)").alias("densite_vehicules_km"),
+        F.col("vitesse_moyenne_kmh").cast("decimal(8,2)").alias("vitesse_moyenne_kmh"),
+        F.col("vitesse_libre_kmh").cast("decimal(8,2)").alias("vitesse_libre_kmh"),
+        F.col("indice_congestion").cast("decimal(8,4)").alias("indice_congestion"),
         "niveau_service",
-        F.col("longueur_bouchon_km").try_cast("decimal(8,3)").alias("longueur_bouchon_km"),
-        F.col("temps_parcours_min").try_cast("decimal(8,2)").alias("temps_parcours_min"),
-        F.col("temps_reference_min").try_cast("decimal(8,2)").alias("temps_reference_min"),
-        F.col("delai_supplementaire_min").try_cast("decimal(8,2)").alias("delai_supplementaire_min"),
+        F.col("longueur_bouchon_km").cast("decimal(8,3)").alias("longueur_bouchon_km"),
+        F.col("temps_parcours_min").cast("decimal(8,2)").alias("temps_parcours_min"),
+        F.col("temps_reference_min").cast("decimal(8,2)").alias("temps_reference_min"),
+        F.col("delai_supplementaire_min").cast("decimal(8,2)").alias("delai_supplementaire_min"),
         "flag_incident",
         F.lit(False).alias("flag_donnee_manquante"),
         F.lit(batch_id).alias("batch_id"),

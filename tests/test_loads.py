@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
+from roadpulse.operators import facts as FA
 from roadpulse.operators import places as PL
 from roadpulse.operators import readings as RD
+from roadpulse.operators.weather import weather_hours
 from roadpulse.plans import loads
 from roadpulse.sources import tables
 
@@ -91,3 +95,14 @@ def test_weather_hours_unique_and_latest(spark, sf001):
     hours = loads.weather_hours_load(spark, sf001)
     assert hours.select("date_heure").distinct().count() == hours.count()
     assert hours.where(F.col("condition_meteo").isNull()).count() == 0
+
+
+def test_oversized_measure_fails_the_load(spark, sf0001):
+    # Made-up volume, too large for the stored decimal.
+    chosen = FA.first_received(FA.candidate_facts(
+        RD.classify(tables.traffic_readings(spark, sf0001), tables.dim_lieu(spark, sf0001)),
+        weather_hours(tables.weather_payloads(spark, sf0001)))).limit(5)
+    assert FA.fact_rows(chosen, "essai", 0, 1000).count() == 5
+    large = FA.fact_rows(chosen.withColumn("volume_vehicules", F.lit(2_000_000_000)), "essai", 0, 1000)
+    with pytest.raises(ArithmeticException):
+        large.collect()
