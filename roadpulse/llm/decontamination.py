@@ -1,13 +1,14 @@
 """Documents that hold passages of benchmark items, also edited ones.
 
-1. Seeds are four-word grams of the items. Only those that are rare for their
-   item count: grams in ten times as many documents as the item's rarer grams
-   are common phrases. An item copied to many documents keeps its seeds, as all
-   its grams are about as frequent.
+1. Seeds are all four-word grams of the items. How often a gram stands in the
+   corpus doesn't matter: an item that was copied and edited many times is found
+   in each copy.
 2. Seeds found in a document cut out the passages around them, and join them to
    the items they come from.
 3. Smith-Waterman alignment of words scores each pair. Changed, added and left
    out words cost a little; the score is the share of the item that is found.
+   Pairs with too few words in common to reach the least score, as those that
+   share a common phrase only, are passed over.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from roadpulse.llm.tables import bit_filter, passes, read, stored, texts
 from roadpulse.llm.words import long_ids, ragged, text_slices, unragged, word_hashes
 
 SEED_WORDS = 4
-COMMON = 10  # times the lower quartile of the item's document counts
 LEAKED = 0.5  # share of an item from which a document holds it
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
@@ -45,19 +45,6 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["gram", "item_id"])
 
 
-def _grams_in(wanted) -> callable:
-    """Each wanted gram of a document once."""
-    def run(batches):
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                words = word_hashes(part.column("text"), lower=True)
-                grams, whole = words.windows(SEED_WORDS)
-                at = np.flatnonzero(whole)[passes(wanted.value, grams[whole])]
-                rows = np.unique(np.stack([words.text_of[at], grams[at].view(np.int64)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(rows[1])], ["gram"])
-    return run
-
-
 def _passages(seeds, margin: int) -> callable:
     """Runs of words around seeds: a run ends where no seed follows for twice
     the margin."""
@@ -97,7 +84,11 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         (x, xs), (y, ys) = (unragged(batch.column(c), np.uint64) for c in ("item", "passage"))
-        scores = [alignment(x[xs[i]:xs[i + 1]], y[ys[i]:ys[i + 1]]) for i in range(batch.num_rows)]
+        scores = []
+        for i in range(batch.num_rows):
+            item, passage = x[xs[i]:xs[i + 1]], y[ys[i]:ys[i + 1]]
+            most = MATCH * np.isin(item, passage).sum()  # no alignment scores more
+            scores.append(alignment(item, passage) if most >= LEAKED * MATCH * len(item) else 0.0)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("item_id"), batch.column("start"), pa.array(scores, pa.float64())],
             ["doc_id", "item_id", "start", "score"])
@@ -113,13 +104,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text").distinct()
     words = items.mapInArrow(_item_words, "item_id long, item binary")
-    grams = stored(items.mapInArrow(_item_seeds, "gram long, item_id long").distinct(), "grams")
+    seeds = stored(items.mapInArrow(_item_seeds, "gram long, item_id long").distinct(), "seeds")
     docs = texts(documents)
-    wanted = spark.sparkContext.broadcast(bit_filter(grams, "gram"))
-    found = docs.mapInArrow(_grams_in(wanted), "gram long").groupBy("gram").agg(F.count("*").alias("n"))
-    counted = stored(grams.join(found, "gram"), "counted")
-    usual = counted.groupBy("item_id").agg(F.percentile("n", F.lit(0.25)).alias("usual"))
-    seeds = stored(counted.join(usual, "item_id").where(F.col("n") <= COMMON * F.col("usual")).select("gram", "item_id"), "seeds")
     margin = (words.agg(F.max(F.octet_length("item"))).first()[0] or 0) // 8
     passages = stored(docs.mapInArrow(
         _passages(spark.sparkContext.broadcast(bit_filter(seeds, "gram")), margin),

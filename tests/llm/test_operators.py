@@ -158,6 +158,21 @@ def test_edited_benchmark_items_are_found(spark, documents, nothing):
     assert decontamination.benchmark_leaks(nothing, bench).count() == 0
 
 
+def test_edited_copies_of_an_item_are_found_however_many_there_are(spark):
+    draw = random.Random(11)
+    item = _words(draw, 40)
+    edited = list(item)
+    for i in (9, 20, 31):
+        edited[i] = "changed"
+    texts = [item] + [edited] * 12 + [item[:6] + _words(draw, 60)]  # the last one shares a phrase only
+    docs = spark.createDataFrame([(i, " ".join(_words(draw, 30) + t + _words(draw, 30))) for i, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontamination.benchmark_leaks(docs, bench).collect()}
+    assert sorted(found) == list(range(13))
+    assert found[0] == 1 and all(abs(found[i] - (37 - 1.5) / 40) < 1e-9 for i in range(1, 13))
+
+
 def test_credentials_by_ownership(spark):
     # Made-up credentials.
     copied, own = "token = 'abcdefgh12345678'", "é password: zyxwvut98765 api_key=short"
