@@ -5,7 +5,8 @@ that stays costs nothing and a byte that moves costs one, so the cheapest flow
 keeps as much in each shard as its capacity allows and sends each surplus to
 shards with room. Documents carry the flow out in three layers, large ones
 first: what a layer misses by, as documents can't be cut, the next smaller ones
-make up for. Only moved documents are written.
+make up for. Then each shard is written whole, with the documents that stay and
+those that arrive, so the new files hold every document once.
 """
 
 from __future__ import annotations
@@ -98,28 +99,30 @@ def resharded(documents: DataFrame, shards: int = NEW_SHARDS) -> DataFrame:
     return out.drop("layer", "from")
 
 
-def write_moves(documents: DataFrame, layout: DataFrame, path: str) -> DataFrame:
-    """Write the documents whose ``shard`` is not their ``old_shard`` below
-    ``path``, in a folder ``shard=N`` each, and return them as written."""
-    spark = documents.sparkSession
-    moves = layout.where("shard != old_shard").groupBy("doc_id").agg(F.min("shard").alias("shard"))
-    documents.join(moves, "doc_id").repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(8))) \
-        .write.partitionBy("shard").parquet(path)
-    return spark.read.schema(documents.schema).parquet(path)
+def write_shards(documents: DataFrame, layout: DataFrame, path: str) -> DataFrame:
+    """Write all documents (doc_id, text_key, text) below ``path``, in a folder
+    ``shard=N`` for each ``shard`` of ``layout``, and return them as written.
+
+    Rows that agree in ``doc_id`` and ``text_key`` are copies: each row of the
+    layout gets one.
+    """
+    layout = layout.select("doc_id", "text_key", "shard")
+    documents.dropDuplicates(["doc_id", "text_key"]).join(layout, ["doc_id", "text_key"]).select("doc_id", "text", "shard") \
+        .repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(8))) \
+        .write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    return documents.sparkSession.read.schema("doc_id long, text string, shard int").parquet(path)
 
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     """Move all documents from 32 shards by hash of ``doc_id`` to 40 shards of
-    near equal bytes. Checksums of moved documents come from their new files."""
-    documents = read(spark, root, "documents").select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    checksum = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32")
+    near equal bytes. The rows describe the documents as the new files hold them."""
+    documents = read(spark, root, "documents").where("doc_id is not null") \
+        .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    size = (utf8_size("text") + ROW_BYTES).alias("size")
     listed = stored(documents.select(
-        "doc_id", (utf8_size("text") + ROW_BYTES).alias("size"), checksum,
-        F.pmod(F.xxhash64("doc_id"), F.lit(OLD_SHARDS)).cast("int").alias("old_shard")), "documents")
-    layout = stored(resharded(listed), "layout")
-    moved = write_moves(documents, layout, shared_path(spark, "shards")) \
-        .groupBy("doc_id").agg(F.first(checksum).alias("written_crc32"))
-    numbered = sum_before(layout, ["shard"], 1, "slot", ["doc_id"], listed.count())
-    return numbered.join(moved, "doc_id", "left").select(
-        "doc_id", "size", F.coalesce("written_crc32", "text_crc32").alias("text_crc32"), F.lit("bytes").alias("law"),
-        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", "text_key", size, F.pmod(F.xxhash64("doc_id"), F.lit(OLD_SHARDS)).cast("int").alias("old_shard")), "documents")
+    written = write_shards(documents, stored(resharded(listed), "layout"), shared_path(spark, "shards"))
+    placed = stored(written.select(
+        "doc_id", size, F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"), "shard"), "placed")
+    return sum_before(placed, ["shard"], 1, "slot", ["doc_id"], listed.count()).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

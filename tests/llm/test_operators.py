@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import pytest
 
 from roadpulse.llm import (credentials, decontamination, fingerprints, language_model, near_duplicates, packing, repeats,
                            sharding, text_quality, warc)
+from roadpulse.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, source string, size long, shard int, grp string"
 
@@ -125,6 +127,21 @@ def test_shards_are_balanced_and_gapless(spark, tmp_path):
     assert sharding.cheapest_flow({0: 10, 1: 2}, {0: 4, 1: 4, 2: 4}) == [(0, 0, 4), (1, 1, 2), (0, 1, 2), (0, 2, 4)]
 
 
+def test_new_shards_hold_every_document_once(spark, tmp_path):
+    draw = random.Random(8)
+    texts = [(i, " ".join(_words(draw, draw.randint(1, 40)))) for i in range(600)] + [(600, None), (601, "")]
+    texts += [texts[5]] * 3 + [(5, "another text")]  # copies, and another text with the same id
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    earlier = set(folder.glob("shards-*"))
+    rows = sharding.balanced_shards(spark, str(tmp_path)).collect()
+    new, = set(folder.glob("shards-*")) - earlier
+    files = spark.read.parquet(str(new)).collect()
+    assert Counter((r.doc_id, r.text) for r in files) == Counter(texts)
+    crc = lambda text: zlib.crc32((text or "").encode())
+    assert Counter((r.doc_id, r.shard, r.text_crc32) for r in rows) == Counter((r.doc_id, r.shard, crc(r.text)) for r in files)
+
+
 def test_archive_gives_back_every_record(spark, tmp_path):
     page = "<p>" + "same " * 400
     rows = [(1, "http://a/", page), (2, None, page), (5, "http://b/\r\nX: y", page), (3, "http://c/", None), (4, "http://d/", "short"),
