@@ -6,6 +6,7 @@ incremental refresh of the hourly mart."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -241,21 +242,30 @@ def update_hourly_mart(spark: SparkSession, fact: DataFrame, places: DataFrame,
                        mart_path: str) -> DataFrame:
     """Replace the touched dates of a stored hourly mart (partitioned by
     ``date_complete``) with their recomputation; other dates keep their
-    files (dynamic partition overwrite). Returns the recomputed rows."""
-    rows = hourly_mart_for_dates(fact, places, touched_dates(fact, batch_id))
+    files (dynamic partition overwrite). Returns the touched dates' rows as stored."""
+    dates = touched_dates(fact, batch_id)
+    rows = hourly_mart_for_dates(fact, places, dates)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_complete").parquet(mart_path)
-    return rows
+    stored = spark.read.schema(rows.schema).parquet(mart_path)
+    return stored.join(dates, "date_complete", "left_semi").select(rows.columns)
+
+
+def without_batch(fact: DataFrame, batch_id: str) -> DataFrame:
+    """The fact as it was before a batch was loaded."""
+    return fact.where(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))
 
 
 def incremental_hourly_mart_update(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
-    """Hourly mart rows of the dates a batch touched (by default the most
-    recently loaded batch), recomputed over all facts of those dates."""
+    """Store the hourly mart as it was before a batch (by default the most
+    recently loaded one), replace the dates that the batch touched, and return
+    their stored rows."""
     fact = tables.fait_embouteillage(spark, root)
     places = tables.dim_lieu(spark, root)
     b = batch_id if batch_id is not None else latest_batch(fact)
-    if b is None:
-        return hourly_mart_for_dates(fact, places, touched_dates(fact, "").limit(0))
-    return hourly_mart_for_dates(fact, places, touched_dates(fact, b))
+    b = "" if b is None else b  # without batches no date is touched
+    path = os.path.join(stored_hourly_mart_path(spark), uuid.uuid4().hex)
+    mart_hourly_frame(without_batch(fact, b), places).write.partitionBy("date_complete").parquet(path)
+    return update_hourly_mart(spark, fact, places, b, path)
 
 
 # --- queries of (spark, root) ------------------------------------------------
@@ -307,11 +317,6 @@ def stored_hourly_mart_path(spark: SparkSession) -> str:
 
 # --- jam episodes ----------------------------------------------------------------
 
-def jam_episodes(spark: SparkSession, root: str) -> DataFrame:
-    """Runs of consecutive saturated slots per place."""
-    return episodes(tables.fait_embouteillage(spark, root))
-
-
 def update_jam_snapshot(spark: SparkSession, snapshot_path: str, all_facts: DataFrame, new_facts: DataFrame,
                         target_path: str) -> DataFrame:
     """Write the episode snapshot after a load to ``target_path`` (a new
@@ -321,6 +326,19 @@ def update_jam_snapshot(spark: SparkSession, snapshot_path: str, all_facts: Data
     return spark.read.parquet(target_path)
 
 
+def jam_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive saturated slots per place, from a stored snapshot:
+    that of the facts before the latest batch, extended by this batch."""
+    fact = tables.fait_embouteillage(spark, root)
+    batch = latest_batch(fact)
+    folder = os.path.join(warehouse_dir(spark), "episodes_bouchons", uuid.uuid4().hex)
+    before, after = os.path.join(folder, "avant"), os.path.join(folder, "apres")
+    episodes(fact if batch is None else without_batch(fact, batch)).write.parquet(before)
+    if batch is None:
+        return spark.read.parquet(before)
+    return update_jam_snapshot(spark, before, fact, fact.where(F.col("batch_id") == F.lit(batch)), after)
+
+
 # --- expected-result SQL (DuckDB) ----------------------------------------------
 
 STAGED_FACTS_SQL = """

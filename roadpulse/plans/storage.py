@@ -12,7 +12,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,12 +121,6 @@ def aged_partition_compaction(spark: SparkSession, root: str,
     return out
 
 
-def fact_timestamp_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Each fact's stored and backfilled slot time."""
-    b = backfilled_ts(tables.fait_embouteillage(spark, root))
-    return b.select("id_fait", "ts_avant", "ts", "modifie")
-
-
 def write_backfilled(spark: SparkSession, fact: DataFrame, target: str) -> DataFrame:
     """Write the fact with ``ts`` backfilled to a new location, other columns
     unchanged (the table being read is never overwritten in place)."""
@@ -135,6 +129,21 @@ def write_backfilled(spark: SparkSession, fact: DataFrame, target: str) -> DataF
     return spark.read.parquet(target)
 
 
+def fact_timestamp_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact with backfilled slot times; each stored fact's time
+    beside the one it had before. Ids may repeat, so facts that agree in id,
+    slot and new time are paired one by one."""
+    fact = tables.fait_embouteillage(spark, root)
+    written = write_backfilled(spark, fact, _run_folder(spark, "fait_ts_corrige"))
+    keys = ["id_fait", "id_temps", "ts"]
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy("ts")).alias("copie")
+    before = backfilled_ts(fact).select(*keys, "ts_avant", copy).alias("a")
+    after = written.select(*keys, copy).alias("b")
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in (*keys, "copie")]
+    return after.join(before, same).select(
+        "b.id_fait", "ts_avant", "b.ts", (~F.col("b.ts").eqNullSafe(F.col("ts_avant"))).alias("modifie"))
+
+
 # --- expected-result SQL (DuckDB) ----------------------------------------------
 
 FACT_PARTITION_RANGES_SQL = """
