@@ -7,9 +7,11 @@ shorter context, where the bytes of the longer one are left out, as they are rul
 out. Each different byte of a context gives half a count to its escape (method D).
 Texts begin and end with a byte that UTF-8 never uses.
 
-Counts come from all training texts. The trie keeps what makes up at least one
-part in 2**22 of them, so each of its levels has at most 2**22 entries, however
-large the corpus; rarer ones are reached by escape. A smoothed word-frequency
+Counts come from all training texts and all of them are used. The most frequent
+grams' probabilities, at most 2**22, are looked up in memory. The others, also
+those that no training text has, are worked out from the stored counts: grams that
+share the two bytes before their last one need the same part of the trie, so the
+trie is built in parts. A smoothed word-frequency
 score is given beside the model's as a baseline.
 """
 
@@ -26,7 +28,9 @@ from roadpulse.llm.tables import read, stored, texts
 from roadpulse.llm.words import LOWER, long_ids, text_bytes, text_slices, word_hashes
 
 ORDER = 5
-LEVEL_ENTRIES = 1 << 22
+COMMON_GRAMS = 1 << 22  # grams looked up in memory at most
+SHARED_LEVELS = 2  # levels that all parts of the trie have in common
+PART_GRAMS = 200_000
 COMMON_WORDS = 1 << 21  # words that make up one part in so many are looked up in memory
 FOLDS, HELD_OUT = 5, 1
 _EDGE = 0xFF
@@ -56,6 +60,8 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(keys):
+        return keys, counts
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -164,23 +170,62 @@ class ContextTrie:
         return out
 
 
-def trie_levels(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The levels of a :class:`ContextTrie` from :func:`corpus_counts`."""
-    grams = counts.where(F.col("kind") == _GRAM)
-    least = (grams.agg(F.sum("n")).first()[0] or 0) / LEVEL_ENTRIES
-    levels = []
-    for order in range(ORDER + 1):
-        level = grams.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("key")) \
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-        keys, n = level["key"].to_numpy(), level["n"].to_numpy()
-        by_key = np.argsort(keys)
-        levels.append((keys[by_key], n[by_key]))
-    return levels
+def trie_levels(counts: DataFrame, levels: int = ORDER + 1) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The first levels of a :class:`ContextTrie` from :func:`corpus_counts`."""
+    out = []
+    for order in range(levels):
+        level = counts.where(F.col("kind") == _GRAM) \
+            .groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+        out.append(_sums(level["key"].to_numpy(), level["n"].to_numpy()))
+    return out
+
+
+def common_grams(grams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent grams, sorted, and their log probabilities."""
+    size = F.floor(F.log2("n") * 8)
+    least, held = None, 0
+    for r in sorted(grams.groupBy(size.alias("c")).agg(F.count("*").alias("grams")).collect(), key=lambda r: -r["c"]):
+        held += r["grams"]
+        if held > COMMON_GRAMS:
+            break
+        least = r["c"]
+    context = F.shiftright("key", 8).alias("context")
+    totals = grams.groupBy(context).agg(F.sum("n").alias("total"))
+    found = grams.where(size >= F.lit(least)).select("key", "n", context).join(totals, "context") \
+        .select("key", F.log10((F.col("n") - 0.5) / F.col("total")).alias("log")).toArrow()
+    order = np.argsort(found["key"].to_numpy())
+    return found["key"].to_numpy()[order], found["log"].to_numpy()[order]
+
+
+def _part_logs(shared) -> callable:
+    """Log probabilities of wanted grams from the part of the trie they need."""
+    def run(trained: pa.Table, wanted: pa.Table) -> pa.Table:
+        grams = wanted["key"].to_numpy().astype(np.int64)
+        if len(grams):
+            keys, counts = (trained[c].to_numpy().astype(np.int64) for c in ("key", "n"))
+            own = [_sums(keys & ((1 << 8 * (order + 1)) - 1), counts) for order in range(SHARED_LEVELS, ORDER + 1)]
+            logs = ContextTrie(shared.value + own).log10(grams)
+        else:
+            logs = np.zeros(0)
+        return pa.table({"key": pa.array(grams), "log": pa.array(logs, pa.float64())})
+    return run
+
+
+def gram_logs(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(key, log) of all ``wanted`` grams, each given once."""
+    grams = counts.where(F.col("kind") == _GRAM).select("key", "n")
+    parts = grams.count() // PART_GRAMS + 32
+    before = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED_LEVELS) - 1))
+    part = F.pmod(F.xxhash64(before), F.lit(parts)).alias("part")
+    shared = counts.sparkSession.sparkContext.broadcast(trie_levels(counts, SHARED_LEVELS))
+    return grams.select(part, "key", "n").groupBy("part").cogroup(wanted.select(part, "key").groupBy("part")) \
+        .applyInArrow(_part_logs(shared), "key long, log double")
 
 
 def _score(model) -> callable:
     def run(batches):
-        trie, common = ContextTrie(model.value["levels"]), Lookup(model.value["words"])
+        known, common = Lookup(model.value["grams"]), Lookup(model.value["words"])
+        gram_logs = np.append(model.value["logs"], 0.0)  # position -1: not in memory
         logs = np.append(np.log10(model.value["counts"] + 0.5), 0.0)
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -190,21 +235,27 @@ def _score(model) -> callable:
                 sums = lambda values, first: np.diff(np.concatenate([[0], np.cumsum(values)])[first])
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(np.diff(words.first) + 1), pa.array(sums(at >= 0, words.first)),
-                    pa.array(sums(logs[at], words.first)), pa.array(sums(trie.log10(grams), begins))],
-                    ["doc_id", "n_tokens", "n_common", "common_log", "score"])
+                    pa.array(sums(logs[at], words.first)), pa.array(sums(gram_logs[known(grams)], begins))],
+                    ["doc_id", "n_tokens", "n_common", "common_log", "common_score"])
     return run
 
 
-def _rare_words(model) -> callable:
+def _rare(model) -> callable:
+    """Words and grams of each document that are not in memory."""
     def run(batches):
-        common = Lookup(model.value["words"])
+        known, common = Lookup(model.value["grams"]), Lookup(model.value["words"])
         for batch in batches:
             for part in text_slices(batch, "text"):
+                ids = long_ids(part.column("doc_id"))
                 words = word_hashes(part.column("text"), lower=True)
-                keys = words.hashes.view(np.int64)
-                rare = common(keys) < 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[rare]), pa.array(long_ids(part.column("doc_id"))[words.text_of[rare]])], ["key", "doc_id"])
+                grams, begins = _grams(part.column("text"))
+                text_of = np.repeat(np.arange(len(ids)), np.diff(begins))
+                for kind, keys, texts_, lookup in ((_WORD, words.hashes.view(np.int64), words.text_of, common),
+                                                   (_GRAM, grams, text_of, known)):
+                    rare = lookup(keys) < 0
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(rare.sum(), kind, np.int32)), pa.array(keys[rare]), pa.array(ids[texts_[rare]])],
+                        ["kind", "key", "doc_id"])
     return run
 
 
@@ -222,23 +273,28 @@ def text_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.where((F.col("n") >= tokens / COMMON_WORDS) & (F.col("key") != _END_WORD.item())).toArrow()
     order = np.argsort(common["key"].to_numpy())
+    grams, logs = common_grams(counts.where(F.col("kind") == _GRAM))
     model = spark.sparkContext.broadcast(
-        {"levels": trie_levels(counts), "words": common["key"].to_numpy()[order], "counts": common["n"].to_numpy()[order]})
+        {"grams": grams, "logs": logs, "words": common["key"].to_numpy()[order], "counts": common["n"].to_numpy()[order]})
     docs = texts(documents)
-    scored = docs.mapInArrow(_score(model), "doc_id long, n_tokens long, n_common long, common_log double, score double") \
+    scored = docs.mapInArrow(_score(model), "doc_id long, n_tokens long, n_common long, common_log double, common_score double") \
         .groupBy("doc_id").agg(F.count("*").alias("copies"), *(
-            F.max(c).alias(c) for c in ("n_tokens", "n_common", "common_log", "score")))
-    rare = docs.mapInArrow(_rare_words(model), "key long, doc_id long").join(words, "key", "left") \
+            F.max(c).alias(c) for c in ("n_tokens", "n_common", "common_log", "common_score")))
+    rare = stored(docs.mapInArrow(_rare(model), "kind int, key long, doc_id long"), "rare")
+    rare_words = rare.where(F.col("kind") == _WORD).join(words, "key", "left") \
         .groupBy("doc_id").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log"))
+    rare_grams = rare.where(F.col("kind") == _GRAM)
+    rare_grams = rare_grams.join(gram_logs(counts, rare_grams.select("key").distinct()), "key") \
+        .groupBy("doc_id").agg(F.sum("log").alias("rare_score"))
     end = words.where(F.col("key") == _END_WORD.item()).first()
     end = end["n"] if end else 0
     none = lambda c: F.coalesce(c, F.lit(0)) / F.col("copies")
     whole = F.log10(F.lit(tokens + 0.5 * (different + 1)))
-    return scored.join(rare, "doc_id", "left").select(
+    return scored.join(rare_words, "doc_id", "left").join(rare_grams, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + none("n_rare") + int(end > 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("common_log") + none("rare_log") + float(np.log10(end + 0.5)) - F.col("n_tokens") * whole).alias("base_score"),
-        "score")
+        (F.col("common_score") + none("rare_score")).alias("score"))
 
 
 def document_probabilities(spark: SparkSession, root: str) -> DataFrame:

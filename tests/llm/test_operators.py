@@ -221,6 +221,16 @@ def test_trie_probabilities_sum_to_one(documents, nothing):
     assert all(r.n_known == 0 for r in language_model.text_scores(documents, nothing).collect())
 
 
+def test_rare_grams_count_as_in_the_whole_trie(documents, monkeypatch):
+    training = documents.where("doc_id % 2 = 0")
+    trie = language_model.ContextTrie(language_model.trie_levels(language_model.corpus_counts(training)))
+    monkeypatch.setattr(language_model, "COMMON_GRAMS", 100)
+    scores = {r.doc_id: r.score for r in language_model.text_scores(documents, training).collect()}
+    for r in documents.where("doc_id is not null").collect():
+        whole = trie.log10(language_model._grams(pa.array([r.text], pa.string()))[0]).sum()
+        assert abs(scores[r.doc_id] - whole) < 1e-6 * abs(whole)
+
+
 def test_preferences_rank_held_out_texts():
     draw = random.Random(4)
     good = [" ".join(_words(draw, 80)) for _ in range(150)]
