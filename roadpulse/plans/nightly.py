@@ -52,6 +52,7 @@ def run_nightly(spark: SparkSession, root: str, warehouse: str, as_of: dt.date =
     report.append(("reponses_meteo_en_erreur", weather["reponses_en_erreur"]))
 
     fact_path = os.path.join(warehouse, "fait_embouteillage")
+    reports = os.path.join(warehouse, "rapports_qualite")
     first_night = not path_exists(spark, fact_path)
     if first_night:
         write_weekly(tables.fait_embouteillage(spark, root), fact_path)
@@ -69,8 +70,7 @@ def run_nightly(spark: SparkSession, root: str, warehouse: str, as_of: dt.date =
         report += [(f"modele:{row['modele']}", row["nb_lignes"]), (f"tests_en_echec:{row['modele']}", row["nb_echecs"])]
     write_dashboard_json(fact, places, os.path.join(warehouse, "tableau_de_bord"))
     # The first night takes the source warehouse as it is; later ones must not make it worse.
-    checks = run_quality_report(fact, places, os.path.join(warehouse, "rapports_qualite"), loaded_at,
-                                fail_on_error=not first_night)
+    checks = run_quality_report(fact, places, reports, loaded_at, fail_on_error=not first_night)
     report.append(("controles_en_echec", checks.where("statut = 'ECHEC'").count()))
     return spark.createDataFrame(report, "etape string, nb_lignes long")
 

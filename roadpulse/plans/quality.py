@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,34 +110,63 @@ class QualityGateError(RuntimeError):
     """A uniqueness or not-null warehouse test failed."""
 
 
-def _last_counts(spark: SparkSession, target: str) -> dict[str, int]:
-    """Violations by test in the last report under ``target``, if there is one."""
-    if not path_exists(spark, target):
-        return {}
-    reports = spark.read.parquet(target)
-    last = reports.agg(F.max("execute_le").alias("t"))
-    return {r["test"]: r["nb"] for r in reports.join(last, F.col("execute_le") == F.col("t")).collect()}
+def blocking_violations_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
+    """(test, cle, nb): what violates the uniqueness and not-null tests, by the
+    key of the rows, so that new violations differ from earlier ones."""
+    def extra(df: DataFrame, keys, test: str) -> DataFrame:
+        return Q.check_unique(df, keys).select(
+            F.lit(test).alias("test"), F.to_json(F.struct(*keys)).alias("cle"), (F.col("nb") - 1).alias("nb"))
+
+    required = [f.name for f in FAIT_EMBOUTEILLAGE.fields if f.name not in FACT_OPTIONAL_COLUMNS]
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
+    nulls = fact.select(F.explode(missing).alias("colonne"), F.to_json(F.struct("id_fait", *NATURAL_KEY)).alias("cle")) \
+        .groupBy(F.concat(F.lit("non_nul:"), "colonne").alias("test"), "cle").agg(F.count(F.lit(1)).alias("nb"))
+    return extra(fact, ["id_fait"], "id_fait_unique").unionByName(extra(fact, list(NATURAL_KEY), "cle_naturelle_unique")) \
+        .unionByName(extra(places, ["id_lieu"], "id_lieu_unique")).unionByName(nulls)
+
+
+def _accepted_path(target: str) -> str:
+    return target.rstrip("/") + "_acceptes"
+
+
+def accept_violations(fact: DataFrame, places: DataFrame, target: str) -> None:
+    """Store the present violations as those that later runs with reports under
+    ``target`` start from. A row without a test marks a run without any."""
+    found = blocking_violations_frame(fact, places)
+    none = fact.sparkSession.createDataFrame([(None, None, 0)], "test string, cle string, nb long")
+    found.unionByName(none).withColumn("accepte_le", F.lit(time.time_ns())).write.mode("append").parquet(_accepted_path(target))
+
+
+def new_violations(fact: DataFrame, places: DataFrame, target: str) -> DataFrame:
+    """Violations that the last accepted run didn't have, or had fewer times."""
+    spark, found = fact.sparkSession, blocking_violations_frame(fact, places)
+    if not path_exists(spark, _accepted_path(target)):
+        return found
+    accepted = spark.read.parquet(_accepted_path(target))
+    last = accepted.agg(F.max("accepte_le")).first()[0]
+    known = accepted.where(F.col("accepte_le") == F.lit(last)).select("test", "cle", F.col("nb").alias("connu"))
+    return found.join(known, ["test", "cle"], "left").where(F.col("nb") > F.coalesce("connu", F.lit(0))).drop("connu")
 
 
 def run_quality_report(fact: DataFrame, places: DataFrame, target: str, run_at: dt.datetime,
                        fail_on_error: bool = True) -> DataFrame:
     """Store the report with its run time under ``target`` and fail the run
-    when a uniqueness or not-null test fails that counted fewer violations in
-    the last stored report. What was stored earlier is left to the repair of
-    reloads and doesn't stop every later run."""
+    when a uniqueness or not-null test has violations that the last run that
+    passed didn't have. What was stored earlier is left to the repair of
+    reloads and doesn't stop every later run: without ``fail_on_error``, the
+    first run accepts it. A failed run is never what later ones are compared with."""
     spark = fact.sparkSession
-    known = _last_counts(spark, target)
     report = warehouse_quality_report_frame(fact, places).withColumn(
         "execute_le", ntz(run_at))
     path = os.path.join(target, f"run={run_at.strftime('%Y%m%d%H%M%S')}")
     report.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    blocking = stored.where((F.col("statut") == "ECHEC") & (
-        F.col("test").endswith("_unique") | F.col("test").startswith("non_nul:"))).collect()  # one row a test
-    failed = [r["test"] for r in blocking if r["nb"] > known.get(r["test"], 0)]
-    if fail_on_error and failed:
+    failed = sorted(r["test"] for r in new_violations(fact, places, target).select("test").distinct().collect())
+    first = not path_exists(spark, _accepted_path(target))
+    if not failed or (first and not fail_on_error):
+        accept_violations(fact, places, target)
+    elif fail_on_error:
         raise QualityGateError(f"warehouse tests failed: {', '.join(failed)}; report at {path}")
-    return stored
+    return spark.read.parquet(path)
 
 
 # --- queries of (spark, root) ------------------------------------------------
