@@ -29,7 +29,7 @@ from roadpulse.llm.words import SPACE, text_bytes, text_slices
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
-BLOCK = 50_000
+BLOCK = 5_000
 
 
 def word_counts(texts: pa.Array) -> np.ndarray:
