@@ -10,7 +10,8 @@ of the centroid's steps. Where the bounds leave a doubt, the distances are
 evaluated again, so the clusters are exactly those of plain rounds.
 
 Only sums leave the tasks: a few numbers a centroid. Vectors with their stored
-distances are written anew when many of the distances have become too old.
+distances are written anew only when this halves how far the centroids have moved
+since, so the copies stay few.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ SCALE = 1024  # vectors are rounded down to multiples of 1/1024
 CENTROIDS, ROUNDS = 8, 10
 START_SALT = "3:"
 LARGEST = 1 << 26  # squared distances between larger components don't fit 64 bits
-TOO_OLD = 0.3  # share of vectors evaluated again in a round from which distances are stored anew
 
 _STATE = "vec_id long, vector binary, cluster int, evaluated int, distances binary"
 
@@ -95,30 +95,28 @@ def nearest(batch: pa.RecordBatch, history: np.ndarray) -> tuple[np.ndarray, np.
     return cluster, evaluated, distances, again
 
 
-def _changed_sums(state: DataFrame, history: np.ndarray) -> tuple[np.ndarray, int]:
+def _changed_sums(state: DataFrame, history: np.ndarray) -> np.ndarray:
     """How the clusters' sums differ from those of the clusters in ``state``
-    (last column: number of vectors), and how many vectors were evaluated again."""
+    (last column: number of vectors)."""
     count, width = history.shape[1:]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, evaluated = np.zeros((count, width + 1), np.int64), 0
+        sums = np.zeros((count, width + 1), np.int64)
         for batch in batches:
             before = batch.column("cluster").to_numpy()
-            cluster, _, _, again = nearest(batch, history)
-            evaluated += int(again.sum())
+            cluster = nearest(batch, history)[0]
             moved = np.flatnonzero(before != cluster)
             vectors = _matrix(batch.column("vector"), "<i4", width)[moved].astype(np.int64)
             for j in range(count):
                 for sign, which in ((1, cluster[moved] == j), (-1, before[moved] == j)):
                     sums[j, :width] += sign * vectors[which].sum(axis=0)
                     sums[j, width] += sign * int(which.sum())
-        at = np.arange(sums.size + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(np.append(sums.ravel(), evaluated))], ["at", "amount"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["at", "amount"])
 
     rows = state.mapInArrow(run, "at long, amount long").groupBy("at").agg(F.sum("amount").alias("amount")).toArrow()
-    out = np.zeros(count * (width + 1) + 1, np.int64)
+    out = np.zeros(count * (width + 1), np.int64)
     out[rows["at"].to_numpy()] = rows["amount"].to_numpy()
-    return out[:-1].reshape(count, width + 1), int(out[-1])
+    return out.reshape(count, width + 1)
 
 
 def _evaluated_anew(state: DataFrame, history: np.ndarray) -> DataFrame:
@@ -144,16 +142,15 @@ def clustered(vectors: DataFrame, centroids: np.ndarray, rounds: int = ROUNDS) -
     history = centroids[None]
     state = vectors.select("vec_id", "vector", F.lit(-1).alias("cluster"), F.lit(0).alias("evaluated"),
                            F.lit(bytes(8 * len(centroids))).alias("distances"))
-    known = np.zeros((len(centroids), width + 1), np.int64)
+    known, since = np.zeros((len(centroids), width + 1), np.int64), None
     for _ in range(rounds):
-        change, evaluated = _changed_sums(state, history)
-        sums = known + change
-        if evaluated > TOO_OLD * sums[:, width].sum():
-            state, known = stored(_evaluated_anew(state, history), "clusters"), sums
+        sums = known + _changed_sums(state, history)
         filled = sums[:, width] > 0
-        last = history[-1].copy()
-        last[filled] = sums[filled, :width] // sums[filled, width:]
-        history = np.concatenate([history, last[None]])
+        now = history[-1].copy()
+        now[filled] = sums[filled, :width] // sums[filled, width:]
+        if since is None or 2 * np.linalg.norm(now - history[-1]) < np.linalg.norm(now - since):
+            state, known, since = stored(_evaluated_anew(state, history), "clusters"), sums, history[-1]
+        history = np.concatenate([history, now[None]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
