@@ -18,40 +18,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.tables import read, stored, sum_before, texts
-from roadpulse.llm.words import long_ids, text_slices
+from roadpulse.llm.tables import read, stored, sum_before
+from roadpulse.llm.words import text_slices
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-_CACHED_UNITS = 800_000
+_CACHED_UNITS = 500_000
 # The tokenizer never joins a space followed by a visible character to what
-# stands before it, so texts can be tokenised in units that begin there.
+# stands before it, nor a Latin letter to a punctuation mark after it. So texts
+# can be tokenised in units that begin there, and units in parts.
 _UNIT = re.compile(r"(?= \S)")
+_PART = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ɏ])(?=[!-&(-/:-@\[-`{-~])")
+
+
+class UnitIds:
+    """Token ids, as bytes, of the units of texts, remembered for later texts."""
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.added = {t.content: np.array([i], "<u4").tobytes() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.at_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
+        self.ids_of = dict(self.added)
+
+    def units(self, text: str) -> list[str]:
+        if not any(token in text for token in self.added):
+            return _UNIT.split(text)
+        return [u for part in self.at_added.split(text) for u in ([part] if part in self.added else _UNIT.split(part))]
+
+    def documents(self, texts: list[str]) -> list[bytes]:
+        ids_of, units = self.ids_of, [self.units(t) for t in texts]
+        if len(ids_of) > _CACHED_UNITS:
+            ids_of.clear()
+            ids_of.update(self.added)
+        new = list(set().union(*units) - ids_of.keys())
+        parts = [_PART.split(u) for u in new]
+        unknown = list(set().union(*parts) - ids_of.keys())
+        for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            ids_of[part] = np.array(found.ids, "<u4").tobytes()
+        for unit, own in zip(new, parts):
+            if len(own) > 1:
+                ids_of[unit] = b"".join(map(ids_of.__getitem__, own))
+        return [b"".join(map(ids_of.__getitem__, own)) for own in units]
 
 
 def _pieces(tokenizer_json, length: int, end_id: int, keep_ids: bool) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         shared = tokenizer_json.value  # one dict in each Python worker, whichever tasks it runs
-        if "tokenizer" not in shared:
-            shared["tokenizer"], shared["ids_of"] = Tokenizer.from_str(shared["json"]), {}
-            shared["tokenizer"].encode_special_tokens = True
-        tokenizer, ids_of = shared["tokenizer"], shared["ids_of"]
+        if "ids" not in shared:
+            shared["ids"] = UnitIds(shared["json"])
         end = np.uint32(end_id).tobytes()
         for batch in batches:
             for part in text_slices(batch, "text"):
-                units = [_UNIT.split(t.as_py() or "") for t in part.column("text")]
-                if len(ids_of) > _CACHED_UNITS:
-                    ids_of.clear()
-                new = list(set().union(*units) - ids_of.keys())
-                for unit, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                    ids_of[unit] = np.array(found.ids, "<u4").tobytes()
                 rows = []
-                for doc, own in zip(long_ids(part.column("doc_id")).tolist(), units):
-                    ids = b"".join(map(ids_of.__getitem__, own)) + end
+                found = shared["ids"].documents([t or "" for t in part.column("text").to_pylist()])
+                for doc, ids in zip(part.column("doc_id").to_pylist(), found):
+                    ids += end
                     total = len(ids) // 4
                     cuts = [0, *range(total % length or length, total + 1, length)] if total > length else [0, total]
                     rows += [(doc, i, a, b - a, zlib.crc32(ids[4 * a:4 * b]), ids[4 * a:4 * b] if keep_ids else None)
@@ -71,12 +96,13 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = SEQUEN
 
     A document is its token ids and ``end_id``. Longer ones than ``length`` are
     cut into pieces of that length, the first of which may be shorter. Null
-    texts are empty. ``ids`` are little-endian 32-bit integers, or null unless
+    texts are empty; repeated rows and rows without an id are packed like all
+    others. ``ids`` are little-endian 32-bit integers, or null unless
     ``keep_ids``.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = documents.sparkSession.sparkContext.broadcast({"json": f.read()})
-    return texts(documents).mapInArrow(
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _pieces(vocabulary, length, end_id, keep_ids),
         "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
 
