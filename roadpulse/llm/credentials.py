@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.tables import read, stored
+from roadpulse.llm.tables import free_name, read, stored
 
 WIDELY_OWNED = 3  # owners from which a value counts as a copied example
 
@@ -54,13 +54,15 @@ def _spans(text: Column, kind: str) -> Column:
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """(doc_id, source, found) of every document. ``found`` lists its
+    """(doc_id, source, digest, found) of every document. ``found`` lists its
     candidates by start as (start, rank, kind, stop, value), positions in
-    characters and the value as its SHA-256 digest. Null texts are empty."""
+    characters and the value as its SHA-256 digest. ``digest`` is a 64-bit hash
+    of the text: rows with the same text have the same candidates, whether or not
+    they have the same id or any. Null texts are empty."""
     text = F.coalesce("text", F.lit(""))
     found = F.array_sort(F.concat(*(_spans(text, kind) for kind in KINDS)))
     digested = F.transform(found, lambda x: x.withField("value", F.sha2(x["value"], 256)))
-    return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "source", digested.alias("found"))
+    return documents.select(F.col("doc_id").cast("long"), "source", F.xxhash64("text").alias("digest"), digested.alias("found"))
 
 
 def ownership(found: DataFrame) -> DataFrame:
@@ -78,9 +80,9 @@ def classified(documents: DataFrame) -> DataFrame:
     ``WIDELY_OWNED`` sources have. Repeated rows stay repeated."""
     found = stored(candidates(documents), "candidates")
     few = ownership(found).where(F.col("owners") < WIDELY_OWNED).select("value")
-    live = found.select("doc_id", F.explode("found.value").alias("value")).distinct().join(few, "value") \
-        .groupBy("doc_id").agg(F.collect_list("value").alias("live"))
-    return found.join(live, "doc_id", "left") \
+    live = found.select("digest", F.explode("found.value").alias("value")).distinct().join(few, "value") \
+        .groupBy("digest").agg(F.collect_list("value").alias("live"))
+    return found.join(live, "digest", "left") \
         .withColumn("live", F.coalesce("live", F.array().cast("array<string>")))
 
 
@@ -101,19 +103,20 @@ def credential_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def without_live_credentials(documents: DataFrame, mask: str = "[credential]") -> DataFrame:
     """Documents with live-looking credentials masked in their text. Copied
-    examples stay, as do all other columns and rows without a ``doc_id``."""
-    spans = classified(documents).select("doc_id", F.filter(
-        "found", lambda x: F.array_contains("live", x["value"])).alias("_spans")).where(F.size("_spans") > 0) \
-        .groupBy("doc_id").agg(F.first("_spans").alias("_spans"))
+    examples stay, as do all other columns."""
+    digest, spans = free_name(documents, "digest"), free_name(documents, "spans")
+    live = F.filter("found", lambda x: F.array_contains("live", x["value"]))
+    masked = classified(documents).select(F.col("digest").alias(digest), live.alias(spans)) \
+        .where(F.size(spans) > 0).dropDuplicates([digest])
     text = F.col("text")
     # Spans are in order of their start and may overlap; each adds what lies
     # between it and the furthest end so far.
     done = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda acc, x: F.struct(
             F.greatest(acc["at"], x["stop"]).alias("at"),
             F.when(x["start"] < acc["at"], acc["out"]).otherwise(
                 F.concat(acc["out"], F.substring(text, acc["at"] + 1, x["start"] - acc["at"]), F.lit(mask))).alias("out")),
         lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.char_length(text))))
-    return documents.join(spans, "doc_id", "left") \
-        .withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(done)).select(documents.columns)
+    return documents.withColumn(digest, F.xxhash64("text")).join(masked, digest, "left") \
+        .withColumn("text", F.when(F.col(spans).isNull(), text).otherwise(done)).select(documents.columns)

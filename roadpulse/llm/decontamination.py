@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.tables import bit_filter, passes, read, stored, texts
+from roadpulse.llm.tables import bit_filter, free_name, passes, read, stored, texts
 from roadpulse.llm.words import long_ids, ragged, text_slices, unragged, word_hashes
 
 SEED_WORDS = 4
@@ -125,7 +125,10 @@ def leaking_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold no benchmark item, with all columns. Rows without a
-    ``doc_id`` stay."""
-    leaks = benchmark_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
+    """Documents that hold no benchmark item, with all columns. Rows are judged
+    by their text, known by its 64-bit hash, so ids may repeat or be missing."""
+    digest = F.xxhash64("text")
+    leaks = benchmark_leaks(documents.select(digest.alias("doc_id"), "text"), benchmark).select("doc_id").distinct()
+    name = free_name(documents, "digest")
+    return documents.withColumn(name, digest).join(leaks.withColumnRenamed("doc_id", name), name, "left_anti") \
+        .select(documents.columns)

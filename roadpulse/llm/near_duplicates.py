@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from roadpulse.llm.tables import bit_filter, passes, read, stored, texts
+from roadpulse.llm.tables import bit_filter, free_name, passes, read, stored, texts
 from roadpulse.llm.words import joined, long_ids, mix, ragged, text_slices, unragged, word_hashes
 from roadpulse.operators.graph import connected_components
 
@@ -293,7 +293,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_copies(documents: DataFrame) -> DataFrame:
-    """One document of each group of near copies, with all columns. Rows
-    without a ``doc_id`` stay."""
-    others = near_duplicate_groups(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """One row of each group of near copies, with all columns. Rows are told
+    apart by a number of their own: copies in rows that share a ``doc_id`` or
+    have none are found too, and other texts with that ``doc_id`` stay."""
+    row = free_name(documents, "row")
+    numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    others = near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text")).where("not kept") \
+        .select(F.col("doc_id").alias(row))
+    return numbered.join(others, row, "left_anti").select(documents.columns)

@@ -38,6 +38,14 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of the table has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def bit_filter(keys: DataFrame, key: str, bits: int = 26) -> np.ndarray:
     """A filter of 2**bits bits with the bit of every key set.
 

@@ -148,11 +148,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accepted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score :data:`ACCEPTED` or more, with all columns."""
+    """The documents that score :data:`ACCEPTED` or more, with all columns. Each
+    row is judged by its text alone, whatever its id. Only texts go to Python."""
     model = learn_quality(documents, labels)
 
-    def run(batches):
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                yield part.filter(pa.array(model.score(features(part.column("text"))) >= ACCEPTED))
-    return documents.mapInArrow(run, documents.schema)
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            parts = text_slices(pa.RecordBatch.from_arrays([batch], ["text"]), "text")
+            yield pa.array(np.concatenate([model.score(features(p.column("text"))) for p in parts] or [np.zeros(0)]))
+    return documents.where(score("text") >= ACCEPTED)
