@@ -136,13 +136,14 @@ def _sets_of(filter_bits) -> callable:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        (x, xs), (y, ys) = (unragged(batch.column(c), np.uint64) for c in ("of_a", "of_b"))
-        linked = []
-        for i in range(batch.num_rows):
-            p, q = x[xs[i]:xs[i + 1]], y[ys[i]:ys[i + 1]]
-            both = len(np.intersect1d(p, q, assume_unique=True))
-            linked.append(100 * both >= SIMILARITY_PERCENT * (len(p) + len(q) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        for part in text_slices(batch, "of_a"):
+            (x, xs), (y, ys) = (unragged(part.column(c), np.uint64) for c in ("of_a", "of_b"))
+            linked = []
+            for i in range(part.num_rows):
+                p, q = x[xs[i]:xs[i + 1]], y[ys[i]:ys[i + 1]]
+                both = len(np.intersect1d(p, q, assume_unique=True))
+                linked.append(100 * both >= SIMILARITY_PERCENT * (len(p) + len(q) - both))
+            yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
