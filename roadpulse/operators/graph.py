@@ -12,6 +12,8 @@ so lineage stays short and a lost executor recomputes one round only.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,3 +122,32 @@ def follow_links(links: DataFrame) -> DataFrame:
         if longer.where("moved").isEmpty():
             return found
         found = longer.drop("moved")
+
+
+def walk_shares(arcs: DataFrame, follow: float = 0.85, error: float = 1e-8, unrolled: int = 8) -> DataFrame:
+    """(node, share): how often an endless random walk over the arcs (src, dst)
+    stands on each node.
+
+    At each move the walker follows one of its node's arcs with probability
+    ``follow``, all equally likely; otherwise, and where no arc starts, it jumps
+    to any node. What arrives at a node is its part of the jumps and of the walks
+    that led there in 1, 2, ... moves since, so the shares are a sum over lengths
+    of walks, in which each further length counts ``follow`` times less. The sum
+    stops where ``error`` of all walks are left.
+    """
+    checkpoint_dir(arcs.sparkSession)
+    arcs = arcs.select("src", "dst")
+    starts = arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().select("node", F.lit(1.0).alias("weight")) \
+        .checkpoint()
+    leaving = arcs.groupBy("src").agg((F.lit(follow) / F.count("*")).alias("part"))
+    steps = arcs.join(leaving, "src").groupBy("src", "dst").agg(F.sum("part").alias("part")).checkpoint()
+    weights = starts
+    for done in range(math.ceil(math.log(error) / math.log(follow))):
+        arriving = steps.join(weights, steps["src"] == weights["node"]) \
+            .select(F.col("dst").alias("node"), (F.col("part") * F.col("weight")).alias("weight"))
+        weights = starts.unionAll(arriving).groupBy("node").agg(F.sum("weight").alias("weight"))
+        if done % unrolled == unrolled - 1:
+            weights = weights.checkpoint()
+    weights = weights.checkpoint()
+    total = weights.agg(F.sum("weight")).first()[0]
+    return weights.select("node", (F.col("weight") / F.lit(total)).alias("share"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.literals import epoch_micros, from_epoch_micros
 from roadpulse.functions.measures import weather_coefficient, weather_condition
+from roadpulse.rules import MISSING_RAIN_MM, MISSING_TEMPERATURE_C, MISSING_WEATHER_CONDITION
 from roadpulse.sources.schemas import WEATHER_BODY
 
 HOURLY_FIELDS = (
@@ -62,3 +64,37 @@ def weather_hours(payloads: DataFrame) -> DataFrame:
         F.dayofmonth("date_heure").alias("jour"), F.hour("date_heure").alias("heure"),
         F.weekday("date_heure").alias("jour_semaine"),
     )
+
+
+# Weather column: where its source hour is given, and the value without a near one.
+FILLED_COLUMNS = {
+    "condition_meteo": ("source_condition", MISSING_WEATHER_CONDITION),
+    "pluie_mm": ("source_pluie", MISSING_RAIN_MM),
+    "temperature_c": ("source_temperature", MISSING_TEMPERATURE_C),
+}
+
+
+def filled_hours(hours: DataFrame, limit: int = 3) -> DataFrame:
+    """Every hour from the first to the last known one, with missing values
+    taken from the nearest hour that has them.
+
+    An as-of join in both directions: as no value counts further away than
+    ``limit`` hours, each hour offers its values to those around it, and each
+    hour takes the nearest offer. Nothing is sorted over the whole period. Only
+    known values are offered, never filled ones.
+    """
+    width = 3_600_000_000
+    known = hours.select(F.floor(epoch_micros(F.col("date_heure")) / width).alias("source"), *FILLED_COLUMNS)
+    offers = known.select("*", F.explode(F.sequence(F.lit(-limit), F.lit(limit))).alias("away")) \
+        .groupBy((F.col("source") + F.col("away")).alias("hour")).agg(*(
+            F.min(F.when(F.col(c).isNotNull(), F.struct(F.abs("away"), "source", F.col(c).alias("value")))).alias(c)
+            for c in FILLED_COLUMNS))
+    every = known.agg(F.min("source").alias("a"), F.max("source").alias("b")).where("a is not null") \
+        .select(F.explode(F.sequence("a", "b")).alias("hour"))
+    at = lambda hour: from_epoch_micros(hour * width)
+    own = [F.col(f"{c}.source").eqNullSafe(F.col("hour")) for c in FILLED_COLUMNS]
+    return every.join(offers, "hour", "left").select(
+        at(F.col("hour")).alias("date_heure"),
+        *(F.coalesce(f"{c}.value", F.lit(constant)).alias(c) for c, (_, constant) in FILLED_COLUMNS.items()),
+        *(at(F.col(f"{c}.source")).alias(name) for c, (name, _) in FILLED_COLUMNS.items()),
+        (~(own[0] & own[1] & own[2])).alias("meteo_imputee"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 from roadpulse.operators import facts as FA
 from roadpulse.operators import places as PL
 from roadpulse.operators import readings as RD
-from roadpulse.operators.calendar_dim import calendar_dimension
 from roadpulse.operators.partitions import bucket_start
 from roadpulse.operators.segments import SEGMENT_COLUMNS, critical_segments, road_segments
 from roadpulse.operators.weather import WEATHER_HOUR_COLUMNS, error_responses, weather_hours
 from roadpulse.plans.sqlparts import CURRENT_PLACES_CTE, SEGMENTS_CTE, borough_sql, critical_sql, district_sql
 from roadpulse.rules import DEFAULT_RULES, CityRules
+from roadpulse.session import warehouse_dir
 from roadpulse.sources import tables
 from roadpulse.sources.files import path_exists
 
@@ -91,28 +92,34 @@ SCD2_COLUMNS = (
 
 
 def place_dimension_scd2_merge(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Rows a type-2 merge of today's segments writes to the place dimension."""
+    """Merge today's segments into the place dimension as type-2 history and
+    return the rows this wrote, read back from the stored dimension."""
     seg = road_segments(tables.road_edges(spark, root), as_of)
-    return PL.scd2_changes(seg, tables.dim_lieu(spark, root), as_of).select(*SCD2_COLUMNS)
+    target = os.path.join(warehouse_dir(spark), "lieux_historises", uuid.uuid4().hex)
+    merged = merge_places_scd2(spark, seg, tables.table_path(root, "dim_lieu"), as_of, target)
+    written = spark.read.parquet(changes_path(target)).select("id_lieu")
+    return merged.join(written, "id_lieu", "left_semi").select(*SCD2_COLUMNS)
+
+
+def changes_path(target_path: str) -> str:
+    """Where a merge written to ``target_path`` lists the rows it closed or added."""
+    return target_path.rstrip("/") + "_changements"
 
 
 def merge_places_scd2(spark: SparkSession, segments: DataFrame, dim_path: str, as_of: dt.date,
                       target_path: str) -> DataFrame:
     """Write the merged dimension to ``target_path`` (a new location; the
-    dimension being read is never overwritten in place)."""
+    dimension being read is never overwritten in place), and the rows that
+    changed beside it."""
     existing = spark.read.parquet(dim_path)
-    changes = PL.scd2_changes(segments, existing, as_of)
+    PL.scd2_changes(segments, existing, as_of).write.mode("overwrite").parquet(changes_path(target_path))
+    changes = spark.read.parquet(changes_path(target_path))
     PL.apply_scd2(existing, changes).select(*existing.columns).write.mode("overwrite").parquet(target_path)
     return spark.read.parquet(target_path)
 
 
 # --- calendar and weather ----------------------------------------------------------
 
-def calendar_dimension_build(spark: SparkSession, root: str) -> DataFrame:
-    """The calendar dimension: every 5-minute slot of the configured years."""
-    return calendar_dimension(spark)
-
-
 def weather_hours_load(spark: SparkSession, root: str) -> DataFrame:
     """One row per hour of the saved weather responses."""
     return weather_hours(tables.weather_payloads(spark, root)).select(*WEATHER_HOUR_COLUMNS)
@@ -128,19 +135,20 @@ def write_weather_hours(spark: SparkSession, root: str, warehouse: str) -> dict:
 
 # --- readings ------------------------------------------------------------------
 
-def _places_after_load(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+def places_with_new_segments(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The place dimension once the codes of the export that it lacks are in."""
     seg = road_segments(tables.road_edges(spark, root), as_of)
     return PL.places_after_load(tables.dim_lieu(spark, root), seg, as_of)
 
 
 def reading_measures(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Derived measures of every resolvable reading of the feed."""
-    return RD.reading_measures_frame(tables.traffic_readings(spark, root), _places_after_load(spark, root, as_of))
+    return RD.reading_measures_frame(tables.traffic_readings(spark, root), places_with_new_segments(spark, root, as_of))
 
 
 def reading_rejects(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Readings the fact load cannot use, with the first failing reason."""
-    classified = RD.classify(tables.traffic_readings(spark, root), _places_after_load(spark, root, as_of))
+    classified = RD.classify(tables.traffic_readings(spark, root), places_with_new_segments(spark, root, as_of))
     return RD.rejects_frame(classified)
 
 
@@ -154,7 +162,7 @@ def place_id_bound(spark: SparkSession, root: str) -> int:
 def traffic_fact_load(spark: SparkSession, root: str, batch_id: str = DEFAULT_BATCH_ID,
                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """New facts the feed adds to the stored fact table."""
-    places = _places_after_load(spark, root, as_of)
+    places = places_with_new_segments(spark, root, as_of)
     readings = tables.traffic_readings(spark, root)
     classified = RD.classify(readings, places)
     weather = weather_hours(tables.weather_payloads(spark, root))

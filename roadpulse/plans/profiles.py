@@ -14,7 +14,7 @@ from roadpulse.functions.numeric import percent_rounded
 from roadpulse.operators import readings as RD
 from roadpulse.operators.segments import road_segments
 from roadpulse.operators.weather import weather_hours
-from roadpulse.plans.loads import DEFAULT_AS_OF, READING_MEASURES_SQL, WEATHER_HOURS_LOAD_SQL, _places_after_load
+from roadpulse.plans.loads import DEFAULT_AS_OF, READING_MEASURES_SQL, WEATHER_HOURS_LOAD_SQL, places_with_new_segments
 from roadpulse.plans.sqlparts import SEGMENTS_CTE, critical_sql, pct_round
 from roadpulse.rules import DEFAULT_RULES
 from roadpulse.sources import tables
@@ -73,7 +73,7 @@ def traffic_profile(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
     # without joining the feed again.
     readings = RD.distinct_readings(tables.traffic_readings(spark, root)).select(
         "id_lecture", "code_segment", "volume_vehicules", "indice_congestion", "vitesse_moyenne_kmh")
-    r = RD.measured(RD.with_place(readings, _places_after_load(spark, root, as_of)))
+    r = RD.measured(RD.with_place(readings, places_with_new_segments(spark, root, as_of)))
     total = r.agg(
         F.count(F.lit(1)).alias("n_total"),
         F.count_distinct("id_lieu").alias("nb_segments"),

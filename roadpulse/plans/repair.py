@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import id_temps_of, slot_of_id_temps
 from roadpulse.operators.readings import classify, slot_of
-from roadpulse.plans.loads import DEFAULT_AS_OF, READING_REJECTS_SQL, _places_after_load
+from roadpulse.plans.loads import DEFAULT_AS_OF, READING_REJECTS_SQL, places_with_new_segments
 from roadpulse.plans.quality import NATURAL_KEY
 from roadpulse.plans.sqlparts import CALENDAR_CTE, CURRENT_PLACES_CTE, SEGMENTS_CTE
 from roadpulse.plans.storage import write_weekly
@@ -85,7 +85,7 @@ def reconciled_days(classified: DataFrame, fact: DataFrame) -> DataFrame:
 
 def feed_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Readings that never reached the fact, and facts without a reading, by day."""
-    classified = classify(tables.traffic_readings(spark, root), _places_after_load(spark, root, DEFAULT_AS_OF))
+    classified = classify(tables.traffic_readings(spark, root), places_with_new_segments(spark, root, DEFAULT_AS_OF))
     return reconciled_days(classified, tables.fait_embouteillage(spark, root))
 
 

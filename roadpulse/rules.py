@@ -114,6 +114,7 @@ WEATHER_COEFFICIENT = {
 }
 # Condition assumed for a reading whose hour has no weather row.
 MISSING_WEATHER_CONDITION = "Nuageux"
+MISSING_RAIN_MM, MISSING_TEMPERATURE_C = 0.0, 26.0
 
 # Calendar names; weekday 0 is Monday.
 MONTH_NAMES = (

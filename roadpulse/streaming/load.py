@@ -27,7 +27,7 @@ from roadpulse.plans.loads import (
     DEFAULT_AS_OF,
     DEFAULT_BATCH_ID,
     TRAFFIC_FACT_LOAD_SQL,
-    _places_after_load,
+    places_with_new_segments,
     place_id_bound,
 )
 from roadpulse.rules import SIMULATION_SENSOR_ID, UNKNOWN_VEHICLE_ID
@@ -137,7 +137,7 @@ def readings_stream_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the continuous fact load over the feed of ``root`` until caught up
     and return the facts it produced."""
     work = os.path.join(warehouse_dir(spark), "flux", "chargement", uuid.uuid4().hex)
-    places = _places_after_load(spark, root, DEFAULT_AS_OF).cache()
+    places = places_with_new_segments(spark, root, DEFAULT_AS_OF).cache()
     weather = weather_hours(tables.weather_payloads(spark, root)).cache()
     job = StreamFactLoad(spark, work, places, weather, tables.fait_embouteillage(spark, root),
                          place_id_bound(spark, root))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import readings as RD
-from roadpulse.plans.loads import DEFAULT_AS_OF, READING_MEASURES_SQL, _places_after_load
+from roadpulse.plans.loads import DEFAULT_AS_OF, READING_MEASURES_SQL, places_with_new_segments
 from roadpulse.rules import SATURATION_INDEX
 from roadpulse.session import warehouse_dir
 from roadpulse.streaming.feed import WindowedFeedJob, feed_stream, run_until_caught_up
@@ -72,7 +72,7 @@ def streaming_saturation_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Run the saturation monitor over the feed of ``root`` until caught up
     and return every alert raised."""
     work = _workdir(spark, "alertes")
-    places = _places_after_load(spark, root, DEFAULT_AS_OF).cache()
+    places = places_with_new_segments(spark, root, DEFAULT_AS_OF).cache()
     job = alert_job(spark, work, places)
     run_until_caught_up(feed_stream(spark, root, "traffic_readings.parquet"), job,
                         os.path.join(work, "checkpoint"))
