@@ -107,9 +107,10 @@ def fact_rows(chosen: DataFrame, batch_id: str, id_base: int, place_bound: int,
 
 def not_yet_stored(chosen: DataFrame, stored: DataFrame, slot_range: tuple | None = None) -> DataFrame:
     """Candidates whose (slot, place) has no stored fact of the load's vehicle
-    class and sensor. Stored facts are read only within the batch's slot
-    range (given, or measured on the candidates), which prunes row groups
-    and, for a weekly-partitioned fact, whole buckets."""
+    class and sensor. Stored facts are read only within the batch's range of
+    slot keys (given, or measured on the candidates), which prunes row groups:
+    files of a weekly-partitioned fact each cover a short time. Its buckets are
+    not used, as they follow ``ts``, which can be missing or wrong."""
     if slot_range is None:
         b = chosen.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
         slot_range = (b["lo"], b["hi"])
@@ -118,10 +119,6 @@ def not_yet_stored(chosen: DataFrame, stored: DataFrame, slot_range: tuple | Non
         return chosen.limit(0)
     cond = (F.col("id_vehicule") == UNKNOWN_VEHICLE_ID) & (F.col("id_capteur") == SIMULATION_SENSOR_ID) \
         & F.col("id_temps").between(int(lo.strftime("%Y%m%d%H%M")), int(hi.strftime("%Y%m%d%H%M")))
-    if "bucket_debut" in stored.columns:
-        # A weekly-partitioned fact: only the buckets of the batch's period are listed and read.
-        first = (lo - dt.timedelta(days=7)).date()
-        cond = cond & (F.col("bucket_debut") > F.lit(first)) & (F.col("bucket_debut") <= F.lit(hi.date()))
     s = stored.where(cond).select("id_temps", "id_lieu")
     return chosen.join(s, ["id_temps", "id_lieu"], "left_anti")
 

@@ -60,7 +60,8 @@ def critical_segments(segments: DataFrame) -> DataFrame:
 def place_rows(segments: DataFrame, as_of: dt.date, rules: CityRules = DEFAULT_RULES) -> DataFrame:
     """Place-dimension attributes of segments (without surrogate ids):
     district and borough from the name, constant geography, version 1 active
-    from ``as_of``, coordinates and length at their stored precision."""
+    from ``as_of``, coordinates and length at their stored precision. A value too
+    large for its column fails the load and is never stored as a null."""
     district = R.district_of(F.col("nom_segment"), rules)
     return segments.select(
         "code_segment", "nom_segment",
@@ -69,16 +70,16 @@ def place_rows(segments: DataFrame, as_of: dt.date, rules: CityRules = DEFAULT_R
         R.borough_of(district, rules).alias("arrondissement"),
         F.lit(rules.city).alias("commune"), F.lit(rules.region).alias("region"),
         F.lit(rules.country).alias("pays"),
-        F.col("lat_debut").try_cast("decimal(10,7)").alias("latitude_debut"),
-        F.col("lon_debut").try_cast("decimal(10,7)").alias("longitude_debut"),
-        F.col("lat_fin").try_cast("decimal(10,7)").alias("latitude_fin"),
-        F.col("lon_fin").try_cast("decimal(10,7)").alias("longitude_fin"),
-        F.col("lat_centre").try_cast("decimal(10,7)").alias("latitude_centre"),
-        F.col("lon_centre").try_cast("decimal(10,7)").alias("longitude_centre"),
-        F.round(F.col("longueur_km"), 3).try_cast("decimal(8,3)").alias("longueur_km"),
-        F.col("nombre_voies").try_cast("smallint").alias("nombre_voies"),
+        F.col("lat_debut").cast("decimal(10,7)").alias("latitude_debut"),
+        F.col("lon_debut").cast("decimal(10,7)").alias("longitude_debut"),
+        F.col("lat_fin").cast("decimal(10,7)").alias("latitude_fin"),
+        F.col("lon_fin").cast("decimal(10,7)").alias("longitude_fin"),
+        F.col("lat_centre").cast("decimal(10,7)").alias("latitude_centre"),
+        F.col("lon_centre").cast("decimal(10,7)").alias("longitude_centre"),
+        F.round(F.col("longueur_km"), 3).cast("decimal(8,3)").alias("longueur_km"),
+        F.col("nombre_voies").cast("smallint").alias("nombre_voies"),
         "type_route",
-        F.col("capacite_vehicules_h").try_cast("int").alias("capacite_vehicules_h"),
+        F.col("capacite_vehicules_h").cast("int").alias("capacite_vehicules_h"),
         F.lit(False).alias("a_feux_circulation"), F.lit(False).alias("a_rond_point"),
         F.lit(False).alias("est_pont"),
         "est_axe_critique",

@@ -81,33 +81,6 @@ def vehicle_pce(id_col: Column) -> Column:
     return F.try_element_at(m, id_col.cast("int")).cast("decimal(4,2)")
 
 
-def seed_events(spark: SparkSession) -> DataFrame:
-    """The seeded event dimension members."""
-    schema = T.StructType([
-        T.StructField("id_evenement", T.LongType()),
-        T.StructField("type_evenement", T.StringType()),
-        T.StructField("sous_type", T.StringType()),
-        T.StructField("impact_trafic", T.StringType()),
-        T.StructField("coefficient_impact", T.DecimalType(4, 2)),
-    ])
-    from decimal import Decimal
-
-    rows = [(i, t, s, imp, Decimal(str(c))) for i, t, s, imp, c in EVENT_SEEDS]
-    return spark.createDataFrame(rows, schema)
-
-
-def seed_vehicles(spark: SparkSession) -> DataFrame:
-    from decimal import Decimal
-
-    schema = "id_vehicule bigint, code_vehicule string, coefficient_pce decimal(4,2)"
-    return spark.createDataFrame([(i, c, Decimal(str(p))) for i, c, p in VEHICLE_SEEDS], schema)
-
-
-def seed_sensors(spark: SparkSession) -> DataFrame:
-    schema = "id_capteur bigint, code_capteur string, fiabilite_pct smallint, frequence_mesure_min smallint"
-    return spark.createDataFrame(list(SENSOR_SEEDS), schema)
-
-
 # --- aggregate helpers -------------------------------------------------------
 
 def mean_parts(column: str, alias: str | None = None) -> list[Column]:

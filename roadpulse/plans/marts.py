@@ -309,17 +309,17 @@ def refresh_marts(spark: SparkSession, fact: DataFrame, places: DataFrame, mart_
     """Recompute every mart in full and switch readers to the new copies.
 
     Each refresh writes a new versioned folder ``<mart_root>/v=<stamp>/<table>``
-    and then records that version in ``<mart_root>/current`` (a one-row
-    table), so readers of :func:`read_mart` see either all old or all new
-    marts, never a half-written one, and the job never overwrites files it
-    is reading. Returns one row per table with its row count and path.
+    and then adds that version to the list ``<mart_root>/complete``. The list
+    only grows: readers of :func:`read_mart` take its newest version, and find
+    complete marts before, during and after a refresh, also after one that
+    failed. Returns one row per table with its row count and path.
     """
     stamp = (refreshed_at or dt.datetime.now()).strftime("%Y%m%d%H%M%S%f")
     version_root = os.path.join(mart_root, f"v={stamp}")
     for name, frame in mart_frames(fact, places).items():
         frame.write.mode("overwrite").parquet(os.path.join(version_root, name))
-    spark.createDataFrame([(stamp,)], "version string").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(mart_root, "current"))
+    spark.createDataFrame([(stamp,)], "version string").coalesce(1).write.mode("append").parquet(
+        os.path.join(mart_root, "complete"))
     counts = None
     for name in MART_TABLES:
         c = spark.read.parquet(os.path.join(version_root, name)).agg(F.count(F.lit(1)).alias("nb_lignes")) \
@@ -331,7 +331,8 @@ def refresh_marts(spark: SparkSession, fact: DataFrame, places: DataFrame, mart_
 
 
 def current_mart_version(spark: SparkSession, mart_root: str) -> str:
-    return spark.read.parquet(os.path.join(mart_root, "current")).first()["version"]
+    versions = spark.read.schema("version string").parquet(os.path.join(mart_root, "complete"))
+    return versions.agg(F.max("version")).first()[0]
 
 
 def read_mart(spark: SparkSession, mart_root: str, name: str) -> DataFrame:

@@ -32,31 +32,6 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     w.parquet(path)
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
-              partitions: int | None = None) -> DataFrame:
-    """Read a table of an outside database; with a numeric partition column
-    and bounds the read is split into parallel range queries."""
-    r = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in (properties or {}).items():
-        r = r.option(k, v)
-    if partition_column:
-        r = (r.option("partitionColumn", partition_column).option("lowerBound", lower)
-             .option("upperBound", upper).option("numPartitions", partitions or 8))
-    return r.load()
-
-
-def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                batch_size: int = 5000) -> None:
-    """Bulk-append rows to a table of an outside database, ``batch_size``
-    rows per insert batch, one connection per task."""
-    w = df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table) \
-        .option("batchsize", batch_size)
-    for k, v in (properties or {}).items():
-        w = w.option(k, v)
-    w.save()
-
-
 def union_batches(*frames: DataFrame) -> DataFrame:
     """Concatenate batches of the same columns, keeping duplicates."""
     out = frames[0]
