@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.tables import read, shared_path
+from roadpulse.llm.tables import read, shared_path, stored
 
 REVISIT_BYTES = 1000
 CAPTURED = "1970-01-01T00:00:00Z"  # for pages that don't say when they were fetched
@@ -100,11 +100,28 @@ def export_warc(spark: SparkSession, archive: Archive, path: str) -> None:
         .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
+def read_records(records: DataFrame) -> DataFrame:
+    """(page_id, record_type, refers_to, payload) as WARC records say: only
+    their bytes are used, not the archive's tables."""
+    text = F.decode("record", "UTF-8")
+    body = F.locate("\r\n\r\n", text) + 4
+    parts = records.select(F.substring(text, F.lit(1), body).alias("header"),
+                           F.substring(text, body + len(HTTP_HEADER), F.char_length(text)).alias("payload"))
+    line = lambda pattern: F.regexp_extract("header", rf"\r\n{pattern}\r\n", 1)
+    refers = line(r"WARC-Refers-To: <urn:page:(-?\d+)>")
+    return parts.select(
+        line(r"WARC-Record-ID: <urn:page:(-?\d+)>").cast("long").alias("page_id"), line(r"WARC-Type: (\w+)").alias("record_type"),
+        F.when(refers != "", refers).cast("long").alias("refers_to"), F.encode("payload", "UTF-8").alias("payload"))
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive all pages and list the records as read back from the archive,
-    each with the size and SHA-1 digest of its full payload."""
+    """Archive all pages, rebuild every WARC record from the archive, and list
+    the records as read back, each with the size and SHA-1 digest of its full
+    payload. A revisit's payload is that of the response it refers to."""
     archive = write_archive(read(spark, root, "pages"), shared_path(spark, "archive"))
-    measured = verified_payloads(spark, archive).select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
-    return record_headers(spark, archive).join(measured, "digest") \
+    records = read_records(stored(original_records(spark, archive).select("record"), "records"))
+    measured = records.where("record_type = 'response'").select(
+        F.col("page_id").alias("holder"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"))
+    return records.drop("payload").join(measured, F.coalesce("refers_to", "page_id") == F.col("holder")) \
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
