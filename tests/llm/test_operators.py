@@ -171,7 +171,8 @@ def test_edited_benchmark_items_are_found(spark, documents, nothing):
     leak = " ".join(_words(draw, 50) + edited + _words(draw, 50))
     docs = documents.unionByName(spark.createDataFrame([(1000, leak, "s", 1, 1, "g")], SCHEMA))
     bench = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "a b"), (None, "x")], "item_id long, text string")
-    assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()] == [(1000, 1)]
+    short = {(r.doc_id, 3) for r in docs.collect() if " a b " in f" {' '.join((r.text or '').lower().split())} "}
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()} == {(1000, 1)} | short
     assert decontamination.benchmark_leaks(nothing, bench).count() == 0
 
 
@@ -262,3 +263,24 @@ def test_token_pieces_join_to_whole_documents(documents, rows):
         ids = np.frombuffer(b"".join(bytes(r.ids) for r in own), "<u4").tolist()
         assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
         assert all(r.length == 64 for r in own[1:]) and all(r.ids_crc32 == zlib.crc32(bytes(r.ids)) for r in own)
+
+
+def test_short_items_and_common_phrases(spark):
+    draw = random.Random(12)
+    phrase = _words(draw, 8)
+    items = [(1, "Two words"), (2, "one"), (3, " ".join(phrase + _words(draw, 12))), (4, "")]
+    texts = ["x two WORDS y", "one", "two", "none here", items[2][1], *(" ".join(_words(draw, 20) + phrase + _words(draw, 20)) for _ in range(30))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()} == {(0, 1), (1, 2), (4, 3)}
+
+
+def test_archived_pages_are_read_from_their_records(spark, tmp_path):
+    import hashlib
+
+    page = "<p>\r\n\r\nWARC/1.1\r\né" + "same " * 400
+    rows = [(1, "http://a/", page), (2, None, page), (5, "http://b/", page), (3, "http://c/", None), (4, "x", "short"), (6, "y", "short")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: tuple(r)[1:] for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    assert got == {i: (len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest(), "revisit" if i < 3 else "response", 5 if i < 3 else None)
+                   for i, _, h in rows}
