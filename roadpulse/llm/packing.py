@@ -25,6 +25,8 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 _CACHED_UNITS = 500_000
+_BATCH_UNITS = 2_000
+_SLICE_BYTES = 1 << 20
 # The tokenizer never joins a space followed by a visible character to what
 # stands before it, nor a Latin letter to a punctuation mark after it. So texts
 # can be tokenised in units that begin there, and units in parts.
@@ -56,8 +58,10 @@ class UnitIds:
         new = list(set().union(*units) - ids_of.keys())
         parts = [_PART.split(u) for u in new]
         unknown = list(set().union(*parts) - ids_of.keys())
-        for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            ids_of[part] = np.array(found.ids, "<u4").tobytes()
+        for i in range(0, len(unknown), _BATCH_UNITS):  # an encoding takes far more memory than its ids
+            some = unknown[i:i + _BATCH_UNITS]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                ids_of[part] = np.array(found.ids, "<u4").tobytes()
         for unit, own in zip(new, parts):
             if len(own) > 1:
                 ids_of[unit] = b"".join(map(ids_of.__getitem__, own))
@@ -72,7 +76,7 @@ def _pieces(tokenizer_json, length: int, end_id: int, keep_ids: bool) -> callabl
             shared["ids"] = UnitIds(shared["json"])
         end = np.uint32(end_id).tobytes()
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE_BYTES):
                 rows = []
                 found = shared["ids"].documents([t or "" for t in part.column("text").to_pylist()])
                 for doc, ids in zip(part.column("doc_id").to_pylist(), found):
