@@ -33,15 +33,14 @@ def not_accepted(df: DataFrame, column: str, accepted: Iterable[str]) -> DataFra
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(*accepted))
 
 
-def rule_violations(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """Per named rule, the rows where it is false (null passes)."""
-    counts = df.agg(*[F.count_if(~F.coalesce(cond, F.lit(True))).alias(f"r{i}")
-                      for i, cond in enumerate(rules.values())])
-    stack = F.inline(F.array(*[F.struct(F.lit(name).alias("regle"), F.col(f"r{i}").cast("bigint").alias("nb_violations"))
-                               for i, name in enumerate(rules)]))
-    return counts.select(stack)
+def counted(df: DataFrame, conditions: dict[str, Column], name: str, count: str) -> DataFrame:
+    """(``name``, ``count``): per named condition the rows where it is true, all
+    counted in one pass. Null is not true."""
+    counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, cond in enumerate(conditions.values())])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(key).alias(name), F.col(f"r{i}").cast("bigint").alias(count))
+                                            for i, key in enumerate(conditions)])))
 
 
-def orphans(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
-    """Rows whose non-null key has no member in ``members`` (column ``key``)."""
-    return df.where(F.col(key).isNotNull()).join(members.select(key).distinct(), key, "left_anti")
+def rule_violations(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Per named rule, the rows where it is false (null passes)."""
+    return counted(df, {name: ~cond for name, cond in rules.items()}, "regle", "nb_violations")

@@ -3,6 +3,8 @@ measures and the quarantine of unusable readings."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,18 @@ MEASURE_COLUMNS = (
 )
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
+# Feed columns that measures, and that reasons for rejection, are worked out from.
+MEASURED_FROM = ("id_lecture", "code_segment", "volume_vehicules", "indice_congestion", "vitesse_moyenne_kmh")
+JUDGED_BY = (*MEASURED_FROM, "date_heure")
+
+
+def distinct_readings(readings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``id_lecture``. Re-sent readings repeat whole rows, so a
-    whole-row distinct removes them: a hash aggregation on the row with
-    map-side de-duplication, where de-duplicating on the id alone would
-    keep an arbitrary row per id with a sort-based aggregation."""
-    return readings.distinct()
+    distinct removes them: a hash aggregation on the row with map-side
+    de-duplication, where de-duplicating on the id alone would keep an arbitrary
+    row per id with a sort-based aggregation. ``columns``, the id among them, are
+    all that is read and shuffled."""
+    return (readings.select(*columns) if columns else readings).distinct()
 
 
 def slot_of(date_heure) -> F.Column:
@@ -60,8 +68,7 @@ def measured(readings_with_place: DataFrame) -> DataFrame:
 
 def reading_measures_frame(readings: DataFrame, places: DataFrame) -> DataFrame:
     """Derived measures of each distinct resolvable reading."""
-    r = with_place(distinct_readings(readings).select(
-        "id_lecture", "code_segment", "volume_vehicules", "indice_congestion", "vitesse_moyenne_kmh"), places)
+    r = with_place(distinct_readings(readings, MEASURED_FROM), places)
     return measured(r).select("id_lecture", "id_lieu", *MEASURE_COLUMNS)
 
 

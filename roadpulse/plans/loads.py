@@ -148,7 +148,8 @@ def reading_measures(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
 
 def reading_rejects(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Readings the fact load cannot use, with the first failing reason."""
-    classified = RD.classify(tables.traffic_readings(spark, root), places_with_new_segments(spark, root, as_of))
+    readings = tables.traffic_readings(spark, root).select(*RD.JUDGED_BY)
+    classified = RD.classify(readings, places_with_new_segments(spark, root, as_of))
     return RD.rejects_frame(classified)
 
 
@@ -164,7 +165,7 @@ def traffic_fact_load(spark: SparkSession, root: str, batch_id: str = DEFAULT_BA
     """New facts the feed adds to the stored fact table."""
     places = places_with_new_segments(spark, root, as_of)
     readings = tables.traffic_readings(spark, root)
-    classified = RD.classify(readings, places)
+    classified = RD.classify(readings.drop("lot_id"), places)
     weather = weather_hours(tables.weather_payloads(spark, root))
     return FA.new_facts(classified, weather, tables.fait_embouteillage(spark, root), place_id_bound(spark, root),
                         batch_id,

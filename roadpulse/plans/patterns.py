@@ -113,8 +113,7 @@ def far_readings(readings: DataFrame) -> DataFrame:
 
 def unusual_readings(spark: SparkSession, root: str) -> DataFrame:
     """Usable readings of the feed that look like sensor faults, kept for review."""
-    feed = tables.traffic_readings(spark, root).select(
-        "id_lecture", "date_heure", "code_segment", "volume_vehicules", "indice_congestion", "vitesse_moyenne_kmh")
+    feed = tables.traffic_readings(spark, root).select(*RD.JUDGED_BY)
     usable = RD.measured(RD.classify(feed, places_with_new_segments(spark, root)).where("raison is null"))
     checkpoint_dir(spark)
     path = os.path.join(warehouse_dir(spark), "lectures_inhabituelles", uuid.uuid4().hex)

@@ -69,27 +69,26 @@ def weather_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_profile(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Usable readings by service level, with the overall figures."""
-    # Measured readings keep their feed columns, so the volume comes along
-    # without joining the feed again.
-    readings = RD.distinct_readings(tables.traffic_readings(spark, root)).select(
-        "id_lecture", "code_segment", "volume_vehicules", "indice_congestion", "vitesse_moyenne_kmh")
+    readings = RD.distinct_readings(tables.traffic_readings(spark, root), RD.MEASURED_FROM)
     r = RD.measured(RD.with_place(readings, places_with_new_segments(spark, root, as_of)))
-    total = r.agg(
-        F.count(F.lit(1)).alias("n_total"),
-        F.count_distinct("id_lieu").alias("nb_segments"),
-        F.round(F.avg("volume_vehicules"), 1).alias("volume_moy"),
-        F.round(F.avg("vitesse_moyenne_kmh"), 1).alias("vitesse_moy"),
-        F.round(F.avg("indice_congestion"), 2).alias("indice_moy"),
-    )
-    by = r.groupBy("niveau_service").agg(F.count(F.lit(1)).alias("nb"))
-    j = by.withColumn("__k", F.lit(1)).join(total.withColumn("__k", F.lit(1)), "__k").drop("__k")
-    return j.select("niveau_service", "nb", percent_rounded(F.col("nb"), F.col("n_total"), 1).alias("part_pct"),
-                    "n_total", "nb_segments", "volume_moy", "vitesse_moy", "indice_moy")
+    means = {"volume_moy": ("volume_vehicules", 1), "vitesse_moy": ("vitesse_moyenne_kmh", 1), "indice_moy": ("indice_congestion", 2)}
+    # The feed is measured once: levels and overall figures both come from its counts by level and place.
+    parts = r.groupBy("niveau_service", "id_lieu").agg(
+        F.count(F.lit(1)).alias("nb"), *(F.sum(c).alias(f"somme_{n}") for n, (c, _) in means.items()),
+        *(F.count(c).alias(f"nb_{n}") for n, (c, _) in means.items()))
+    levels = parts.rollup("niveau_service").agg(
+        F.grouping("niveau_service").alias("tous"), F.sum("nb").alias("nb"), F.count_distinct("id_lieu").alias("lieux"),
+        *(F.round(F.sum(f"somme_{n}") / F.sum(f"nb_{n}"), digits).alias(f"total_{n}") for n, (_, digits) in means.items()))
+    overall = lambda c: F.max(F.when(F.col("tous") == 1, F.col(c))).over(Window.partitionBy())  # one row a level
+    return levels.select("*", overall("nb").alias("n_total"), overall("lieux").alias("nb_segments"),
+                         *(overall(f"total_{n}").alias(n) for n in means)).where("tous = 0") \
+        .select("niveau_service", "nb", percent_rounded(F.col("nb"), F.col("n_total"), 1).alias("part_pct"),
+                "n_total", "nb_segments", *means)
 
 
 def late_readings_report(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery batch: readings, late arrivals and the largest delay."""
-    r = RD.distinct_readings(tables.traffic_readings(spark, root))
+    r = RD.distinct_readings(tables.traffic_readings(spark, root), ("id_lecture", "lot_id", "date_heure", "recu_le"))
     late = F.col("recu_le") > F.timestamp_add("HOUR", F.lit(1), F.col("date_heure"))
     g = r.groupBy("lot_id").agg(
         F.count(F.lit(1)).alias("nb_lectures"),

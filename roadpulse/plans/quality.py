@@ -63,47 +63,44 @@ def fact_constraint_violations_frame(fact: DataFrame) -> DataFrame:
     return Q.rule_violations(fact, fact_rules())
 
 
+def _with_known_place(fact: DataFrame, places: DataFrame) -> DataFrame:
+    return fact.join(places.select("id_lieu").distinct().withColumn("__p", F.lit(True)), "id_lieu", "left")
+
+
+def orphan_conditions() -> dict[str, Column]:
+    """For each foreign key, whether a fact of :func:`_with_known_place` has a
+    value without a dimension member."""
+    return {
+        "id_temps": F.col("id_temps").isNotNull() & slot_of_id_temps("id_temps").isNull(),
+        "id_lieu": F.col("id_lieu").isNotNull() & F.col("__p").isNull(),
+        "id_vehicule": ~F.col("id_vehicule").between(1, len(VEHICLE_SEEDS)),
+        "id_evenement": ~is_seeded_event(F.col("id_evenement")),
+        "id_capteur": ~F.col("id_capteur").between(1, len(SENSOR_SEEDS)),
+        "id_trajet": F.col("id_trajet").isNotNull(),
+    }
+
+
 def fact_orphan_keys_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
     """Facts per foreign key whose value has no dimension member."""
-    known_place = places.select("id_lieu").distinct().withColumn("__p", F.lit(True))
-    f = fact.select("id_temps", "id_lieu", "id_vehicule", "id_evenement", "id_capteur", "id_trajet") \
-        .join(known_place, "id_lieu", "left")
-    row = f.agg(
-        F.count_if(F.col("id_temps").isNotNull() & slot_of_id_temps("id_temps").isNull()).alias("id_temps"),
-        F.count_if(F.col("id_lieu").isNotNull() & F.col("__p").isNull()).alias("id_lieu"),
-        F.count_if(~F.col("id_vehicule").between(1, len(VEHICLE_SEEDS))).alias("id_vehicule"),
-        F.count_if(~is_seeded_event(F.col("id_evenement"))).alias("id_evenement"),
-        F.count_if(~F.col("id_capteur").between(1, len(SENSOR_SEEDS))).alias("id_capteur"),
-        F.count_if(F.col("id_trajet").isNotNull()).alias("id_trajet"),
-    )
-    keys = ("id_temps", "id_lieu", "id_vehicule", "id_evenement", "id_capteur", "id_trajet")
-    return row.select(F.inline(F.array(*[F.struct(F.lit(k).alias("cle"), F.col(k).cast("bigint").alias("nb_orphelins"))
-                                         for k in keys])))
+    return Q.counted(_with_known_place(fact, places), orphan_conditions(), "cle", "nb_orphelins")
 
 
 def warehouse_quality_report_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
-    """Every declared warehouse test with its violation count and status."""
-    def extra(df: DataFrame, keys) -> DataFrame:
-        return Q.check_unique(df, keys).agg(F.coalesce(F.sum(F.col("nb") - 1), F.lit(0)).cast("bigint").alias("nb"))
-
-    parts = [
-        extra(fact, ["id_fait"]).select(F.lit("id_fait_unique").alias("test"), "nb"),
-        extra(fact, list(NATURAL_KEY)).select(F.lit("cle_naturelle_unique").alias("test"), "nb"),
-        extra(places, ["id_lieu"]).select(F.lit("id_lieu_unique").alias("test"), "nb"),
-        fact_null_counts_frame(fact).where("obligatoire").select(
-            F.concat(F.lit("non_nul:"), F.col("colonne")).alias("test"), F.col("nb_nuls").alias("nb")),
-        fact_invalid_service_levels_frame(fact).agg(F.count(F.lit(1)).alias("nb")).select(
-            F.lit("valeurs_acceptees:niveau_service").alias("test"), "nb"),
-        fact_constraint_violations_frame(fact).select(
-            F.concat(F.lit("regle:"), F.col("regle")).alias("test"), F.col("nb_violations").alias("nb")),
-        fact_orphan_keys_frame(fact, places).select(
-            F.concat(F.lit("orphelin:"), F.col("cle")).alias("test"), F.col("nb_orphelins").alias("nb")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("test", F.col("nb").cast("bigint").alias("nb"),
-                      F.when(F.col("nb") == 0, "OK").otherwise("ECHEC").alias("statut"))
+    """Every declared warehouse test with its violation count and status. All
+    tests that look at one fact at a time share one pass over the fact."""
+    def extra(df: DataFrame, keys, test: str) -> DataFrame:
+        return Q.check_unique(df, keys).agg(F.coalesce(F.sum(F.col("nb") - 1), F.lit(0)).cast("bigint").alias("nb")) \
+            .select(F.lit(test).alias("test"), "nb")
+
+    violated = {f"non_nul:{f.name}": F.col(f.name).isNull() for f in FAIT_EMBOUTEILLAGE if f.name not in FACT_OPTIONAL_COLUMNS}
+    violated["valeurs_acceptees:niveau_service"] = ~F.col("niveau_service").isin(*LOS_LETTERS)
+    violated |= {f"regle:{name}": ~rule for name, rule in fact_rules().items()}
+    violated |= {f"orphelin:{key}": orphan for key, orphan in orphan_conditions().items()}
+    out = Q.counted(_with_known_place(fact, places), violated, "test", "nb") \
+        .unionByName(extra(fact, ["id_fait"], "id_fait_unique")) \
+        .unionByName(extra(fact, list(NATURAL_KEY), "cle_naturelle_unique")) \
+        .unionByName(extra(places, ["id_lieu"], "id_lieu_unique"))
+    return out.select("test", "nb", F.when(F.col("nb") == 0, "OK").otherwise("ECHEC").alias("statut"))
 
 
 class QualityGateError(RuntimeError):
