@@ -59,7 +59,7 @@ def test_scd2_merge_then_rerun_changes_nothing(spark, sf001, scratch_dir):
 
 
 def test_rejects_and_facts_partition_the_readings(spark, sf001):
-    places = loads._places_after_load(spark, sf001, AS_OF)
+    places = loads.places_with_new_segments(spark, sf001, AS_OF)
     classified = RD.classify(tables.traffic_readings(spark, sf001), places)
     distinct = tables.traffic_readings(spark, sf001).select("id_lecture").distinct().count()
     assert classified.count() == distinct

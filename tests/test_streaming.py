@@ -150,7 +150,7 @@ def test_stream_fact_load_equals_batch_load(spark, sf0001, scratch_dir):
     os.makedirs(feed_dir)
     for i, p in enumerate(parts):
         _deliver(p, feed_dir, i)
-    places = loads._places_after_load(spark, sf0001, loads.DEFAULT_AS_OF)
+    places = loads.places_with_new_segments(spark, sf0001, loads.DEFAULT_AS_OF)
     weather = weather_hours(tables.weather_payloads(spark, sf0001))
     work = os.path.join(scratch_dir, "work")
     job = StreamFactLoad(spark, work, places, weather, tables.fait_embouteillage(spark, sf0001),
