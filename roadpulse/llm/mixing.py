@@ -10,8 +10,7 @@ source misses its target.
 Documents are rounded in blocks, where a unit is a document or all shorter ones
 together: long documents are settled first, and a short one is left open. These
 documents, one a block, meet in pairs, in blocks again, until one block a source
-is left. Draws depend on the
-documents' ids and sizes only, so reruns agree.
+is left. Draws depend on the documents' ids and sizes only, so reruns agree.
 """
 
 from __future__ import annotations
