@@ -124,6 +124,45 @@ def follow_links(links: DataFrame) -> DataFrame:
         found = longer.drop("moved")
 
 
+def entering_arcs(best: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The arc by which each least-cost path reaches its node.
+
+    ``best``: the result of :func:`shortest_paths`; ``arcs``: (src, dst, cost, km,
+    name). Returns (label, node, src, name, position), the arc's position in the
+    path counted from 1. Of paths of equal cost, arcs and length, the one over the
+    arc with the smallest name is taken.
+    """
+    reached = best.select("label", F.col("node").alias("src"), F.col("cost").alias("c"), F.col("km").alias("k"), "arcs") \
+        .join(arcs, "src")
+    entering = reached.groupBy("label", F.col("dst").alias("node")).agg(F.min(F.struct(
+        (F.col("c") + F.col("cost")).alias("cost"), F.col("arcs"), (F.col("k") + F.col("km")).alias("km"), "name", "src")).alias("a"))
+    return best.where("arcs > 0").select("label", "node", F.col("arcs").alias("position")).join(entering, ["label", "node"]) \
+        .select("label", "node", "a.src", "a.name", "position")
+
+
+def chain_members(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """(start, node): every node on the chain that leads from each start, itself
+    included. ``links``: (node, next), one row a node, without cycles.
+
+    Jumps of 1, 2, 4, ... links are worked out first. Each node of a chain is then
+    reached by exactly one sum of falling jumps, so a chain of n links takes about
+    2 log2(n) rounds and gives no node twice.
+    """
+    checkpoint_dir(links.sparkSession)
+    jumps = [links.select("node", "next").checkpoint()]
+    while True:
+        last = jumps[-1]
+        longer = last.join(last.select(F.col("node").alias("next"), F.col("next").alias("further")), "next") \
+            .select("node", F.col("further").alias("next")).checkpoint()
+        if longer.isEmpty():
+            break
+        jumps.append(longer)
+    members = starts.select(F.col("node").alias("start"), "node").checkpoint()
+    for jump in reversed(jumps):
+        members = members.unionByName(members.join(jump, "node").select("start", F.col("next").alias("node"))).checkpoint()
+    return members
+
+
 def walk_shares(arcs: DataFrame, follow: float = 0.85, error: float = 1e-8, unrolled: int = 8) -> DataFrame:
     """(node, share): how often an endless random walk over the arcs (src, dst)
     stands on each node.

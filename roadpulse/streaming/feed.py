@@ -145,23 +145,22 @@ def keep_readings(marked: DataFrame, lateness: dt.timedelta = LATENESS) -> DataF
 WINDOW_AGGREGATES = ("nb_lectures", "vol_s", "vol_n", "idx_s", "idx_n", "nb_incidents")
 
 
-class WindowedFeedJob:
-    """Per-(segment, window) aggregates of kept readings, emitted once the
-    watermark has passed the window; ``prepare`` maps kept readings to
-    (code_segment, date_heure, volume, indice, incident) rows."""
+class FeedJob:
+    """Finds the readings of each micro-batch that count, and hands them to
+    :meth:`fold`, which keeps what a job makes of them."""
 
-    def __init__(self, spark: SparkSession, workdir: str, window_minutes: int,
-                 prepare: Callable[[DataFrame], DataFrame], lateness: dt.timedelta = LATENESS):
+    def __init__(self, spark: SparkSession, workdir: str, lateness: dt.timedelta = LATENESS):
         self.spark = spark
-        self.window = window_minutes
-        self.prepare = prepare
         self.lateness = lateness
         self.frontier = VersionedTable(spark, os.path.join(workdir, "etat_frontiere"))
         self.seen = VersionedTable(spark, os.path.join(workdir, "etat_vus"))
-        self.open = VersionedTable(spark, os.path.join(workdir, "etat_fenetres"))
-        self.emitted = VersionedTable(spark, os.path.join(workdir, "sortie"))
 
-    def _previous_frontier(self, batch_id: int) -> tuple | None:
+    def fold(self, kept: DataFrame, floor: dt.datetime | None, batch_id: int) -> None:
+        """Add a batch's kept readings to the job's tables. No reading dated
+        before ``floor`` can be kept in later batches."""
+        raise NotImplementedError
+
+    def _previous_frontier(self, batch_id: int | None = None) -> tuple | None:
         df = self.frontier.latest(batch_id)
         if df is None:
             return None
@@ -169,7 +168,6 @@ class WindowedFeedJob:
         return (row["r"], row["w_avant"], row["w_a"]) if row else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         # A reading dated after its own arrival is ignored outright: it takes
         # no part in the watermark either.
         batch = batch.where(F.col("date_heure") <= F.col("recu_le"))
@@ -190,6 +188,29 @@ class WindowedFeedJob:
             new_seen = seen.select("id_lecture", "date_heure").unionByName(new_seen)
         if floor is not None:
             new_seen = new_seen.where(F.col("date_heure") >= ntz(floor))
+        self.fold(kept, floor, batch_id)
+        self.seen.write(new_seen, batch_id)
+        r, wb, wa = frontier if frontier else (None, None, None)
+        self.frontier.write(
+            self.spark.createDataFrame([(r, wb, wa)], "r timestamp_ntz, w_avant timestamp_ntz, w_a timestamp_ntz"),
+            batch_id)
+        kept.unpersist()
+
+
+class WindowedFeedJob(FeedJob):
+    """Per-(segment, window) aggregates of kept readings, emitted once the
+    watermark has passed the window; ``prepare`` maps kept readings to
+    (code_segment, date_heure, volume, indice, incident) rows."""
+
+    def __init__(self, spark: SparkSession, workdir: str, window_minutes: int,
+                 prepare: Callable[[DataFrame], DataFrame], lateness: dt.timedelta = LATENESS):
+        super().__init__(spark, workdir, lateness)
+        self.window = window_minutes
+        self.prepare = prepare
+        self.open = VersionedTable(spark, os.path.join(workdir, "etat_fenetres"))
+        self.emitted = VersionedTable(spark, os.path.join(workdir, "sortie"))
+
+    def fold(self, kept: DataFrame, floor: dt.datetime | None, batch_id: int) -> None:
         rows = self.prepare(kept)
         agg = rows.groupBy("code_segment", floor_time(F.col("date_heure"), self.window * 60).alias("debut")) \
             .agg(F.count(F.lit(1)).alias("nb_lectures"),
@@ -205,13 +226,7 @@ class WindowedFeedJob:
         agg = agg.cache()
         self.emitted.write(agg.where(closed), batch_id)
         self.open.write(agg.where(~closed), batch_id)
-        self.seen.write(new_seen, batch_id)
-        r, wb, wa = frontier if frontier else (None, None, None)
-        self.frontier.write(
-            spark.createDataFrame([(r, wb, wa)], "r timestamp_ntz, w_avant timestamp_ntz, w_a timestamp_ntz"),
-            batch_id)
         agg.unpersist()
-        kept.unpersist()
 
     def result(self) -> DataFrame:
         """All emitted windows plus the windows still open at the end."""

@@ -10,11 +10,12 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from roadpulse.operators.readings import reading_places
 from roadpulse.operators.weather import weather_hours
 from roadpulse.plans import loads
 from roadpulse.sources import tables
 from roadpulse.sources.schemas import TRAFFIC_READINGS
-from roadpulse.streaming import feed, monitors
+from roadpulse.streaming import feed, jams, monitors
 from roadpulse.streaming.feed import feed_stream, run_until_caught_up
 from roadpulse.streaming.load import STREAM_FACT_COLUMNS, StreamFactLoad
 
@@ -144,6 +145,70 @@ def test_hourly_monitor_in_batches_with_restart(spark, sf0001, scratch_dir):
     _same(got, _brute_hourly(rows))
 
 
+def _plain_jams(readings, measures):
+    """Jams of kept readings; ``measures``: place and index by reading."""
+    slots = defaultdict(list)
+    for r in readings:
+        t = r["date_heure"].replace(second=0, microsecond=0)
+        if r["id_lecture"] in measures and t.minute % 5 == 0:
+            place, index = measures[r["id_lecture"]]
+            slots[place, t].append((index, bool(r["flag_incident"])))
+    slots = {k: v for k, v in slots.items() if max(v)[0] >= 2.5}
+    step, out = dt.timedelta(minutes=5), {}
+    for place, t in slots:
+        if (place, t - step) not in slots:
+            run = []
+            while (place, t + len(run) * step) in slots:
+                run.append(slots[place, t + len(run) * step])
+            out[place, t] = (t + len(run) * step, len(run), max(i for s in run for i, _ in s), sum(f for s in run for _, f in s))
+    return out
+
+
+def _jams(df):
+    return {(r.id_lieu, r.debut): (r.fin, r.nb_creneaux, r.indice_max, r.nb_incidents) for r in df.collect()}
+
+
+def test_live_jams_in_batches_with_restart(spark, sf0001, scratch_dir):
+    parts = _split_feed(spark, sf0001, os.path.join(scratch_dir, "src"), 4)
+    feed_dir, work = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "work")
+    os.makedirs(feed_dir)
+    places = loads.places_with_new_segments(spark, sf0001).cache()
+    for arriving in (parts[:2], parts[2:]):  # the second job continues where the first stopped
+        for p in arriving:
+            _deliver(p, feed_dir, parts.index(p))
+        job = jams.JamFeedJob(spark, work, places)
+        run_until_caught_up(feed_stream(spark, feed_dir, max_files=1), job, os.path.join(work, "checkpoint"))
+    kept = _brute_kept([r.asDict() for r in tables.traffic_readings(spark, sf0001).collect()])
+    measures = {r.id_lecture: (r.id_lieu, r.indice_congestion) for r in loads.reading_measures(spark, sf0001).collect()}
+    assert _jams(job.result()) == _plain_jams(kept, measures)
+    assert job.result().count() == len(_jams(job.result()))
+
+
+def test_a_jam_ends_although_its_place_falls_silent(spark, sf0001, scratch_dir):
+    places = loads.places_with_new_segments(spark, sf0001).cache()
+    (silent, silent_id), (other, other_id) = [
+        (r.code_segment, r.id_lieu) for r in reading_places(places).orderBy("id_lieu").limit(2).collect()]
+    start = dt.datetime(2024, 5, 6, 8)
+
+    def reading(i, code, minutes, index):  # made up for the test
+        t = start + dt.timedelta(minutes=minutes)
+        return (i, t, code, 10, index, None, i == 2, "L", t + dt.timedelta(seconds=i))
+
+    batches = [[reading(1, silent, 0, 3.0), reading(2, silent, 10, 4.0), reading(3, other, 10, 1.0)],
+               [reading(4, silent, 5, 2.6), reading(5, other, 60, 1.0)],  # joins both slots into one jam
+               [reading(6, other, 200, 3.0), reading(7, other, 205, 3.0)], [reading(5, other, 60, 1.0)]]
+    job = jams.JamFeedJob(spark, scratch_dir, places)
+    assert job.result().count() == 0
+    states = []
+    for i, batch in enumerate(batches):
+        for _ in range(2):  # a repeated batch changes nothing
+            job.process(spark.createDataFrame(batch, TRAFFIC_READINGS), i)
+        states.append({(r.id_lieu, r.debut, r.nb_creneaux, r.nb_incidents, r.etat) for r in job.result().collect()})
+    jam, later = (silent_id, start, 3, 1), (other_id, start + dt.timedelta(minutes=200), 2, 0)
+    assert states[1:] == [{(*jam, "ouvert")}, {(*jam, "clos"), (*later, "ouvert")}, {(*jam, "clos"), (*later, "ouvert")}]
+    assert [r.id_lieu for r in job.ended.all().collect()] == [silent_id]
+
+
 def test_stream_fact_load_equals_batch_load(spark, sf0001, scratch_dir):
     parts = _split_feed(spark, sf0001, os.path.join(scratch_dir, "src"), 3)
     feed_dir = os.path.join(scratch_dir, "feed")
