@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.tables import read, stored
 
 SHINGLE_WORDS = 5
-KEPT_SHARE = 8  # one hash in so many is kept
+KEPT_SHARE = 4  # one hash in so many is kept
 _RANGE = 1 << 32
 
 

@@ -16,6 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.llm import (credentials, decontamination, fingerprints, language_model, near_duplicates, packing, repeats,
                            sharding, text_quality, warc)
@@ -207,10 +208,26 @@ def test_fingerprints_estimate_similarity(documents, rows):
     got = {r.doc_id: r.sketch for r in fingerprints.fingerprinted(documents).select("doc_id", "sketch").collect()}
     assert got[1] == [] and len(got[10]) == 1
     long = next(d for d, t, *_ in rows if t and t.count(" ") == 2999)
-    assert 250 < len(got[long]) < 500  # an eighth of 2996 shingles
+    assert 600 < len(got[long]) < 900  # a quarter of 2996 shingles
     assert got[rows[-3][0]] == got[rows[-4][0]]  # upper and lower case
 
 
+def test_likeness_of_short_texts_is_close(spark):
+    draw, pairs = random.Random(9), []
+    for i in range(400):
+        words = _words(draw, draw.randint(40, 100))
+        cut = draw.randint(1, len(words))
+        pairs.append((i, " ".join(words), " ".join(words[:cut] + _words(draw, len(words) - cut))))
+    both = fingerprints.fingerprinted(fingerprints.fingerprinted(spark.createDataFrame(pairs, "doc_id long, text string, other string")),
+                                      "other", "other_sketch")
+    got = {r[0]: r[1] for r in both.select("doc_id", fingerprints.likeness(F.col("sketch"), F.col("other_sketch"))).collect()}
+    errors = []
+    for i, a, b in pairs:
+        a, b = _shingles(a), _shingles(b)
+        errors.append(abs(got[i] - len(a & b) / len(a | b)))
+    assert sum(errors) / len(errors) < 0.09
+
+
 def test_trie_probabilities_sum_to_one(documents, nothing):
     levels = language_model.trie_levels(language_model.corpus_counts(documents))
     trie = language_model.ContextTrie(levels)
