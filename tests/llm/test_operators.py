@@ -225,7 +225,7 @@ def test_likeness_of_short_texts_is_close(spark):
     for i, a, b in pairs:
         a, b = _shingles(a), _shingles(b)
         errors.append(abs(got[i] - len(a & b) / len(a | b)))
-    assert sum(errors) / len(errors) < 0.09
+    assert sum(errors) / len(errors) < 0.06
 
 
 def test_trie_probabilities_sum_to_one(documents, nothing):
