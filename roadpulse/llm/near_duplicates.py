@@ -44,7 +44,8 @@ PARITY_BITS = 1024
 BLOCK_ROWS = 4096  # buckets are compared in blocks of about so many documents
 FEW_LINKS = 1000  # nearest neighbours are tried until only one document in so many finds one
 _MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
-_MASKS = [(c, keep) for c in range(VALUES // CHUNK) for keep in combinations(range(CHUNK), CHUNK - 1)]
+# The values that each of a signature's buckets is named by.
+_KEPT = np.array([[c * CHUNK + k for k in keep] for c in range(VALUES // CHUNK) for keep in combinations(range(CHUNK), CHUNK - 1)])
 
 
 def shingle_sets(slice_: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -100,13 +101,18 @@ def sketches(documents: DataFrame) -> DataFrame:
         _sketch, "doc_id long, n_shingles long, set_sum long, set_xor long, signature binary, parities binary")
 
 
+def _buckets(values: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """The bucket with the given number (0 to 47) of each signature."""
+    a, b, c = np.take_along_axis(values, _KEPT[number], axis=1).astype(np.uint64).T
+    return mix((a << np.uint64(32) | b << np.uint64(16) | c) + (number.astype(np.uint64) << np.uint64(48))).view(np.int64)
+
+
 def _enter_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = unragged(batch.column("signature"), np.uint16)[0].reshape(-1, VALUES).astype(np.uint64)
-        for number, (chunk, keep) in enumerate(_MASKS):
-            a, b, c = (values[:, chunk * CHUNK + k] for k in keep)
-            bucket = mix((a << np.uint64(32) | b << np.uint64(16) | c) + np.uint64(number << 48))
-            yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), batch.column("id")], ["bucket", "id"])
+        values = unragged(batch.column("signature"), np.uint16)[0].reshape(-1, VALUES)
+        for number in range(len(_KEPT)):
+            bucket = _buckets(values, np.full(len(values), number))
+            yield pa.RecordBatch.from_arrays([pa.array(bucket), batch.column("id")], ["bucket", "id"])
 
 
 def bucket_entries(classes: DataFrame) -> DataFrame:
@@ -114,10 +120,17 @@ def bucket_entries(classes: DataFrame) -> DataFrame:
     return classes.select("id", "signature").mapInArrow(_enter_buckets, "bucket long, id long")
 
 
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """(bucket, id, other) of buckets with several documents; ``other`` is the
+    smallest id there. Most buckets hold one document and are left out."""
+    bucket = Window.partitionBy("bucket")
+    return bucket_entries(classes).select("*", F.min("id").over(bucket).alias("other"), F.max("id").over(bucket).alias("last")) \
+        .where("other < last").drop("last")
+
+
 def _first_partners(entries: DataFrame) -> DataFrame:
     """For each document the smallest id of its buckets that it meets most."""
-    met = entries.withColumn("other", F.min("id").over(Window.partitionBy("bucket"))).where("id != other")
-    return met.groupBy("id", "other").count().groupBy("id") \
+    return entries.where("id != other").groupBy("id", "other").count().groupBy("id") \
         .agg(F.max(F.struct("count", (-F.col("other")).alias("other"))).alias("m")) \
         .select(F.col("id").alias("a"), (-F.col("m.other")).alias("b"))
 
@@ -125,7 +138,7 @@ def _first_partners(entries: DataFrame) -> DataFrame:
 def _sets_of(filter_bits) -> callable:
     def run(batches):
         for batch in batches:
-            wanted = passes(filter_bits.value, long_ids(batch.column("doc_id")))
+            wanted = passes(filter_bits.value, long_ids(batch.column("key")))
             for part in text_slices(batch.filter(pa.array(wanted)), "text"):
                 sets = list(shingle_sets(part))
                 offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
@@ -146,13 +159,17 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def sets_of_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """(id, shingles) of the documents in pairs (a, b), and of a few others."""
+    # Ids can be alike in their low bits, which the filter goes by; their hashes are not.
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("key"))
+    wanted = pairs.sparkSession.sparkContext.broadcast(bit_filter(ids, "key"))
+    return texts(documents).withColumn("key", F.xxhash64("doc_id")).mapInArrow(_sets_of(wanted), "id long, shingles binary")
+
+
 def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets are similar enough."""
-    spark = pairs.sparkSession
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = spark.sparkContext.broadcast(bit_filter(ids, "id"))
-    sets = texts(documents).mapInArrow(_sets_of(wanted), "id long, shingles binary") \
-        .join(ids, "id", "left_semi")
+    sets = stored(sets_of_pairs(pairs, documents), "sets")
     return pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a") \
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b") \
         .mapInArrow(_compare, "a long, b long")
@@ -161,7 +178,8 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 def _close_pairs(nearest: bool) -> callable:
     """Pairs of close documents of different groups within each run of equal
     (bucket, low, high); ``nearest`` keeps the closest partner of each row only.
-    Rows arrive sorted by run; a run cut by the end of a batch is carried on."""
+    A pair that shares several buckets is found in the first of them only. Rows
+    arrive sorted by run and group; a run cut by the end of a batch is carried on."""
     def run(batches):
         held = None
         for batch in batches:
@@ -188,17 +206,19 @@ def _pairs_in_runs(table: pa.Table, run: np.ndarray, nearest: bool) -> Iterator[
         return
     values = unragged(table["signature"].combine_chunks(), np.uint16)[0].reshape(n, VALUES)
     parities = unragged(table["parities"].combine_chunks(), np.uint64)[0].reshape(n, PARITY_BITS // 64)
-    ids, group, size, side, low, high = (table[c].to_numpy() for c in ("id", "grp", "n_shingles", "side", "low", "high"))
-    breaks = np.flatnonzero(np.concatenate([run[1:] != run[:-1], [True]])) + 1
-    end = np.repeat(breaks, np.diff(np.concatenate([[0], breaks])))
+    bucket, ids, group, size, side, low, high = (
+        table[c].to_numpy() for c in ("bucket", "id", "grp", "n_shingles", "side", "low", "high"))
+    new_run = np.concatenate([run[1:] != run[:-1], [True]])
+    end = _ends(new_run)
+    next_group = _ends(new_run | np.concatenate([group[1:] != group[:-1], [True]]))
     best = np.full(n, 2**62, np.int64)  # distance and row of the nearest partner
-    at, step = np.arange(n), 1
+    at, step = np.arange(n), 0
     while True:
-        at = at[at + step < end[at]]
+        at = at[next_group[at] + step < end[at]]
         if not len(at):
             break
-        to = at + step
-        fit = (group[at] != group[to]) & ((low[at] == high[at]) | (side[at] != side[to]))
+        to = next_group[at] + step
+        fit = (low[at] == high[at]) | (side[at] != side[to])
         fit &= 100 * np.minimum(size[at], size[to]) >= SIMILARITY_PERCENT * np.maximum(size[at], size[to])
         i, j = at[fit], to[fit]
         for k in range(0, len(i), 100_000):
@@ -206,7 +226,9 @@ def _pairs_in_runs(table: pa.Table, run: np.ndarray, nearest: bool) -> Iterator[
             apart = np.bitwise_count(parities[p] ^ parities[q]).sum(axis=1, dtype=np.int64)
             near = (100 + SIMILARITY_PERCENT) * apart <= (100 - SIMILARITY_PERCENT) * (size[p] + size[q])
             p, q, apart = p[near], q[near], apart[near]
-            near = (values[p] != values[q]).sum(axis=1) <= MAX_DISTANCE
+            same = values[p] == values[q]
+            near = same.sum(axis=1) >= VALUES - MAX_DISTANCE
+            near &= _buckets(values[p], same[:, _KEPT].all(axis=2).argmax(axis=1)) == bucket[p]
             p, q, apart = p[near], q[near], apart[near]
             if nearest:
                 np.minimum.at(best, p, apart << 32 | q)
@@ -219,15 +241,22 @@ def _pairs_in_runs(table: pa.Table, run: np.ndarray, nearest: bool) -> Iterator[
         yield _pair_rows(ids[found], ids[best[found] & 0xFFFFFFFF], best[found] >> 32)
 
 
+def _ends(last: np.ndarray) -> np.ndarray:
+    """For each row the position after its stretch; ``last`` marks where stretches end."""
+    stops = np.flatnonzero(last) + 1
+    return np.repeat(stops, np.diff(stops, prepend=0))
+
+
 def _pair_rows(a: np.ndarray, b: np.ndarray, apart: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(apart)], ["a", "b", "apart"])
 
 
-def _pairs_between(classes: DataFrame, groups: DataFrame, nearest: bool) -> DataFrame:
+def _pairs_between(classes: DataFrame, shared: DataFrame, groups: DataFrame, nearest: bool) -> DataFrame:
     """Close pairs (a, b) of documents that meet in a bucket and are in
-    different groups: all, or each document's nearest only. ``groups``:
-    (id, grp) of documents not alone in their group."""
-    entries = bucket_entries(classes).join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
+    different groups: all, or each document's nearest only. ``shared``:
+    :func:`shared_buckets`; ``groups``: (id, grp) of documents not alone in
+    their group."""
+    entries = shared.select("bucket", "id").join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
     mixed = entries.groupBy("bucket").agg(F.min("grp").alias("x"), F.max("grp").alias("y"), F.count("*").alias("n")) \
         .where("x < y").select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
     rows = entries.join(mixed, "bucket") \
@@ -235,7 +264,7 @@ def _pairs_between(classes: DataFrame, groups: DataFrame, nearest: bool) -> Data
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("bucket", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
                 "side", "id", "grp").join(classes.select("id", "n_shingles", "signature", "parities"), "id")
-    pairs = rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high") \
+    pairs = rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "grp") \
         .mapInArrow(_close_pairs(nearest), "a long, b long, apart long")
     if nearest:
         pairs = pairs.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("m")).select("a", F.col("m.b").alias("b"))
@@ -272,14 +301,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         sketch.where("n_shingles > 0").groupBy("n_shingles", "set_sum", "set_xor")
         .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"),
              F.first("parities").alias("parities")), "classes")
-    links = stored(confirmed(stored(_first_partners(bucket_entries(classes)), "pairs"), documents), "links")
+    shared = stored(shared_buckets(classes), "buckets")
+    links = stored(confirmed(stored(_first_partners(shared), "pairs"), documents), "links")
     groups = stored(_groups(links), "groups")
     few = classes.count() // FEW_LINKS
     while links.count() > few:
-        pairs = stored(_pairs_between(classes, groups, nearest=True), "pairs")
+        pairs = stored(_pairs_between(classes, shared, groups, nearest=True), "pairs")
         links = stored(confirmed(pairs, documents), "links")
         groups = _merged(groups, links)
-    pairs = stored(_pairs_between(classes, groups, nearest=False), "pairs")
+    pairs = stored(_pairs_between(classes, shared, groups, nearest=False), "pairs")
     groups = _merged(groups, stored(confirmed(pairs, documents), "links"))
     named = classes.join(groups, "id", "left") \
         .select("n_shingles", "set_sum", "set_xor", F.coalesce("grp", "id").alias("component_id"))

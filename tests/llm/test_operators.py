@@ -81,6 +81,20 @@ def test_near_duplicate_groups_match_all_pairs(documents, nothing, rows):
     assert near_duplicates.first_copies(documents).columns == documents.columns
 
 
+def test_near_copies_are_paired_once_and_only_their_sets_are_read(spark):
+    draw = random.Random(8)
+    texts = [_words(draw, 80) for _ in range(40)]
+    texts[1] = texts[0][:-1] + ["end"]
+    documents = spark.createDataFrame([(i << 30, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    classes = near_duplicates.sketches(documents).withColumnRenamed("doc_id", "id")
+    met = near_duplicates.shared_buckets(classes).select("bucket", "id")
+    assert met.count() > 2
+    pairs = met.join(classes, "id").selectExpr("*", "0 AS low", "0 AS high", "0 AS side", "id AS grp").coalesce(1) \
+        .sortWithinPartitions("bucket", "grp").mapInArrow(near_duplicates._close_pairs(False), "a long, b long, apart long")
+    assert [(r.a, r.b) for r in pairs.collect()] == [(0, 1 << 30)]
+    assert near_duplicates.sets_of_pairs(pairs, documents).count() == 2
+
+
 def test_repeats_match_all_windows(documents, nothing, rows):
     words = {d: (t or "").encode().split() for d, t, *_ in rows}
     first: dict = {}
