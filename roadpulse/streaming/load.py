@@ -42,6 +42,16 @@ STREAM_FACT_COLUMNS = (
 )
 
 
+READINGS_PER_TASK = 500_000
+
+
+def dealt(rows: DataFrame, readings: int, *keys: str) -> DataFrame:
+    """Rows dealt by their keys over enough tasks for a batch of so many
+    readings, so that a long feed makes more tasks and not larger ones."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, readings // READINGS_PER_TASK + 1), *keys)
+
+
 class StreamFactLoad:
     """``foreachBatch`` handler of the continuous fact load."""
 
@@ -73,11 +83,12 @@ class StreamFactLoad:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         id_base, bound, r_old = self._meta(batch_id)
-        classified = RD.classify(batch, self.places).persist()
         # The batch's time span bounds every comparison with earlier output:
         # a re-sent reading has the same date_heure, a fact the same slot, so
         # earlier files outside the span are skipped by their min/max stats.
-        span = batch.agg(F.min("date_heure").alias("lo"), F.max("date_heure").alias("hi")).first()
+        span = batch.agg(F.min("date_heure").alias("lo"), F.max("date_heure").alias("hi"),
+                         F.max("recu_le").alias("recu"), F.count("*").alias("lectures")).first()
+        classified = RD.classify(dealt(batch, span["lectures"], "id_lecture"), self.places).persist()
         rejects = RD.rejects_frame(classified)
         earlier_rejects = self.quarantine.all(batch_id)
         if earlier_rejects is not None and span["lo"] is not None:
@@ -89,7 +100,7 @@ class StreamFactLoad:
         pending = self.pending.latest(batch_id)
         if pending is not None:
             cand = cand.unionByName(pending)
-        chosen = FA.first_received(cand)
+        chosen = FA.first_received(dealt(cand, span["lectures"], "id_temps", "id_lieu"))
         done = self.stored
         emitted = self.facts.all(batch_id)
         if emitted is not None:
@@ -99,8 +110,7 @@ class StreamFactLoad:
             done = done.where(F.col("id_temps").between(keys["lo"], keys["hi"]))
         chosen = chosen.join(done, ["id_temps", "id_lieu"], "left_anti").persist()
 
-        r_batch = batch.agg(F.max("recu_le")).first()[0]
-        r_new = max([r for r in (r_old, r_batch) if r is not None], default=None)
+        r_new = max([r for r in (r_old, span["recu"]) if r is not None], default=None)
         if r_new is None:
             final, still = chosen.limit(0), chosen.limit(0)
         else:
