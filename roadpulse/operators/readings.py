@@ -83,10 +83,15 @@ def reject_reason(rules: CityRules = DEFAULT_RULES) -> F.Column:
     )
 
 
+def judged(readings: DataFrame, places: DataFrame, rules: CityRules = DEFAULT_RULES) -> DataFrame:
+    """Readings with their place and ``raison`` (null when usable); re-sent
+    ones stay repeated."""
+    return with_place(readings, places).withColumn("raison", reject_reason(rules))
+
+
 def classify(readings: DataFrame, places: DataFrame, rules: CityRules = DEFAULT_RULES) -> DataFrame:
     """Distinct readings with their place and ``raison`` (null when usable)."""
-    r = with_place(distinct_readings(readings), places)
-    return r.withColumn("raison", reject_reason(rules))
+    return judged(distinct_readings(readings), places, rules)
 
 
 def rejects_frame(classified: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import id_temps_of, slot_of_id_temps
-from roadpulse.operators.readings import classify, slot_of
+from roadpulse.operators.readings import JUDGED_BY, judged, slot_of
 from roadpulse.plans.loads import DEFAULT_AS_OF, READING_REJECTS_SQL, places_with_new_segments
 from roadpulse.plans.quality import NATURAL_KEY
 from roadpulse.plans.sqlparts import CALENDAR_CTE, CURRENT_PLACES_CTE, SEGMENTS_CTE
@@ -65,15 +65,17 @@ def fact_reload_repair(spark: SparkSession, root: str) -> DataFrame:
     return repair_reloads(tables.fait_embouteillage(spark, root), tables.dim_lieu(spark, root), target)
 
 
-def reconciled_days(classified: DataFrame, fact: DataFrame) -> DataFrame:
+def reconciled_days(readings: DataFrame, fact: DataFrame) -> DataFrame:
     """Per day, the (slot, place) pairs of usable readings and of stored facts of
-    the same vehicle class and sensor. Both sides meet in one grouping."""
-    feed = classified.where("raison is null").select(id_temps_of(slot_of(F.col("date_heure"))).alias("id_temps"), "id_lieu")
+    the same vehicle class and sensor. Both sides meet in one grouping, which
+    also takes re-sent readings together, so ``readings`` may hold them.
+    ``readings``: the result of :func:`judged`."""
+    feed = readings.where("raison is null").select(id_temps_of(slot_of(F.col("date_heure"))).alias("id_temps"), "id_lieu")
     stored = fact.where((F.col("id_vehicule") == UNKNOWN_VEHICLE_ID) & (F.col("id_capteur") == SIMULATION_SENSOR_ID)) \
         .select("id_temps", "id_lieu")
     pairs = feed.withColumn("flux", F.lit(True)).unionByName(stored.withColumn("flux", F.lit(False))) \
-        .withColumn("jour", F.to_date(slot_of_id_temps("id_temps"))).where("jour is not null") \
-        .groupBy("jour", "id_temps", "id_lieu").agg(F.bool_or("flux").alias("lu"), F.bool_or(~F.col("flux")).alias("charge"))
+        .groupBy("id_temps", "id_lieu").agg(F.bool_or("flux").alias("lu"), F.bool_or(~F.col("flux")).alias("charge")) \
+        .withColumn("jour", F.to_date(slot_of_id_temps("id_temps"))).where("jour is not null")
     days = pairs.groupBy("jour").agg(
         F.count_if("lu").alias("nb_flux"), F.count_if("charge").alias("nb_entrepot"),
         F.count_if(F.col("lu") & F.col("charge")).alias("nb_communs"))
@@ -85,8 +87,8 @@ def reconciled_days(classified: DataFrame, fact: DataFrame) -> DataFrame:
 
 def feed_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Readings that never reached the fact, and facts without a reading, by day."""
-    classified = classify(tables.traffic_readings(spark, root), places_with_new_segments(spark, root, DEFAULT_AS_OF))
-    return reconciled_days(classified, tables.fait_embouteillage(spark, root))
+    readings = tables.traffic_readings(spark, root).select(*JUDGED_BY)
+    return reconciled_days(judged(readings, places_with_new_segments(spark, root, DEFAULT_AS_OF)), tables.fait_embouteillage(spark, root))
 
 
 # --- expected-result SQL (DuckDB) ----------------------------------------------
