@@ -70,3 +70,13 @@ def test_ids_equal_the_tokenizers_own():
     tokenizer = Tokenizer.from_file(path)
     for text, ids in zip(texts, found):
         assert memoryview(ids).cast("I").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_a_word_is_tokenised_once_whatever_stands_around_it():
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), packing.TOKENIZER_FILE)
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR names no tokenizer folder")
+    with open(path, encoding="utf-8") as f:
+        known = packing.UnitIds(f.read())
+    known.documents(["The road, a road. One road; été, été!\nroad"])
+    assert {u for u in known.ids_of if "road" in u or "été" in u} == {" road", "road", " été"}
