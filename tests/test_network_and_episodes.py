@@ -9,6 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from roadpulse.operators.episodes import jam_episodes, refresh_episodes
+from roadpulse.operators import graph
 from roadpulse.operators.graph import connected_components, follow_links
 from roadpulse.plans import network
 from roadpulse.sources import tables
@@ -105,6 +106,20 @@ def test_trip_times_by_band_match_dijkstra(spark, sf0001):
         assert abs(got[pair][0] - slow) < 1e-9 and abs(got[pair][1] - fast) < 0.011
 
 
+def test_few_paths_grow_without_a_shuffle_of_the_arcs(spark, monkeypatch):
+    # Made-up network: a ring of 8 nodes with a shortcut that has fewer arcs but costs more.
+    arcs = [(i, (i + 1) % 8, 1.0) for i in range(8)] + [(0, 5, 7.0), (1, 4, 3.0)]
+    frame = spark.createDataFrame([(*a, a[2]) for a in arcs], "src long, dst long, cost double, km double").checkpoint()
+    start = spark.createDataFrame([("a", 0), ("b", 7)], "label string, node long")
+    paths = start.selectExpr("label", "node", "0D AS cost", "0D AS km", "0L AS arcs").checkpoint()
+    plan = graph.longer_paths(paths, frame, 2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
+    for sent in (graph.SENT_ROWS, 0):
+        monkeypatch.setattr(graph, "SENT_ROWS", sent)
+        got = {(r.label, r.node): (r.cost, r.arcs) for r in graph.shortest_paths(frame, start).collect()}
+        assert got == {(x, n): best for x, at in (("a", 0), ("b", 7)) for n, best in _dijkstra(arcs, at).items()}
+
+
 def test_causes_are_followed_to_their_start(spark):
     # Made-up links: a chain of 40 nodes and one node alone.
     rows = [(i, i + 1 if i < 39 else None) for i in range(40)] + [(100, None)]
