@@ -74,9 +74,8 @@ def reading_measures_frame(readings: DataFrame, places: DataFrame) -> DataFrame:
 
 def reject_reason(rules: CityRules = DEFAULT_RULES) -> F.Column:
     """First failing check of a reading joined to its place, or null."""
-    slot = slot_of(F.col("date_heure"))
     return (
-        F.when(~F.coalesce(is_calendar_slot(slot, rules), F.lit(False)), "temps")
+        F.when(~F.coalesce(is_calendar_slot(F.col("date_heure"), rules), F.lit(False)), "temps")
         .when(F.col("id_lieu").isNull(), "lieu")
         .when(~has_measure(), "mesure")
         .when(F.col("volume_vehicules").isNull() | (F.col("volume_vehicules") < 0), "volume")
@@ -101,7 +100,7 @@ def rejects_frame(classified: DataFrame) -> DataFrame:
 def slot_range(readings: DataFrame, rules: CityRules = DEFAULT_RULES) -> tuple:
     """First and last calendar slot among the readings: one pass over one
     column of the feed, used to prune stored facts before comparing keys."""
-    slot = slot_of(F.col("date_heure"))
-    r = readings.select(slot.alias("s")).where(is_calendar_slot(F.col("s"), rules)) \
-        .agg(F.min("s").alias("lo"), F.max("s").alias("hi")).first()
+    time = F.col("date_heure")
+    r = readings.select(time).where(is_calendar_slot(time, rules)) \
+        .agg(slot_of(F.min(time)).alias("lo"), slot_of(F.max(time)).alias("hi")).first()
     return r["lo"], r["hi"]

@@ -123,6 +123,19 @@ def merge_parts(column: str, alias: str | None = None) -> list[Column]:
     return [F.expr(f"sum(`{a}__s`) AS `{a}__s`"), F.expr(f"sum(`{a}__n`) AS `{a}__n`")]
 
 
+def in_units(parts: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The sums of :func:`mean_parts` as whole numbers of their column's last
+    decimal. Merging these is exact too, and much cheaper than adding decimals
+    that get wider at each merge."""
+    return parts.withColumns({f"{c}__s": (F.col(f"{c}__s") * 10 ** MEASURE_SCALE[c]).cast("long") for c in columns})
+
+
+def mean_of_units(column: str) -> Column:
+    """:func:`mean_unrounded` for sums that :func:`in_units` made."""
+    total = F.col(f"{column}__s").cast("double") / float(10 ** MEASURE_SCALE[column])
+    return F.when(F.col(f"{column}__n") > 0, total / F.col(f"{column}__n").cast("double"))
+
+
 def per_place(fact: DataFrame, places: DataFrame, keys: Iterable[str], place_columns: Iterable[str],
               aggregates: list[Column], active_only: bool) -> DataFrame:
     """Aggregate facts per ``id_lieu`` (and ``keys``) before joining places.

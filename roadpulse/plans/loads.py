@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from roadpulse.operators import facts as FA
 from roadpulse.operators import places as PL
 from roadpulse.operators import readings as RD
-from roadpulse.operators.partitions import bucket_start
 from roadpulse.operators.segments import SEGMENT_COLUMNS, critical_segments, road_segments
 from roadpulse.operators.weather import WEATHER_HOUR_COLUMNS, error_responses, weather_hours
 from roadpulse.plans.sqlparts import CURRENT_PLACES_CTE, SEGMENTS_CTE, borough_sql, critical_sql, district_sql
+from roadpulse.plans.storage import write_weekly
 from roadpulse.rules import DEFAULT_RULES, CityRules
 from roadpulse.session import warehouse_dir
 from roadpulse.sources import tables
@@ -198,13 +198,12 @@ def load_facts(spark: SparkSession, readings: DataFrame, warehouse: str, batch_i
     new = FA.with_load_time(
         FA.new_facts(classified, weather, stored, bound, batch_id, RD.slot_range(classified, rules), rules),
         loaded_at)
-    new = new.withColumn("bucket_debut", F.to_date(bucket_start(F.col("ts"))))
     new_path = os.path.join(warehouse, "_staging", f"facts={batch_id}")
     new.write.mode("overwrite").parquet(new_path)
     staged = spark.read.parquet(new_path)
     appended = staged.count()
     if appended:
-        staged.write.mode("append").partitionBy("bucket_debut").parquet(fact_path)
+        write_weekly(staged, fact_path, mode="append")
     counts = classified.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("raison").isNull()).alias("gardees"),

@@ -22,6 +22,8 @@ from roadpulse.functions.measures import is_saturated
 from roadpulse.operators.star import (
     count_where,
     event_attribute,
+    in_units,
+    mean_of_units,
     mean_parts,
     mean_rounded,
     mean_unrounded,
@@ -40,6 +42,7 @@ HOURLY_CALENDAR = (
     "tranche_horaire", "est_heure_pointe", "est_weekend",
 )
 HOURLY_PLACE = ("quartier", "axe_principal", "arrondissement", "est_axe_critique")
+HOURLY_MEANS = ("vitesse_moyenne_kmh", "indice_congestion", "longueur_bouchon_km", "delai_supplementaire_min")
 
 
 def mart_hourly_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
@@ -70,7 +73,9 @@ def mart_hourly_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
         ],
         active_only=True,
     )
+    # Dealt by the final keys, both groupings below run without another shuffle.
     keys = ["h", *HOURLY_PLACE]
+    pre = in_units(pre, HOURLY_MEANS).repartition(*keys)
     per_level = pre.groupBy(*keys, "niveau_service").agg(
         F.sum("n").alias("n"),
         *merge_parts("vitesse_moyenne_kmh"), *merge_parts("indice_congestion"), F.max("imax").alias("imax"),
@@ -98,12 +103,12 @@ def mart_hourly_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
         cal["est_heure_pointe"].alias("est_heure_pointe"), cal["est_weekend"].alias("est_weekend"),
         *HOURLY_PLACE,
         F.col("nb_mesures").cast("bigint").alias("nb_mesures"),
-        mean_unrounded("vitesse_moyenne_kmh").alias("vitesse_moy_kmh"),
-        mean_unrounded("indice_congestion").alias("indice_cong_moy"),
+        mean_of_units("vitesse_moyenne_kmh").alias("vitesse_moy_kmh"),
+        mean_of_units("indice_congestion").alias("indice_cong_moy"),
         F.col("indice_cong_max").cast("decimal(8,4)").alias("indice_cong_max"),
         F.col("volume_total").cast("bigint").alias("volume_total"),
-        mean_unrounded("longueur_bouchon_km").alias("longueur_bouchon_moy"),
-        mean_unrounded("delai_supplementaire_min").alias("delai_moy_min"),
+        mean_of_units("longueur_bouchon_km").alias("longueur_bouchon_moy"),
+        mean_of_units("delai_supplementaire_min").alias("delai_moy_min"),
         F.col("dominant.niveau_service").alias("niveau_service_dominant"),
         F.col("nb_incidents").cast("bigint").alias("nb_incidents"),
     )

@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,11 +87,15 @@ def fact_orphan_keys_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
     return Q.counted(_with_known_place(fact, places), orphan_conditions(), "cle", "nb_orphelins")
 
 
-def warehouse_quality_report_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
+def warehouse_quality_report_frame(fact: DataFrame, places: DataFrame, found: DataFrame | None = None) -> DataFrame:
     """Every declared warehouse test with its violation count and status. All
-    tests that look at one fact at a time share one pass over the fact."""
+    tests that look at one fact at a time share one pass over the fact. Repeated
+    keys are counted from ``found``, the rows of :func:`blocking_violations_frame`,
+    where they are known already."""
     def extra(df: DataFrame, keys, test: str) -> DataFrame:
-        return Q.check_unique(df, keys).agg(F.coalesce(F.sum(F.col("nb") - 1), F.lit(0)).cast("bigint").alias("nb")) \
+        repeated = Q.check_unique(df, keys).select((F.col("nb") - 1).alias("nb")) if found is None \
+            else found.where(F.col("test") == test)
+        return repeated.agg(F.coalesce(F.sum("nb"), F.lit(0)).cast("bigint").alias("nb")) \
             .select(F.lit(test).alias("test"), "nb")
 
     violated = {f"non_nul:{f.name}": F.col(f.name).isNull() for f in FAIT_EMBOUTEILLAGE if f.name not in FACT_OPTIONAL_COLUMNS}
@@ -116,7 +122,8 @@ def blocking_violations_frame(fact: DataFrame, places: DataFrame) -> DataFrame:
 
     required = [f.name for f in FAIT_EMBOUTEILLAGE.fields if f.name not in FACT_OPTIONAL_COLUMNS]
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
-    nulls = fact.select(F.explode(missing).alias("colonne"), F.to_json(F.struct("id_fait", *NATURAL_KEY)).alias("cle")) \
+    incomplete = fact.where(reduce(or_, [F.col(c).isNull() for c in required]))
+    nulls = incomplete.select(F.explode(missing).alias("colonne"), F.to_json(F.struct("id_fait", *NATURAL_KEY)).alias("cle")) \
         .groupBy(F.concat(F.lit("non_nul:"), "colonne").alias("test"), "cle").agg(F.count(F.lit(1)).alias("nb"))
     return extra(fact, ["id_fait"], "id_fait_unique").unionByName(extra(fact, list(NATURAL_KEY), "cle_naturelle_unique")) \
         .unionByName(extra(places, ["id_lieu"], "id_lieu_unique")).unionByName(nulls)
@@ -126,17 +133,16 @@ def _accepted_path(target: str) -> str:
     return target.rstrip("/") + "_acceptes"
 
 
-def accept_violations(fact: DataFrame, places: DataFrame, target: str) -> None:
-    """Store the present violations as those that later runs with reports under
+def accept_violations(found: DataFrame, target: str) -> None:
+    """Store the violations found as those that later runs with reports under
     ``target`` start from. A row without a test marks a run without any."""
-    found = blocking_violations_frame(fact, places)
-    none = fact.sparkSession.createDataFrame([(None, None, 0)], "test string, cle string, nb long")
+    none = found.sparkSession.createDataFrame([(None, None, 0)], "test string, cle string, nb long")
     found.unionByName(none).withColumn("accepte_le", F.lit(time.time_ns())).write.mode("append").parquet(_accepted_path(target))
 
 
-def new_violations(fact: DataFrame, places: DataFrame, target: str) -> DataFrame:
-    """Violations that the last accepted run didn't have, or had fewer times."""
-    spark, found = fact.sparkSession, blocking_violations_frame(fact, places)
+def new_violations(found: DataFrame, target: str) -> DataFrame:
+    """Violations found that the last accepted run didn't have, or had fewer times."""
+    spark = found.sparkSession
     if not path_exists(spark, _accepted_path(target)):
         return found
     accepted = spark.read.parquet(_accepted_path(target))
@@ -151,16 +157,19 @@ def run_quality_report(fact: DataFrame, places: DataFrame, target: str, run_at:
     when a uniqueness or not-null test has violations that the last run that
     passed didn't have. What was stored earlier is left to the repair of
     reloads and doesn't stop every later run: without ``fail_on_error``, the
-    first run accepts it. A failed run is never what later ones are compared with."""
+    first run accepts it. A failed run is never what later ones are compared with.
+    Violations are looked for once and stored beside the reports."""
     spark = fact.sparkSession
-    report = warehouse_quality_report_frame(fact, places).withColumn(
-        "execute_le", ntz(run_at))
-    path = os.path.join(target, f"run={run_at.strftime('%Y%m%d%H%M%S')}")
+    run = f"run={run_at.strftime('%Y%m%d%H%M%S')}"
+    path, found_path = os.path.join(target, run), os.path.join(target.rstrip("/") + "_violations", run)
+    blocking_violations_frame(fact, places).write.mode("overwrite").parquet(found_path)
+    found = spark.read.parquet(found_path)
+    report = warehouse_quality_report_frame(fact, places, found).withColumn("execute_le", ntz(run_at))
     report.write.mode("overwrite").parquet(path)
-    failed = sorted(r["test"] for r in new_violations(fact, places, target).select("test").distinct().collect())
+    failed = sorted(r["test"] for r in new_violations(found, target).select("test").distinct().collect())
     first = not path_exists(spark, _accepted_path(target))
     if not failed or (first and not fail_on_error):
-        accept_violations(fact, places, target)
+        accept_violations(found, target)
     elif fail_on_error:
         raise QualityGateError(f"warehouse tests failed: {', '.join(failed)}; report at {path}")
     return spark.read.parquet(path)
